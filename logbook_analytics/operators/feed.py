@@ -29,13 +29,18 @@ WINNER_ORDER = ["arrived_at", "source", *CORRECTED_FIELDS]
 _ONE = F.lit(1)
 
 
-def feed_winners(feed: DataFrame) -> DataFrame:
-    """One row per RecID of the feed: its winning version and ``updated_at``."""
+def latest_feed_rows(feed: DataFrame) -> DataFrame:
+    """The winning feed row of each RecID, with the feed's own columns."""
     best = F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("w")
     return feed.groupBy("RecID").agg(best).select(
-        "RecID",
-        *[F.col(f"w.{c}").alias(c) for c in CORRECTED_FIELDS],
-        F.col("w.arrived_at").alias("updated_at"),
+        "RecID", *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER]
+    )
+
+
+def feed_winners(feed: DataFrame) -> DataFrame:
+    """One row per RecID of the feed: its winning fields and ``updated_at``."""
+    return latest_feed_rows(feed).select(
+        "RecID", *CORRECTED_FIELDS, F.col("arrived_at").alias("updated_at")
     )
 
 
