@@ -1,0 +1,594 @@
+"""DuckDB statements that compute what the operators compute.
+
+Each constant is one SELECT over the tables ``logbook_obs``,
+``logbook_lines`` and ``logbook_feed`` (registered as views under those
+names), written independently of the Spark code with the same cleaning
+rules: every U+0020 deleted, ``NA`` missing, integers as an optional sign and
+digits, temperatures as finite decimal numbers.  The test suite runs them in
+DuckDB and compares the results with the Spark operators.
+"""
+
+from __future__ import annotations
+
+
+def _known(c: str) -> str:
+    return f"nullif(replace({c}, ' ', ''), 'NA')"
+
+
+def _int(c: str) -> str:
+    t = f"replace({c}, ' ', '')"
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END)"
+
+
+def _temp(c: str) -> str:
+    t = f"replace({c}, ' ', '')"
+    v = (
+        f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({t} AS DOUBLE) END)"
+    )
+    return f"(CASE WHEN isfinite({v}) THEN {v} END)"
+
+
+# The observation table with cleaned, typed columns; every row kept.
+CLEAN_OBS_CTE = f"""
+WITH clean AS (
+  SELECT RecID,
+         {_known('Nationality')} AS nationality,
+         {_int('Year')} AS year,
+         {_int('Month')} AS month,
+         {_int('Day')} AS day,
+         {_known('VoyageFrom')} AS origin,
+         {_known('VoyageTo')} AS destination,
+         {_temp('ProbTair')} AS temp,
+         Remarks
+  FROM logbook_obs
+), routes AS (
+  SELECT origin, destination FROM clean WHERE origin IS NOT NULL AND destination IS NOT NULL
+), directed AS (
+  SELECT origin, destination, count(*) AS n_obs FROM routes GROUP BY origin, destination
+), per_year AS (
+  SELECT year, count(*) AS n_obs FROM clean WHERE year IS NOT NULL GROUP BY year
+)
+"""
+
+COUNT_OBSERVATIONS_SQL = "SELECT count(*) AS n_obs FROM logbook_obs"
+
+DISTINCT_NATIONALITIES_SQL = CLEAN_OBS_CTE + (
+    "SELECT DISTINCT nationality AS value FROM clean WHERE nationality IS NOT NULL"
+)
+
+DISTINCT_RAW_NATIONALITIES_SQL = "SELECT DISTINCT Nationality AS value FROM logbook_obs"
+
+DISTINCT_YEARS_SQL = CLEAN_OBS_CTE + "SELECT DISTINCT year FROM clean WHERE year IS NOT NULL"
+
+DISTINCT_DEPARTURES_SQL = CLEAN_OBS_CTE + "SELECT DISTINCT origin FROM clean WHERE origin IS NOT NULL"
+
+YEAR_BOUNDS_SQL = CLEAN_OBS_CTE + "SELECT min(year) AS first_year, max(year) AS last_year FROM clean"
+
+YEAR_SPAN_SQL = CLEAN_OBS_CTE + "SELECT max(year) - min(year) AS year_span FROM clean"
+
+OBSERVATIONS_PER_YEAR_SQL = CLEAN_OBS_CTE + "SELECT year, n_obs FROM per_year"
+
+YEARLY_COUNT_BOUNDS_SQL = CLEAN_OBS_CTE + "SELECT min(n_obs) AS min_obs, max(n_obs) AS max_obs FROM per_year"
+
+EXTREME_YEARS_SQL = CLEAN_OBS_CTE + """
+SELECT 'min' AS extreme, year, n_obs FROM per_year WHERE n_obs = (SELECT min(n_obs) FROM per_year)
+UNION ALL
+SELECT 'max' AS extreme, year, n_obs FROM per_year WHERE n_obs = (SELECT max(n_obs) FROM per_year)
+"""
+
+EXTREME_YEAR_LISTS_SQL = CLEAN_OBS_CTE + """
+, ext AS (
+  SELECT 'min' AS extreme, year, n_obs FROM per_year WHERE n_obs = (SELECT min(n_obs) FROM per_year)
+  UNION ALL
+  SELECT 'max' AS extreme, year, n_obs FROM per_year WHERE n_obs = (SELECT max(n_obs) FROM per_year)
+)
+SELECT extreme, n_obs, string_agg(CAST(year AS VARCHAR), ', ' ORDER BY year) AS years
+FROM ext GROUP BY extreme, n_obs
+"""
+
+COUNT_DISTINCT_DEPARTURES_SQL = CLEAN_OBS_CTE + "SELECT count(DISTINCT origin) AS n_places FROM clean"
+
+COUNT_DEPARTURE_GROUPS_SQL = CLEAN_OBS_CTE + (
+    "SELECT count(*) AS n_places FROM (SELECT origin FROM clean WHERE origin IS NOT NULL GROUP BY origin)"
+)
+
+OBSERVATIONS_PER_DEPARTURE_SQL = CLEAN_OBS_CTE + (
+    "SELECT origin, count(*) AS n_obs FROM clean WHERE origin IS NOT NULL GROUP BY origin"
+)
+
+COMPLETE_ROUTES_SQL = CLEAN_OBS_CTE + "SELECT origin, destination FROM routes"
+
+CANONICAL_ROUTES_SQL = CLEAN_OBS_CTE + (
+    "SELECT least(origin, destination) AS place_a, greatest(origin, destination) AS place_b FROM routes"
+)
+
+DIRECTED_ROUTE_COUNTS_SQL = CLEAN_OBS_CTE + "SELECT origin, destination, n_obs FROM directed"
+
+UNDIRECTED_ROUTE_COUNTS_SQL = CLEAN_OBS_CTE + """
+SELECT least(origin, destination) AS place_a, greatest(origin, destination) AS place_b, count(*) AS n_obs
+FROM routes GROUP BY 1, 2
+"""
+
+TOP_DEPARTURES_SQL = CLEAN_OBS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n_obs DESC, origin) AS INTEGER) AS rank, origin, n_obs
+FROM (SELECT origin, count(*) AS n_obs FROM clean WHERE origin IS NOT NULL GROUP BY origin)
+ORDER BY n_obs DESC, origin LIMIT 10
+"""
+
+TOP_DESTINATIONS_SQL = CLEAN_OBS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n_obs DESC, destination) AS INTEGER) AS rank, destination, n_obs
+FROM (SELECT destination, count(*) AS n_obs FROM clean WHERE destination IS NOT NULL GROUP BY destination)
+ORDER BY n_obs DESC, destination LIMIT 10
+"""
+
+TOP_DIRECTED_ROUTES_SQL = CLEAN_OBS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n_obs DESC, origin, destination) AS INTEGER) AS rank,
+       origin, destination, n_obs
+FROM directed ORDER BY n_obs DESC, origin, destination LIMIT 10
+"""
+
+TOP_UNDIRECTED_ROUTES_SQL = CLEAN_OBS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n_obs DESC, place_a, place_b) AS INTEGER) AS rank,
+       place_a, place_b, n_obs
+FROM (SELECT least(origin, destination) AS place_a, greatest(origin, destination) AS place_b,
+             count(*) AS n_obs FROM routes GROUP BY 1, 2)
+ORDER BY n_obs DESC, place_a, place_b LIMIT 10
+"""
+
+MONTHLY_TEMPERATURE_TOTALS_SQL = CLEAN_OBS_CTE + """
+SELECT month,
+       coalesce(sum(CASE WHEN month IS NOT NULL THEN temp END), 0.0) AS temp_sum,
+       count(CASE WHEN month IS NOT NULL THEN temp END) AS n_readings
+FROM clean GROUP BY month
+"""
+
+MONTHLY_MEAN_TEMPERATURE_SQL = CLEAN_OBS_CTE + """
+SELECT month, avg(temp) AS mean_temp FROM clean
+WHERE month IS NOT NULL AND temp IS NOT NULL GROUP BY month
+"""
+
+HOTTEST_MONTH_SQL = CLEAN_OBS_CTE + """
+SELECT month, avg(temp) AS mean_temp FROM clean
+WHERE month IS NOT NULL AND temp IS NOT NULL GROUP BY month
+ORDER BY mean_temp DESC, month LIMIT 1
+"""
+
+FIRST_NATIONALITIES_SQL = CLEAN_OBS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS pos, value
+FROM (SELECT DISTINCT nationality AS value FROM clean WHERE nationality IS NOT NULL)
+ORDER BY value LIMIT 5
+"""
+
+FIRST_RAW_NATIONALITIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY value NULLS LAST) AS INTEGER) AS pos, value
+FROM (SELECT DISTINCT Nationality AS value FROM logbook_obs)
+ORDER BY value NULLS LAST LIMIT 5
+"""
+
+MONTHLY_MEAN_TEMPERATURE_BY_YEAR_SQL = CLEAN_OBS_CTE + """
+SELECT year, month, avg(temp) AS mean_temp, count(*) AS n_readings FROM clean
+WHERE year IS NOT NULL AND month IS NOT NULL AND temp IS NOT NULL GROUP BY year, month
+"""
+
+YEARLY_TEMPERATURE_ANOMALY_SQL = CLEAN_OBS_CTE + """
+, readings AS (
+  SELECT year, month, temp FROM clean
+  WHERE year IS NOT NULL AND month IS NOT NULL AND temp IS NOT NULL
+), normals AS (SELECT month, avg(temp) AS normal FROM readings GROUP BY month)
+SELECT year, avg(temp - normal) AS mean_anomaly, count(*) AS n_readings
+FROM readings JOIN normals USING (month) GROUP BY year
+"""
+
+ROUTE_MEAN_TEMPERATURE_SQL = CLEAN_OBS_CTE + """
+SELECT origin, destination, avg(temp) AS mean_temp, count(*) AS n_readings FROM clean
+WHERE origin IS NOT NULL AND destination IS NOT NULL AND temp IS NOT NULL
+GROUP BY origin, destination
+"""
+
+DEPARTURES_PER_NATIONALITY_SQL = CLEAN_OBS_CTE + """
+SELECT nationality, origin, count(*) AS n_obs FROM clean
+WHERE nationality IS NOT NULL AND origin IS NOT NULL GROUP BY nationality, origin
+"""
+
+TOP_ROUTES_PER_NATIONALITY_SQL = CLEAN_OBS_CTE + """
+SELECT nationality, rank, origin, destination, n_obs FROM (
+  SELECT nationality, origin, destination, n_obs,
+         CAST(row_number() OVER (PARTITION BY nationality
+                                 ORDER BY n_obs DESC, origin, destination) AS INTEGER) AS rank
+  FROM (SELECT nationality, origin, destination, count(*) AS n_obs FROM clean
+        WHERE nationality IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL
+        GROUP BY 1, 2, 3)
+) WHERE rank <= 3
+"""
+
+OBSERVATIONS_PER_YEAR_MONTH_SQL = CLEAN_OBS_CTE + """
+SELECT year, month, count(*) AS n_obs FROM clean
+WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
+"""
+
+TOP_ROUTE_PER_YEAR_SQL = CLEAN_OBS_CTE + """
+SELECT year, origin, destination, n_obs FROM (
+  SELECT year, origin, destination, n_obs,
+         row_number() OVER (PARTITION BY year ORDER BY n_obs DESC, origin, destination) AS r
+  FROM (SELECT year, origin, destination, count(*) AS n_obs FROM clean
+        WHERE year IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL GROUP BY 1, 2, 3)
+) WHERE r = 1
+"""
+
+OBSERVATIONS_PER_DECADE_SQL = CLEAN_OBS_CTE + """
+SELECT CAST(floor(year / 10.0) * 10 AS INTEGER) AS decade, count(*) AS n_obs
+FROM clean WHERE year IS NOT NULL GROUP BY 1
+"""
+
+NATIONALITY_SHARE_PER_YEAR_SQL = CLEAN_OBS_CTE + """
+SELECT year, nationality, n_obs, n_obs / sum(n_obs) OVER (PARTITION BY year) AS share
+FROM (SELECT year, nationality, count(*) AS n_obs FROM clean
+      WHERE year IS NOT NULL AND nationality IS NOT NULL GROUP BY year, nationality)
+"""
+
+YEAR_OVER_YEAR_CHANGE_SQL = CLEAN_OBS_CTE + """
+SELECT year, n_obs, lag(year) OVER (ORDER BY year) AS prev_year,
+       n_obs - lag(n_obs) OVER (ORDER BY year) AS change
+FROM per_year
+"""
+
+RECIPROCAL_ROUTES_SQL = CLEAN_OBS_CTE + """
+SELECT a.origin AS place_a, a.destination AS place_b, a.n_obs AS n_ab, b.n_obs AS n_ba
+FROM directed a JOIN directed b ON a.origin = b.destination AND a.destination = b.origin
+WHERE a.origin < a.destination
+"""
+
+SELF_LOOP_COUNTS_SQL = CLEAN_OBS_CTE + """
+SELECT origin AS place, count(*) AS n_obs FROM routes WHERE origin = destination GROUP BY origin
+"""
+
+PLACE_DEGREES_SQL = CLEAN_OBS_CTE + """
+, outs AS (SELECT origin AS place, sum(n_obs) AS n_out, count(*) AS out_degree FROM directed GROUP BY 1),
+  ins AS (SELECT destination AS place, sum(n_obs) AS n_in, count(*) AS in_degree FROM directed GROUP BY 1)
+SELECT coalesce(outs.place, ins.place) AS place,
+       CAST(coalesce(n_out, 0) AS BIGINT) AS n_out, CAST(coalesce(n_in, 0) AS BIGINT) AS n_in,
+       coalesce(out_degree, 0) AS out_degree, coalesce(in_degree, 0) AS in_degree
+FROM outs FULL OUTER JOIN ins ON outs.place = ins.place
+"""
+
+DISTINCT_ROUTES_PER_YEAR_SQL = CLEAN_OBS_CTE + """
+SELECT year, count(DISTINCT (origin, destination)) AS n_routes, count(*) AS n_obs FROM clean
+WHERE year IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL GROUP BY year
+"""
+
+ROUTE_ACTIVE_YEARS_SQL = CLEAN_OBS_CTE + """
+SELECT origin, destination, min(year) AS first_year, max(year) AS last_year,
+       count(DISTINCT year) AS n_years, count(*) AS n_obs FROM clean
+WHERE year IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL GROUP BY origin, destination
+"""
+
+PLACE_YEAR_SPAN_SQL = CLEAN_OBS_CTE + """
+SELECT origin, min(year) AS first_year, max(year) AS last_year, count(*) AS n_dated FROM clean
+WHERE origin IS NOT NULL AND year IS NOT NULL GROUP BY origin
+"""
+
+NATIONALITY_MONTHLY_TEMPERATURE_SQL = CLEAN_OBS_CTE + """
+SELECT nationality, month, count(*) AS n_readings, avg(temp) AS mean_temp FROM clean
+WHERE nationality IS NOT NULL AND month IS NOT NULL AND temp IS NOT NULL GROUP BY nationality, month
+"""
+
+MISSING_TEMPERATURE_SHARE_PER_YEAR_SQL = CLEAN_OBS_CTE + """
+SELECT year, count(*) AS n_obs, count(*) FILTER (WHERE temp IS NULL) AS n_missing,
+       count(*) FILTER (WHERE temp IS NULL) / count(*) AS share
+FROM clean WHERE year IS NOT NULL GROUP BY year
+"""
+
+TEMPERATURE_OUTLIERS_SQL = CLEAN_OBS_CTE + """
+, readings AS (SELECT RecID, month, temp FROM clean WHERE month IS NOT NULL AND temp IS NOT NULL),
+  stats AS (SELECT month, avg(temp) AS m, stddev_pop(temp) AS s FROM readings GROUP BY month)
+SELECT RecID, month, temp, (temp - m) / s AS z FROM readings JOIN stats USING (month)
+WHERE s > 0 AND abs(temp - m) > 3 * s
+"""
+
+CLEAN_LOGBOOK_SQL = CLEAN_OBS_CTE + """
+SELECT RecID, nationality AS Nationality, year AS Year, month AS Month, day AS Day,
+       origin AS VoyageFrom, destination AS VoyageTo, temp AS ProbTair, Remarks FROM clean
+"""
+
+PARSE_NUMBERS_SQL = CLEAN_OBS_CTE + "SELECT RecID, year, month, temp FROM clean"
+
+SELECT_COLUMNS_SQL = "SELECT VoyageTo, Year, Nationality FROM logbook_obs"
+
+STRIP_SPACES_SQL = """
+SELECT RecID, replace(Nationality, ' ', '') AS Nationality, replace(Year, ' ', '') AS Year,
+       replace(Month, ' ', '') AS Month, replace(Day, ' ', '') AS Day,
+       replace(VoyageFrom, ' ', '') AS VoyageFrom, replace(VoyageTo, ' ', '') AS VoyageTo,
+       replace(ProbTair, ' ', '') AS ProbTair, Remarks
+FROM logbook_obs
+"""
+
+DROP_MISSING_SQL = f"SELECT * FROM logbook_obs WHERE {_known('VoyageFrom')} IS NOT NULL"
+
+_OBS_COLS = "RecID, Nationality, Year, Month, Day, VoyageFrom, VoyageTo, ProbTair, Remarks"
+_FEED_COLS = "RecID, arrived_at, source, Nationality, Year, Month, VoyageFrom, VoyageTo, ProbTair"
+
+DEDUPE_OBSERVATIONS_SQL = f"SELECT {_OBS_COLS}, count(*) AS n_copies FROM logbook_obs GROUP BY ALL"
+
+DEDUPE_FEED_SQL = f"SELECT {_FEED_COLS}, count(*) AS n_copies FROM logbook_feed GROUP BY ALL"
+
+DUPLICATE_RECORD_IDS_SQL = f"""
+SELECT RecID, sum(c) AS n_rows, count(*) AS n_versions FROM (
+  SELECT {_OBS_COLS}, count(*) AS c FROM logbook_obs GROUP BY ALL
+) GROUP BY RecID HAVING sum(c) >= 2
+"""
+
+_INT_SHAPE = "regexp_full_match({t}, '[+-]?[0-9]+')"
+_DEC_SHAPE = "isfinite(TRY_CAST(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN {t} END AS DOUBLE))"
+
+
+def _profile_row(c: str) -> str:
+    t = f"replace({c}, ' ', '')"
+    other = f"({t} IS NOT NULL AND {t} <> 'NA' AND {t} <> '')"
+    if c in ("Year", "Day"):
+        bad = f"{other} AND NOT {_INT_SHAPE.format(t=t)}"
+    elif c == "Month":
+        bad = (
+            f"{other} AND NOT coalesce({_INT_SHAPE.format(t=t)} AND "
+            f"TRY_CAST({t} AS INTEGER) BETWEEN 1 AND 12, false)"
+        )
+    elif c == "ProbTair":
+        bad = f"{other} AND NOT coalesce({_DEC_SHAPE.format(t=t)}, false)"
+    else:
+        bad = "false"
+    return (
+        f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {t} IS NULL) AS n_null, "
+        f"count(*) FILTER (WHERE {t} = 'NA') AS n_na, count(*) FILTER (WHERE {t} = '') AS n_empty, "
+        f"count(*) FILTER (WHERE {bad}) AS n_malformed FROM logbook_obs"
+    )
+
+
+MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_row(c)
+    for c in ["Nationality", "Year", "Month", "Day", "VoyageFrom", "VoyageTo", "ProbTair", "Remarks"]
+)
+
+
+def _quarantine() -> str:
+    t = {c: f"replace({c}, ' ', '')" for c in ["Year", "Month", "ProbTair"]}
+    known = {c: f"nullif({t[c]}, 'NA')" for c in t}
+    short = " OR ".join(
+        f"{c} IS NULL"
+        for c in ["RecID", "Nationality", "Year", "Month", "Day", "VoyageFrom", "VoyageTo", "ProbTair"]
+    )
+    bad_year = f"{known['Year']} IS NOT NULL AND NOT {_INT_SHAPE.format(t=known['Year'])}"
+    bad_month = (
+        f"{known['Month']} IS NOT NULL AND NOT coalesce({_INT_SHAPE.format(t=known['Month'])} AND "
+        f"TRY_CAST({known['Month']} AS INTEGER) BETWEEN 1 AND 12, false)"
+    )
+    bad_temp = f"{known['ProbTair']} IS NOT NULL AND NOT coalesce({_DEC_SHAPE.format(t=known['ProbTair'])}, false)"
+    reasons = (
+        "concat_ws(',', "
+        f"CASE WHEN {short} THEN 'short_row' END, CASE WHEN {bad_year} THEN 'bad_year' END, "
+        f"CASE WHEN {bad_month} THEN 'bad_month' END, CASE WHEN {bad_temp} THEN 'bad_temperature' END)"
+    )
+    return f"SELECT * FROM (SELECT {_OBS_COLS}, nullif({reasons}, '') AS reasons FROM logbook_obs) WHERE reasons IS NOT NULL"
+
+
+QUARANTINE_BAD_ROWS_SQL = _quarantine()
+
+# Winning feed row per RecID: latest arrival, then the greatest row in binary order, NULL lowest.
+_WINNERS_CTE = f"""
+WITH ranked AS (
+  SELECT {_FEED_COLS}, row_number() OVER (
+    PARTITION BY RecID ORDER BY arrived_at DESC NULLS LAST, source DESC NULLS LAST,
+      Nationality DESC NULLS LAST, Year DESC NULLS LAST, Month DESC NULLS LAST,
+      VoyageFrom DESC NULLS LAST, VoyageTo DESC NULLS LAST, ProbTair DESC NULLS LAST) AS r
+  FROM logbook_feed
+), winners AS (SELECT * EXCLUDE (r) FROM ranked WHERE r = 1),
+base AS (SELECT DISTINCT ON (RecID) {_OBS_COLS} FROM logbook_obs),
+corrected AS (
+  SELECT coalesce(w.RecID, o.RecID) AS RecID,
+         CASE WHEN w.RecID IS NOT NULL THEN w.Nationality ELSE o.Nationality END AS Nationality,
+         CASE WHEN w.RecID IS NOT NULL THEN w.Year ELSE o.Year END AS Year,
+         CASE WHEN w.RecID IS NOT NULL THEN w.Month ELSE o.Month END AS Month,
+         o.Day AS Day,
+         CASE WHEN w.RecID IS NOT NULL THEN w.VoyageFrom ELSE o.VoyageFrom END AS VoyageFrom,
+         CASE WHEN w.RecID IS NOT NULL THEN w.VoyageTo ELSE o.VoyageTo END AS VoyageTo,
+         CASE WHEN w.RecID IS NOT NULL THEN w.ProbTair ELSE o.ProbTair END AS ProbTair,
+         o.Remarks AS Remarks, w.arrived_at AS updated_at
+  FROM base o FULL OUTER JOIN winners w ON o.RecID = w.RecID
+)
+"""
+
+APPLY_FEED_CORRECTIONS_SQL = _WINNERS_CTE + "SELECT * FROM corrected"
+
+CORRECTED_MONTHLY_MEAN_TEMPERATURE_SQL = _WINNERS_CTE + f"""
+SELECT month, avg(temp) AS mean_temp FROM (
+  SELECT {_int('Month')} AS month, {_temp('ProbTair')} AS temp FROM corrected
+) WHERE month IS NOT NULL AND temp IS NOT NULL GROUP BY month
+"""
+
+CORRECTED_OBSERVATIONS_PER_YEAR_SQL = _WINNERS_CTE + f"""
+, after AS (SELECT {_int('Year')} AS year, count(*) AS n FROM corrected GROUP BY 1),
+  before AS (SELECT {_int('Year')} AS year, count(*) AS n FROM base GROUP BY 1)
+SELECT coalesce(a.year, b.year) AS year, CAST(coalesce(a.n, 0) AS BIGINT) AS n_records,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS n_before
+FROM after a FULL OUTER JOIN before b ON a.year = b.year
+WHERE coalesce(a.year, b.year) IS NOT NULL
+"""
+
+CORRECTION_FIELD_CHANGES_SQL = _WINNERS_CTE + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS field, count(*) AS n_records, "
+    f"count(*) FILTER (WHERE {_known('o.' + c)} IS DISTINCT FROM {_known('w.' + c)}) AS n_changed "
+    f"FROM base o JOIN winners w ON o.RecID = w.RecID"
+    for c in ["Nationality", "Year", "Month", "VoyageFrom", "VoyageTo", "ProbTair"]
+)
+
+FEED_VERSIONS_PER_RECORD_SQL = f"""
+SELECT RecID, sum(c) AS n_rows, count(*) AS n_versions, min(arrived_at) AS first_arrival,
+       max(arrived_at) AS last_arrival,
+       RecID IN (SELECT RecID FROM logbook_obs) AS in_obs
+FROM (SELECT {_FEED_COLS}, count(*) AS c FROM logbook_feed GROUP BY ALL) GROUP BY RecID
+"""
+
+FEED_SOURCE_SUMMARY_SQL = f"""
+WITH d AS (SELECT {_FEED_COLS}, count(*) AS c FROM logbook_feed GROUP BY ALL)
+SELECT replace(source, ' ', '') AS source, sum(c) AS n_rows, count(*) AS n_distinct,
+       sum(c) - count(*) AS n_redelivered,
+       count(*) FILTER (WHERE RecID IN (SELECT RecID FROM logbook_obs)) AS n_corrections,
+       count(*) FILTER (WHERE RecID NOT IN (SELECT RecID FROM logbook_obs)) AS n_new
+FROM d GROUP BY 1
+"""
+
+SCAN_LINES_SQL = "SELECT file_name, line_no, value FROM logbook_lines"
+
+DROP_HEADER_LINES_SQL = "SELECT file_name, line_no, value FROM logbook_lines WHERE NOT contains(value, 'RecID')"
+
+HEADER_COLUMNS_SQL = """
+WITH h AS (
+  SELECT string_split(replace(regexp_replace(value, '\\r$', ''), '"', ''), ',') AS names
+  FROM logbook_lines WHERE contains(value, 'RecID') ORDER BY file_name, line_no LIMIT 1
+)
+SELECT CAST(i - 1 AS INTEGER) AS pos, names[i] AS column_name FROM h, range(1, len(names) + 1) t(i)
+"""
+
+# Export lines split on every comma, columns placed by the first header line.
+_LITERAL_LINES_CTE = """
+WITH hdr AS (
+  SELECT string_split(replace(regexp_replace(value, '\\r$', ''), '"', ''), ',') AS h
+  FROM logbook_lines WHERE contains(value, 'RecID') ORDER BY file_name, line_no LIMIT 1
+), split AS (
+  SELECT file_name, line_no, string_split(regexp_replace(value, '\\r$', ''), ',') AS f
+  FROM logbook_lines WHERE NOT contains(value, 'RecID')
+), lines_raw AS (
+  SELECT file_name, line_no,
+         f[list_position(h, 'RecID')] AS RecID,
+         f[list_position(h, 'Nationality')] AS Nationality,
+         f[list_position(h, 'Year')] AS Year,
+         f[list_position(h, 'Month')] AS Month,
+         f[list_position(h, 'Day')] AS Day,
+         f[list_position(h, 'VoyageFrom')] AS VoyageFrom,
+         f[list_position(h, 'VoyageTo')] AS VoyageTo,
+         f[list_position(h, 'ProbTair')] AS ProbTair,
+         f[list_position(h, 'Remarks')] AS Remarks
+  FROM split, hdr
+)
+"""
+
+INGEST_LOGBOOK_LITERAL_SQL = _LITERAL_LINES_CTE + "SELECT * FROM lines_raw"
+
+
+def _report_sql(prefix: str, source: str) -> str:
+    """The report sections over a raw relation ``source`` defined in ``prefix``."""
+    return prefix + f"""
+, r AS (
+  SELECT {_known('Nationality')} AS nationality, {_int('Year')} AS year, {_int('Month')} AS month,
+         {_known('VoyageFrom')} AS origin, {_known('VoyageTo')} AS destination,
+         {_temp('ProbTair')} AS temp
+  FROM {source}
+), py AS (SELECT year, count(*) AS n FROM r WHERE year IS NOT NULL GROUP BY year),
+dep AS (SELECT origin, count(*) AS n FROM r WHERE origin IS NOT NULL GROUP BY origin),
+dir AS (SELECT origin, destination, count(*) AS n FROM r
+        WHERE origin IS NOT NULL AND destination IS NOT NULL GROUP BY 1, 2),
+und AS (SELECT least(origin, destination) AS a, greatest(origin, destination) AS b, sum(n) AS n
+        FROM dir GROUP BY 1, 2),
+mm AS (SELECT month, avg(temp) AS m FROM r WHERE month IS NOT NULL AND temp IS NOT NULL GROUP BY month)
+SELECT * FROM (
+  SELECT 'nationality' AS section, CAST(row_number() OVER (ORDER BY v) AS INTEGER) AS pos,
+         v AS label, CAST(NULL AS DOUBLE) AS value
+  FROM (SELECT DISTINCT nationality AS v FROM r WHERE nationality IS NOT NULL) ORDER BY v LIMIT 5)
+UNION ALL SELECT 'observations', 1, NULL, CAST(count(*) AS DOUBLE) FROM r
+UNION ALL SELECT 'year_span', 1, NULL, CAST(max(year) - min(year) AS DOUBLE) FROM r
+UNION ALL SELECT 'first_year', 1, NULL, CAST(min(year) AS DOUBLE) FROM r
+UNION ALL SELECT 'last_year', 1, NULL, CAST(max(year) AS DOUBLE) FROM r
+UNION ALL SELECT 'min_years', 1, string_agg(CAST(year AS VARCHAR), ', ' ORDER BY year), CAST(min(n) AS DOUBLE)
+  FROM py WHERE n = (SELECT min(n) FROM py) HAVING count(*) > 0
+UNION ALL SELECT 'max_years', 1, string_agg(CAST(year AS VARCHAR), ', ' ORDER BY year), CAST(max(n) AS DOUBLE)
+  FROM py WHERE n = (SELECT max(n) FROM py) HAVING count(*) > 0
+UNION ALL SELECT 'distinct_departures', 1, NULL, CAST(count(*) AS DOUBLE) FROM dep
+UNION ALL SELECT * FROM (
+  SELECT 'top_departure', CAST(row_number() OVER (ORDER BY n DESC, origin) AS INTEGER), origin,
+         CAST(n AS DOUBLE) FROM dep ORDER BY n DESC, origin LIMIT 10)
+UNION ALL SELECT * FROM (
+  SELECT 'top_directed_route', CAST(row_number() OVER (ORDER BY n DESC, origin, destination) AS INTEGER),
+         origin || ' -> ' || destination, CAST(n AS DOUBLE) FROM dir
+  ORDER BY n DESC, origin, destination LIMIT 10)
+UNION ALL SELECT * FROM (
+  SELECT 'top_undirected_route', CAST(row_number() OVER (ORDER BY n DESC, a, b) AS INTEGER),
+         a || ' <-> ' || b, CAST(n AS DOUBLE) FROM und ORDER BY n DESC, a, b LIMIT 10)
+UNION ALL SELECT * FROM (
+  SELECT 'hottest_month', 1, CAST(month AS VARCHAR), round(m, 2) FROM mm ORDER BY m DESC, month LIMIT 1)
+"""
+
+
+LOGBOOK_REPORT_SQL = _report_sql(_LITERAL_LINES_CTE, "lines_raw")
+
+LOGBOOK_REPORT_FROM_OBS_SQL = _report_sql("WITH obs_raw AS (SELECT * FROM logbook_obs)", "obs_raw")
+
+# Query name -> statement, for the queries these statements check.
+STATEMENTS = {
+    "count_observations": COUNT_OBSERVATIONS_SQL,
+    "distinct_nationalities": DISTINCT_NATIONALITIES_SQL,
+    "distinct_raw_nationalities": DISTINCT_RAW_NATIONALITIES_SQL,
+    "distinct_years": DISTINCT_YEARS_SQL,
+    "distinct_departures": DISTINCT_DEPARTURES_SQL,
+    "year_bounds": YEAR_BOUNDS_SQL,
+    "year_span": YEAR_SPAN_SQL,
+    "observations_per_year": OBSERVATIONS_PER_YEAR_SQL,
+    "yearly_count_bounds": YEARLY_COUNT_BOUNDS_SQL,
+    "extreme_years": EXTREME_YEARS_SQL,
+    "extreme_year_lists": EXTREME_YEAR_LISTS_SQL,
+    "count_distinct_departures": COUNT_DISTINCT_DEPARTURES_SQL,
+    "count_departure_groups": COUNT_DEPARTURE_GROUPS_SQL,
+    "observations_per_departure": OBSERVATIONS_PER_DEPARTURE_SQL,
+    "complete_routes": COMPLETE_ROUTES_SQL,
+    "canonical_routes": CANONICAL_ROUTES_SQL,
+    "directed_route_counts": DIRECTED_ROUTE_COUNTS_SQL,
+    "undirected_route_counts": UNDIRECTED_ROUTE_COUNTS_SQL,
+    "top_departures": TOP_DEPARTURES_SQL,
+    "top_destinations": TOP_DESTINATIONS_SQL,
+    "top_directed_routes": TOP_DIRECTED_ROUTES_SQL,
+    "top_undirected_routes": TOP_UNDIRECTED_ROUTES_SQL,
+    "monthly_temperature_totals": MONTHLY_TEMPERATURE_TOTALS_SQL,
+    "monthly_mean_temperature": MONTHLY_MEAN_TEMPERATURE_SQL,
+    "hottest_month": HOTTEST_MONTH_SQL,
+    "first_nationalities": FIRST_NATIONALITIES_SQL,
+    "first_raw_nationalities": FIRST_RAW_NATIONALITIES_SQL,
+    "monthly_mean_temperature_by_year": MONTHLY_MEAN_TEMPERATURE_BY_YEAR_SQL,
+    "yearly_temperature_anomaly": YEARLY_TEMPERATURE_ANOMALY_SQL,
+    "route_mean_temperature": ROUTE_MEAN_TEMPERATURE_SQL,
+    "departures_per_nationality": DEPARTURES_PER_NATIONALITY_SQL,
+    "top_routes_per_nationality": TOP_ROUTES_PER_NATIONALITY_SQL,
+    "observations_per_year_month": OBSERVATIONS_PER_YEAR_MONTH_SQL,
+    "top_route_per_year": TOP_ROUTE_PER_YEAR_SQL,
+    "observations_per_decade": OBSERVATIONS_PER_DECADE_SQL,
+    "nationality_share_per_year": NATIONALITY_SHARE_PER_YEAR_SQL,
+    "year_over_year_change": YEAR_OVER_YEAR_CHANGE_SQL,
+    "reciprocal_routes": RECIPROCAL_ROUTES_SQL,
+    "self_loop_counts": SELF_LOOP_COUNTS_SQL,
+    "place_degrees": PLACE_DEGREES_SQL,
+    "distinct_routes_per_year": DISTINCT_ROUTES_PER_YEAR_SQL,
+    "route_active_years": ROUTE_ACTIVE_YEARS_SQL,
+    "place_year_span": PLACE_YEAR_SPAN_SQL,
+    "nationality_monthly_temperature": NATIONALITY_MONTHLY_TEMPERATURE_SQL,
+    "missing_temperature_share_per_year": MISSING_TEMPERATURE_SHARE_PER_YEAR_SQL,
+    "temperature_outliers": TEMPERATURE_OUTLIERS_SQL,
+    "clean_logbook": CLEAN_LOGBOOK_SQL,
+    "parse_numbers": PARSE_NUMBERS_SQL,
+    "select_columns": SELECT_COLUMNS_SQL,
+    "strip_spaces": STRIP_SPACES_SQL,
+    "drop_missing": DROP_MISSING_SQL,
+    "dedupe_observations": DEDUPE_OBSERVATIONS_SQL,
+    "dedupe_feed": DEDUPE_FEED_SQL,
+    "duplicate_record_ids": DUPLICATE_RECORD_IDS_SQL,
+    "missing_value_profile": MISSING_VALUE_PROFILE_SQL,
+    "quarantine_bad_rows": QUARANTINE_BAD_ROWS_SQL,
+    "apply_feed_corrections": APPLY_FEED_CORRECTIONS_SQL,
+    "corrected_monthly_mean_temperature": CORRECTED_MONTHLY_MEAN_TEMPERATURE_SQL,
+    "corrected_observations_per_year": CORRECTED_OBSERVATIONS_PER_YEAR_SQL,
+    "correction_field_changes": CORRECTION_FIELD_CHANGES_SQL,
+    "feed_versions_per_record": FEED_VERSIONS_PER_RECORD_SQL,
+    "feed_source_summary": FEED_SOURCE_SUMMARY_SQL,
+    "scan_lines": SCAN_LINES_SQL,
+    "drop_header_lines": DROP_HEADER_LINES_SQL,
+    "header_columns": HEADER_COLUMNS_SQL,
+    "ingest_logbook_literal": INGEST_LOGBOOK_LITERAL_SQL,
+    "logbook_report": LOGBOOK_REPORT_SQL,
+    "logbook_report_from_obs": LOGBOOK_REPORT_FROM_OBS_SQL,
+}
