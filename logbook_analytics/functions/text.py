@@ -19,6 +19,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The text that marks a missing value once spaces are removed.
 MISSING_MARKER = "NA"
@@ -57,7 +58,7 @@ def normalize_place(text: str | None) -> str | None:
 def _make_place_key_udf():
     # Built inside a factory so that the function travels to Python workers by
     # value and needs only the standard library there.
-    @F.pandas_udf("string")
+    @F.pandas_udf(StringType())
     def place_key_udf(values: pd.Series) -> pd.Series:
         import unicodedata as ud
 

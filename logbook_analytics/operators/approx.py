@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from ..functions.numbers import parse_finite_double, parse_int
 from .routes import complete_routes, dated_routes, known_departures
 
-_ONE = F.lit(1)
+
+def _one():
+    return F.lit(1)
 
 
 def approx_distinct_departures(obs: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -47,7 +49,7 @@ def approx_monthly_temperature_quantiles(obs: DataFrame, accuracy: int = 10000)
         parse_int("Month").alias("month"), parse_finite_double("ProbTair").alias("temp")
     ).dropna()
     q = F.percentile_approx("temp", [0.5, 0.9], accuracy)
-    return readings.groupBy("month").agg(F.count(_ONE).alias("n_readings"), q.alias("q")).select(
+    return readings.groupBy("month").agg(F.count(_one()).alias("n_readings"), q.alias("q")).select(
         "month", "n_readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
 

@@ -26,7 +26,9 @@ from ..sources.tables import CORRECTED_FIELDS, FEED_COLUMNS, OBS_COLUMNS
 # Order of precedence among feed rows of one record.
 WINNER_ORDER = ["arrived_at", "source", *CORRECTED_FIELDS]
 
-_ONE = F.lit(1)
+
+def _one():
+    return F.lit(1)
 
 
 def latest_feed_rows(feed: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def merge_winners(obs: DataFrame, winners: DataFrame) -> DataFrame:
 
 def dedupe_rows(df: DataFrame, columns: list[str], count_col: str = "n_copies") -> DataFrame:
     """One row per distinct row over ``columns`` (NULL equal to NULL), with its copies."""
-    return df.groupBy(*columns).agg(F.count(_ONE).alias(count_col))
+    return df.groupBy(*columns).agg(F.count(_one()).alias(count_col))
 
 
 def dedupe_feed(feed: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def duplicate_record_ids(obs: DataFrame) -> DataFrame:
     return (
         dedupe_observations(obs)
         .groupBy("RecID")
-        .agg(F.sum("n_copies").cast("bigint").alias("n_rows"), F.count(_ONE).alias("n_versions"))
+        .agg(F.sum("n_copies").cast("bigint").alias("n_rows"), F.count(_one()).alias("n_versions"))
         .where(F.col("n_rows") >= 2)
     )
 
@@ -118,7 +120,7 @@ def feed_versions_per_record(feed: DataFrame, obs: DataFrame) -> DataFrame:
         .groupBy("RecID")
         .agg(
             F.sum("n_copies").cast("bigint").alias("n_rows"),
-            F.count(_ONE).alias("n_versions"),
+            F.count(_one()).alias("n_versions"),
             F.min("arrived_at").alias("first_arrival"),
             F.max("arrived_at").alias("last_arrival"),
         )
@@ -136,8 +138,8 @@ def feed_source_summary(feed: DataFrame, obs: DataFrame) -> DataFrame:
         distinct_rows.groupBy(strip_spaces("source").alias("source"))
         .agg(
             F.sum("n_copies").cast("bigint").alias("n_rows"),
-            F.count(_ONE).alias("n_distinct"),
-            F.count(F.when(F.col("in_obs"), _ONE)).alias("n_corrections"),
+            F.count(_one()).alias("n_distinct"),
+            F.count(F.when(F.col("in_obs"), _one())).alias("n_corrections"),
         )
         .select(
             "source",
@@ -159,11 +161,11 @@ def correction_field_changes(obs: DataFrame, feed: DataFrame) -> DataFrame:
     both = base_records(obs).alias("o").join(feed_winners(feed).alias("w"), "RecID")
     changed = [
         F.count(
-            F.when(~known(F.col(f"o.{c}")).eqNullSafe(known(F.col(f"w.{c}"))), _ONE)
+            F.when(~known(F.col(f"o.{c}")).eqNullSafe(known(F.col(f"w.{c}"))), _one())
         ).alias(c)
         for c in CORRECTED_FIELDS
     ]
-    totals = both.agg(F.count(_ONE).alias("n_records"), *changed)
+    totals = both.agg(F.count(_one()).alias("n_records"), *changed)
     stack = ", ".join(f"'{c}', `{c}`" for c in CORRECTED_FIELDS)
     return totals.selectExpr(
         f"stack({len(CORRECTED_FIELDS)}, {stack}) as (field, n_changed)", "n_records"

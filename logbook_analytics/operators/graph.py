@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from .routes import complete_routes, directed_route_counts, observations_per_departure
 from .topk import top_k
 
-_ONE = F.lit(1)
+
+def _one():
+    return F.lit(1)
 
 
 def _reliable(df: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def place_components(obs: DataFrame, max_iterations: int = 10_000) -> DataFrame:
         labels = updated.select("place", F.col("new_label").alias("label"))
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(_ONE).alias("component_size"))
+    sizes = labels.groupBy("label").agg(F.count(_one()).alias("component_size"))
     return labels.join(sizes, "label").select(
         "place", F.col("label").alias("component"), "component_size"
     )

@@ -18,7 +18,9 @@ from ..functions.numbers import parse_int
 from ..functions.text import known, place_key
 from .topk import best_per_group, top_k, top_k_per_group
 
-_ONE = F.lit(1)
+
+def _one():
+    return F.lit(1)
 
 
 def known_departures(obs: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def known_departures(obs: DataFrame) -> DataFrame:
 
 def observations_per_departure(obs: DataFrame) -> DataFrame:
     """``origin, n_obs`` per known departure, whatever the destination."""
-    return known_departures(obs).groupBy("origin").agg(F.count(_ONE).alias("n_obs"))
+    return known_departures(obs).groupBy("origin").agg(F.count(_one()).alias("n_obs"))
 
 
 def observations_per_destination(obs: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def observations_per_destination(obs: DataFrame) -> DataFrame:
         obs.select(dest)
         .where(F.col("destination").isNotNull())
         .groupBy("destination")
-        .agg(F.count(_ONE).alias("n_obs"))
+        .agg(F.count(_one()).alias("n_obs"))
     )
 
 
@@ -62,12 +64,12 @@ def canonical_routes(routes: DataFrame) -> DataFrame:
 
 def directed_route_counts(routes: DataFrame) -> DataFrame:
     """``origin, destination, n_obs`` per ordered pair."""
-    return routes.groupBy("origin", "destination").agg(F.count(_ONE).alias("n_obs"))
+    return routes.groupBy("origin", "destination").agg(F.count(_one()).alias("n_obs"))
 
 
 def undirected_route_counts(routes: DataFrame) -> DataFrame:
     """``place_a, place_b, n_obs`` per unordered pair; a self-loop counts once."""
-    return canonical_routes(routes).groupBy("place_a", "place_b").agg(F.count(_ONE).alias("n_obs"))
+    return canonical_routes(routes).groupBy("place_a", "place_b").agg(F.count(_one()).alias("n_obs"))
 
 
 def top_departures(obs: DataFrame, k: int = 10) -> DataFrame:
@@ -98,8 +100,8 @@ def reciprocal_routes(routes: DataFrame) -> DataFrame:
         routes.where(F.col("origin") != F.col("destination"))
         .groupBy(a.alias("place_a"), b.alias("place_b"))
         .agg(
-            F.count(F.when(forward, _ONE)).alias("n_ab"),
-            F.count(F.when(~forward, _ONE)).alias("n_ba"),
+            F.count(F.when(forward, _one())).alias("n_ab"),
+            F.count(F.when(~forward, _one())).alias("n_ba"),
         )
         .where((F.col("n_ab") > 0) & (F.col("n_ba") > 0))
     )
@@ -110,7 +112,7 @@ def self_loop_counts(routes: DataFrame) -> DataFrame:
     return (
         routes.where(F.col("origin") == F.col("destination"))
         .groupBy(F.col("origin").alias("place"))
-        .agg(F.count(_ONE).alias("n_obs"))
+        .agg(F.count(_one()).alias("n_obs"))
     )
 
 
@@ -132,8 +134,8 @@ def place_degrees(routes: DataFrame) -> DataFrame:
     return ends.groupBy("place").agg(
         F.coalesce(F.sum(F.when(F.col("out"), F.col("n_obs"))), F.lit(0)).cast("bigint").alias("n_out"),
         F.coalesce(F.sum(F.when(~F.col("out"), F.col("n_obs"))), F.lit(0)).cast("bigint").alias("n_in"),
-        F.count(F.when(F.col("out"), _ONE)).alias("out_degree"),
-        F.count(F.when(~F.col("out"), _ONE)).alias("in_degree"),
+        F.count(F.when(F.col("out"), _one())).alias("out_degree"),
+        F.count(F.when(~F.col("out"), _one())).alias("in_degree"),
     )
 
 
@@ -147,13 +149,13 @@ def dated_routes(obs: DataFrame) -> DataFrame:
 
 
 def _route_year_counts(obs: DataFrame) -> DataFrame:
-    return dated_routes(obs).groupBy("year", "origin", "destination").agg(F.count(_ONE).alias("n_obs"))
+    return dated_routes(obs).groupBy("year", "origin", "destination").agg(F.count(_one()).alias("n_obs"))
 
 
 def distinct_routes_per_year(obs: DataFrame) -> DataFrame:
     """``year, n_routes, n_obs``: distinct ordered pairs and rows per year."""
     return _route_year_counts(obs).groupBy("year").agg(
-        F.count(_ONE).alias("n_routes"), F.sum("n_obs").cast("bigint").alias("n_obs")
+        F.count(_one()).alias("n_routes"), F.sum("n_obs").cast("bigint").alias("n_obs")
     )
 
 
@@ -162,7 +164,7 @@ def route_active_years(obs: DataFrame) -> DataFrame:
     return _route_year_counts(obs).groupBy("origin", "destination").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        F.count(_ONE).alias("n_years"),
+        F.count(_one()).alias("n_years"),
         F.sum("n_obs").cast("bigint").alias("n_obs"),
     )
 
@@ -178,7 +180,7 @@ def departures_per_nationality(obs: DataFrame) -> DataFrame:
         obs.select(known("Nationality").alias("nationality"), known("VoyageFrom").alias("origin"))
         .dropna()
         .groupBy("nationality", "origin")
-        .agg(F.count(_ONE).alias("n_obs"))
+        .agg(F.count(_one()).alias("n_obs"))
     )
 
 
@@ -192,7 +194,7 @@ def top_routes_per_nationality(obs: DataFrame, k: int = 3) -> DataFrame:
         )
         .dropna()
         .groupBy("nationality", "origin", "destination")
-        .agg(F.count(_ONE).alias("n_obs"))
+        .agg(F.count(_one()).alias("n_obs"))
     )
     return top_k_per_group(counts, ["nationality"], ["origin", "destination"], k)
 
@@ -206,7 +208,7 @@ def place_year_span(obs: DataFrame) -> DataFrame:
         .agg(
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
-            F.count(_ONE).alias("n_dated"),
+            F.count(_one()).alias("n_dated"),
         )
     )
 
@@ -222,12 +224,12 @@ def place_spelling_groups(obs: DataFrame) -> DataFrame:
         obs.select(F.explode(F.array("VoyageFrom", "VoyageTo")).alias("spelling"))
         .where(known("spelling").isNotNull())
         .groupBy("spelling")
-        .agg(F.count(_ONE).alias("n_uses"))
+        .agg(F.count(_one()).alias("n_uses"))
         .withColumn("place_key", place_key(F.col("spelling")))
     )
     per_key = Window.partitionBy("place_key")
     return spellings.select(
-        "spelling", "place_key", "n_uses", F.count(_ONE).over(per_key).alias("n_spellings")
+        "spelling", "place_key", "n_uses", F.count(_one()).over(per_key).alias("n_spellings")
     )
 
 
@@ -240,7 +242,7 @@ def normalized_route_counts(obs: DataFrame) -> DataFrame:
     spelled = (
         obs.where(known("VoyageFrom").isNotNull() & known("VoyageTo").isNotNull())
         .groupBy("VoyageFrom", "VoyageTo")
-        .agg(F.count(_ONE).alias("n"))
+        .agg(F.count(_one()).alias("n"))
     )
     return (
         spelled.select(

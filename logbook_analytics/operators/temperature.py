@@ -17,7 +17,9 @@ from ..functions.numbers import parse_finite_double, parse_int
 from ..functions.text import known
 from .topk import top_k
 
-_ONE = F.lit(1)
+
+def _one():
+    return F.lit(1)
 
 
 def monthly_readings(obs: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def monthly_mean_temperature_by_year(obs: DataFrame) -> DataFrame:
         )
         .dropna()
         .groupBy("year", "month")
-        .agg(F.avg("temp").alias("mean_temp"), F.count(_ONE).alias("n_readings"))
+        .agg(F.avg("temp").alias("mean_temp"), F.count(_one()).alias("n_readings"))
     )
 
 
@@ -80,7 +82,7 @@ def yearly_temperature_anomaly(obs: DataFrame) -> DataFrame:
         )
         .dropna()
         .groupBy("year", "month")
-        .agg(F.sum("temp").alias("s"), F.count(_ONE).alias("n"))
+        .agg(F.sum("temp").alias("s"), F.count(_one()).alias("n"))
     )
     normals = per_year_month.groupBy("month").agg((F.sum("s") / F.sum("n")).alias("normal"))
     return (
@@ -103,7 +105,7 @@ def route_mean_temperature(obs: DataFrame) -> DataFrame:
         )
         .dropna()
         .groupBy("origin", "destination")
-        .agg(F.avg("temp").alias("mean_temp"), F.count(_ONE).alias("n_readings"))
+        .agg(F.avg("temp").alias("mean_temp"), F.count(_one()).alias("n_readings"))
     )
 
 
@@ -117,7 +119,7 @@ def nationality_monthly_temperature(obs: DataFrame) -> DataFrame:
         )
         .dropna()
         .groupBy("nationality", "month")
-        .agg(F.count(_ONE).alias("n_readings"), F.avg("temp").alias("mean_temp"))
+        .agg(F.count(_one()).alias("n_readings"), F.avg("temp").alias("mean_temp"))
     )
 
 
@@ -148,8 +150,8 @@ def missing_temperature_share_per_year(obs: DataFrame) -> DataFrame:
         .where(F.col("year").isNotNull())
         .groupBy("year")
         .agg(
-            F.count(_ONE).alias("n_obs"),
-            F.count(F.when(F.col("missing"), _ONE)).alias("n_missing"),
+            F.count(_one()).alias("n_obs"),
+            F.count(F.when(F.col("missing"), _one())).alias("n_missing"),
         )
         .withColumn("share", F.col("n_missing") / F.col("n_obs"))
     )
