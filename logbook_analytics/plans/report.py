@@ -9,12 +9,17 @@ The plan reads the data once.  A single grouping-sets aggregation counts the
 cleaned rows per nationality, per year, per (departure, destination) and per
 month in one scan: Spark expands each row into its four grouping keys and
 combines them map-side before one shuffle, so the shuffle carries only
-distinct keys.  Every section is then derived from that aggregated table
-(one row per distinct key, tiny next to the data); because all sections share
-the same aggregation subtree, Spark reuses its exchange instead of scanning
-again.  Departure counts come from the route grouping (summing over
-destinations, unknown ones included) and undirected routes from the directed
-counts, so neither needs its own pass.
+distinct keys.  That aggregated table (one row per distinct key, tiny next
+to the data) is checkpointed to the session's checkpoint folder, and every
+section is derived from the checkpoint: without it, Catalyst would push each
+section's filter below the aggregation and scan the data once per section.
+The checkpoint also cuts the lineage, so a lost executor never forces a
+re-scan of the input for a section.  Departure counts come from the route
+grouping (summing over destinations, unknown ones included) and undirected
+routes from the directed counts, so neither needs its own pass.
+
+Building the report therefore runs the one scanning job immediately; the
+returned DataFrame only reads the small checkpoint.
 """
 
 from __future__ import annotations
@@ -156,4 +161,5 @@ def report_from_counts(counts: DataFrame, k: int = 10, n_nationalities: int = 5)
 
 def logbook_report(raw: DataFrame, k: int = 10) -> DataFrame:
     """The report over a raw (uncleaned, all-string) observation table."""
-    return report_from_counts(key_counts(prepare(raw)), k)
+    counts = key_counts(prepare(raw)).checkpoint(eager=True)
+    return report_from_counts(counts, k)

@@ -52,7 +52,7 @@ def start_feed_arrivals(spark: SparkSession, feed_path: str, state_dir: str, lat
                         max_files_per_trigger: int | None = None):
     """Count every feed file present under ``feed_path`` and stop."""
     partials_dir = _partials_folder(state_dir)
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     distinct_rows = (

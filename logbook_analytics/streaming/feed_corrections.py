@@ -33,7 +33,7 @@ def start_feed_corrections(spark: SparkSession, feed_path: str, state_dir: str,
     again with the same ``state_dir`` applies only files not yet processed.
     """
     log = _log_folder(state_dir)
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     feed = reader.parquet(stream_path(feed_path))

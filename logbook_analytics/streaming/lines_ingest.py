@@ -57,7 +57,7 @@ def start_lines_ingest(spark: SparkSession, landing_path: str, state_dir: str,
                        max_files_per_trigger: int | None = None):
     """Ingest every export present under ``landing_path`` and stop."""
     rows_dir = _rows_folder(state_dir)
-    reader = spark.readStream.schema(LINES_SCHEMA)
+    reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(stream_path(landing_path))
