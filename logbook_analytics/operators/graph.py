@@ -107,77 +107,67 @@ def hops_from_top_departure(obs: DataFrame, max_iterations: int = 10_000) -> Dat
 
 
 def place_rank(obs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-               max_iterations: int = 2000, rounds_per_checkpoint: int = 10) -> DataFrame:
+               max_iterations: int = 5000, rounds_per_checkpoint: int = 20,
+               max_broadcast_routes: int = 2_000_000) -> DataFrame:
     """``place, rank``: weighted PageRank of the directed route network.
 
     ``rank`` is the fixed point of
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N)``, where ``D`` is
     the rank held by places without outgoing routes.
 
-    ``D`` is carried by one extra node: every place without outgoing routes
-    passes all its rank to it, and it passes its rank to every place in equal
-    shares (N edges, not N^2).  Every step is then the same join and
-    aggregation and needs no global sum, so ``rounds_per_checkpoint`` steps
-    are chained lazily before the ranks are checkpointed.  The extra node
-    delays the spread of ``D`` by one step, which leaves the fixed point
-    unchanged.  Iteration stops when the ranks move less than ``tolerance``
-    (sum of absolute changes) across a whole chain of steps.
+    Because ``D`` is spread uniformly, like the teleport term, ``r`` is the
+    normalised solution of ``x = (1-d)/N + d * x P``, where ``P`` has the rows
+    of places without outgoing routes left empty (Langville and Meyer,
+    "Deeper Inside PageRank", 2004).  That iteration needs no global sum per
+    step, so ``rounds_per_checkpoint`` steps (one join and one aggregation
+    each) are chained lazily before the vector is checkpointed, and it
+    contracts by ``d`` every step.  Iteration stops when ``x`` moves less than
+    ``tolerance`` (sum of absolute changes) across a whole chain; only that
+    number and the final sum of ``x`` reach the driver.
     """
     edges = route_edges(obs)
-    real = _reliable(places(edges))
-    n = real.count()
+    nodes = _reliable(places(edges))
+    n = nodes.count()
     if n == 0:
-        return real.withColumn("rank", F.lit(None).cast("double"))
+        return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_weight = edges.groupBy("origin").agg(F.sum("n_obs").alias("w_out"))
-    weighted = edges.join(out_weight, "origin").select(
-        F.lit(0).alias("src_kind"), F.col("origin").alias("src"),
-        F.lit(0).alias("dst_kind"), F.col("destination").alias("dst"),
-        (F.col("n_obs") / F.col("w_out")).alias("share"),
-    )
-    dangling = real.join(out_weight.select(F.col("origin").alias("place")), "place", "left_anti")
-    to_spread = dangling.select(
-        F.lit(0).alias("src_kind"), F.col("place").alias("src"),
-        F.lit(1).alias("dst_kind"), F.lit("").alias("dst"), F.lit(1.0).alias("share"),
-    )
-    spread = real.select(
-        F.lit(1).alias("src_kind"), F.lit("").alias("src"),
-        F.lit(0).alias("dst_kind"), F.col("place").alias("dst"), F.lit(1.0 / n).alias("share"),
-    )
-    transitions = _reliable(weighted.unionByName(to_spread).unionByName(spread))
-    nodes = _reliable(
-        real.select(F.lit(0).alias("kind"), "place").unionByName(
-            real.limit(1).select(F.lit(1).alias("kind"), F.lit("").alias("place"))
+    transitions = _reliable(
+        edges.join(out_weight, "origin").select(
+            F.col("origin").alias("src"), F.col("destination").alias("dst"),
+            (F.col("n_obs") / F.col("w_out")).alias("share"),
         )
     )
-    ranks = _reliable(nodes.withColumn("rank", F.when(F.col("kind") == 0, 1.0 / n).otherwise(0.0)))
+    # The transition table is counted, so it is broadcast whenever it is within
+    # the bound (every step of a chain reuses the same broadcast); beyond it each
+    # join falls back to a shuffle.
+    shared = F.broadcast(transitions) if transitions.count() <= max_broadcast_routes else transitions
+    zero = nodes.withColumn("inflow", F.lit(0.0))
+    teleport = (1.0 - damping) / n
 
     def step(current: DataFrame) -> DataFrame:
-        inflow = (
-            current.join(
-                transitions,
-                (current["kind"] == transitions["src_kind"]) & (current["place"] == transitions["src"]),
-            )
-            .groupBy(F.col("dst_kind").alias("kind"), F.col("dst").alias("place"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
+        passed = current.join(shared, current["place"] == shared["src"]).select(
+            F.col("dst").alias("place"), (F.col("x") * F.col("share")).alias("inflow")
+        )
+        # Every place appears through its zero row, even with no incoming route.
+        return passed.unionByName(zero).groupBy("place").agg(
+            (F.lit(teleport) + damping * F.sum("inflow")).alias("x")
         )
-        received = F.coalesce(F.col("inflow"), F.lit(0.0))
-        rank = F.when(F.col("kind") == 0, (1.0 - damping) / n + damping * received).otherwise(received)
-        return nodes.join(inflow, ["kind", "place"], "left").select("kind", "place", rank.alias("rank"))
 
+    x = _reliable(nodes.withColumn("x", F.lit(1.0 / n)))
     done = 0
     while done < max_iterations:
-        chained = ranks
+        chained = x
         for _ in range(min(rounds_per_checkpoint, max_iterations - done)):
             chained = step(chained)
             done += 1
         chained = _reliable(chained)
         delta = (
-            chained.alias("new").join(ranks.alias("old"), ["kind", "place"])
-            .where(F.col("kind") == 0)
-            .agg(F.sum(F.abs(F.col("new.rank") - F.col("old.rank"))))
+            chained.alias("new").join(x.alias("old"), "place")
+            .agg(F.sum(F.abs(F.col("new.x") - F.col("old.x"))))
             .first()[0]
         )
-        ranks = chained
+        x = chained
         if delta is not None and delta < tolerance:
             break
-    return ranks.where(F.col("kind") == 0).select("place", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("place", (F.col("x") / F.lit(total)).alias("rank"))
