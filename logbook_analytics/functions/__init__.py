@@ -1,6 +1,12 @@
 """Column-level building blocks: cleaning, number parsing and line splitting."""
 
-from .csv_fields import drop_carriage_return, field, literal_fields, quoted_fields
+from .csv_fields import (
+    drop_carriage_return,
+    field,
+    first_quoted_field,
+    literal_fields,
+    quoted_fields,
+)
 from .numbers import is_decimal_text, is_int_text, parse_finite_double, parse_int
 from .text import MISSING_MARKER, is_missing, known, normalize_place, place_key, strip_spaces
 
@@ -8,6 +14,7 @@ __all__ = [
     "MISSING_MARKER",
     "drop_carriage_return",
     "field",
+    "first_quoted_field",
     "is_decimal_text",
     "is_int_text",
     "is_missing",

@@ -19,8 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.csv_fields import drop_carriage_return, field, quoted_fields
-from ..sources.lines import HEADER_MARKER
+from ..sources.lines import HEADER_MARKER, quoted_rows
 from ..sources.tables import LINES_SCHEMA, OBS_COLUMNS
 from .common import run_available, stream_path
 
@@ -32,16 +31,7 @@ def parse_export_lines(lines: DataFrame, columns: Sequence[str] = OBS_COLUMNS,
     Blank lines and header lines (first field equal to the marker) yield no
     row; empty and absent fields are NULL; extra fields are dropped.
     """
-    value = drop_carriage_return(F.col("value"))
-    parsed = (
-        lines.select("file_name", F.col("line_no").cast("bigint"), value.alias("value"))
-        .where(F.col("value") != "")
-        .withColumn("fields", quoted_fields(F.col("value")))
-    )
-    first = field(F.col("fields"), 0)
-    return parsed.where(first.isNull() | (first != marker)).select(
-        "file_name", "line_no", *[field(F.col("fields"), i).alias(c) for i, c in enumerate(columns)]
-    )
+    return quoted_rows(lines, list(columns), marker)
 
 
 def _rows_folder(state_dir: str) -> str:
