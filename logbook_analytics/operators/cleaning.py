@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cleaning_sql import CLEAN_OBS_CTE, DECIMAL_SHAPE_SQL, INT_SHAPE_SQL, OBS_COLUMNS_SQL, known_sql
 from ..functions.numbers import is_decimal_text, is_int_text, parse_finite_double, parse_int
 from ..functions.text import MISSING_MARKER, known, strip_spaces
 
@@ -158,3 +159,74 @@ def missing_value_profile(raw: DataFrame) -> DataFrame:
         f"stack({len(columns)}, {stack}) as (column_name, n_null, n_na, n_empty, n_malformed)",
         "n_rows",
     ).select("column_name", "n_rows", "n_null", "n_na", "n_empty", "n_malformed")
+
+
+# DuckDB statements ------------------------------------------------------------
+# The same results as DuckDB SQL over views named after the tables; the test
+# suite runs each statement and compares its rows with the query above.
+
+CLEAN_LOGBOOK_SQL = CLEAN_OBS_CTE + """
+SELECT RecID, nationality AS Nationality, year AS Year, month AS Month, day AS Day,
+       origin AS VoyageFrom, destination AS VoyageTo, temp AS ProbTair, Remarks FROM clean
+"""
+
+PARSE_NUMBERS_SQL = CLEAN_OBS_CTE + "SELECT RecID, year, month, temp FROM clean"
+
+SELECT_COLUMNS_SQL = "SELECT VoyageTo, Year, Nationality FROM logbook_obs"
+
+STRIP_SPACES_SQL = """
+SELECT RecID, replace(Nationality, ' ', '') AS Nationality, replace(Year, ' ', '') AS Year,
+       replace(Month, ' ', '') AS Month, replace(Day, ' ', '') AS Day,
+       replace(VoyageFrom, ' ', '') AS VoyageFrom, replace(VoyageTo, ' ', '') AS VoyageTo,
+       replace(ProbTair, ' ', '') AS ProbTair, Remarks
+FROM logbook_obs
+"""
+
+DROP_MISSING_SQL = f"SELECT * FROM logbook_obs WHERE {known_sql('VoyageFrom')} IS NOT NULL"
+
+def _profile_row_sql(c: str) -> str:
+    t = f"replace({c}, ' ', '')"
+    other = f"({t} IS NOT NULL AND {t} <> 'NA' AND {t} <> '')"
+    if c in ("Year", "Day"):
+        bad = f"{other} AND NOT {INT_SHAPE_SQL.format(t=t)}"
+    elif c == "Month":
+        bad = (
+            f"{other} AND NOT coalesce({INT_SHAPE_SQL.format(t=t)} AND "
+            f"TRY_CAST({t} AS INTEGER) BETWEEN 1 AND 12, false)"
+        )
+    elif c == "ProbTair":
+        bad = f"{other} AND NOT coalesce({DECIMAL_SHAPE_SQL.format(t=t)}, false)"
+    else:
+        bad = "false"
+    return (
+        f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {t} IS NULL) AS n_null, "
+        f"count(*) FILTER (WHERE {t} = 'NA') AS n_na, count(*) FILTER (WHERE {t} = '') AS n_empty, "
+        f"count(*) FILTER (WHERE {bad}) AS n_malformed FROM logbook_obs"
+    )
+
+MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_row_sql(c)
+    for c in ["Nationality", "Year", "Month", "Day", "VoyageFrom", "VoyageTo", "ProbTair", "Remarks"]
+)
+
+def _quarantine_sql() -> str:
+    t = {c: f"replace({c}, ' ', '')" for c in ["Year", "Month", "ProbTair"]}
+    known = {c: f"nullif({t[c]}, 'NA')" for c in t}
+    short = " OR ".join(
+        f"{c} IS NULL"
+        for c in ["RecID", "Nationality", "Year", "Month", "Day", "VoyageFrom", "VoyageTo", "ProbTair"]
+    )
+    bad_year = f"{known['Year']} IS NOT NULL AND NOT {INT_SHAPE_SQL.format(t=known['Year'])}"
+    bad_month = (
+        f"{known['Month']} IS NOT NULL AND NOT coalesce({INT_SHAPE_SQL.format(t=known['Month'])} AND "
+        f"TRY_CAST({known['Month']} AS INTEGER) BETWEEN 1 AND 12, false)"
+    )
+    bad_temp = f"{known['ProbTair']} IS NOT NULL AND NOT coalesce({DECIMAL_SHAPE_SQL.format(t=known['ProbTair'])}, false)"
+    reasons = (
+        "concat_ws(',', "
+        f"CASE WHEN {short} THEN 'short_row' END, CASE WHEN {bad_year} THEN 'bad_year' END, "
+        f"CASE WHEN {bad_month} THEN 'bad_month' END, CASE WHEN {bad_temp} THEN 'bad_temperature' END)"
+    )
+    return f"SELECT * FROM (SELECT {OBS_COLUMNS_SQL}, nullif({reasons}, '') AS reasons FROM logbook_obs) WHERE reasons IS NOT NULL"
+
+QUARANTINE_BAD_ROWS_SQL = _quarantine_sql()

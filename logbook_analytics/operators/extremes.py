@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cleaning_sql import CLEAN_OBS_CTE
 from .profiling import observations_per_year
 
 
@@ -38,3 +39,26 @@ def extreme_year_lists(extremes: DataFrame) -> DataFrame:
 
 def extreme_years_of(obs: DataFrame) -> DataFrame:
     return extreme_years(observations_per_year(obs))
+
+
+# DuckDB statements ------------------------------------------------------------
+# The same results as DuckDB SQL over views named after the tables; the test
+# suite runs each statement and compares its rows with the query above.
+
+YEARLY_COUNT_BOUNDS_SQL = CLEAN_OBS_CTE + "SELECT min(n_obs) AS min_obs, max(n_obs) AS max_obs FROM per_year"
+
+EXTREME_YEARS_SQL = CLEAN_OBS_CTE + """
+SELECT 'min' AS extreme, year, n_obs FROM per_year WHERE n_obs = (SELECT min(n_obs) FROM per_year)
+UNION ALL
+SELECT 'max' AS extreme, year, n_obs FROM per_year WHERE n_obs = (SELECT max(n_obs) FROM per_year)
+"""
+
+EXTREME_YEAR_LISTS_SQL = CLEAN_OBS_CTE + """
+, ext AS (
+  SELECT 'min' AS extreme, year, n_obs FROM per_year WHERE n_obs = (SELECT min(n_obs) FROM per_year)
+  UNION ALL
+  SELECT 'max' AS extreme, year, n_obs FROM per_year WHERE n_obs = (SELECT max(n_obs) FROM per_year)
+)
+SELECT extreme, n_obs, string_agg(CAST(year AS VARCHAR), ', ' ORDER BY year) AS years
+FROM ext GROUP BY extreme, n_obs
+"""

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.cleaning_sql import FEED_COLUMNS_SQL, OBS_COLUMNS_SQL, int_sql, known_sql, temp_sql
 from ..functions.numbers import parse_finite_double, parse_int
 from ..functions.text import known, strip_spaces
 from ..sources.tables import CORRECTED_FIELDS, FEED_COLUMNS, OBS_COLUMNS
@@ -247,3 +248,82 @@ def late_feed_rows(feed: DataFrame) -> DataFrame:
         .withColumn("late_by_seconds", F.col("late_by_us") / 1e6)
         .drop("late_by_us")
     )
+
+
+# DuckDB statements ------------------------------------------------------------
+# The same results as DuckDB SQL over views named after the tables; the test
+# suite runs each statement and compares its rows with the query above.
+
+DEDUPE_OBSERVATIONS_SQL = f"SELECT {OBS_COLUMNS_SQL}, count(*) AS n_copies FROM logbook_obs GROUP BY ALL"
+
+DEDUPE_FEED_SQL = f"SELECT {FEED_COLUMNS_SQL}, count(*) AS n_copies FROM logbook_feed GROUP BY ALL"
+
+DUPLICATE_RECORD_IDS_SQL = f"""
+SELECT RecID, sum(c) AS n_rows, count(*) AS n_versions FROM (
+  SELECT {OBS_COLUMNS_SQL}, count(*) AS c FROM logbook_obs GROUP BY ALL
+) GROUP BY RecID HAVING sum(c) >= 2
+"""
+
+# Winning feed row per RecID: latest arrival, then the greatest row in binary order, NULL lowest.
+_FEED_WINNERS_CTE = f"""
+WITH ranked AS (
+  SELECT {FEED_COLUMNS_SQL}, row_number() OVER (
+    PARTITION BY RecID ORDER BY arrived_at DESC NULLS LAST, source DESC NULLS LAST,
+      Nationality DESC NULLS LAST, Year DESC NULLS LAST, Month DESC NULLS LAST,
+      VoyageFrom DESC NULLS LAST, VoyageTo DESC NULLS LAST, ProbTair DESC NULLS LAST) AS r
+  FROM logbook_feed
+), winners AS (SELECT * EXCLUDE (r) FROM ranked WHERE r = 1),
+base AS (SELECT DISTINCT ON (RecID) {OBS_COLUMNS_SQL} FROM logbook_obs),
+corrected AS (
+  SELECT coalesce(w.RecID, o.RecID) AS RecID,
+         CASE WHEN w.RecID IS NOT NULL THEN w.Nationality ELSE o.Nationality END AS Nationality,
+         CASE WHEN w.RecID IS NOT NULL THEN w.Year ELSE o.Year END AS Year,
+         CASE WHEN w.RecID IS NOT NULL THEN w.Month ELSE o.Month END AS Month,
+         o.Day AS Day,
+         CASE WHEN w.RecID IS NOT NULL THEN w.VoyageFrom ELSE o.VoyageFrom END AS VoyageFrom,
+         CASE WHEN w.RecID IS NOT NULL THEN w.VoyageTo ELSE o.VoyageTo END AS VoyageTo,
+         CASE WHEN w.RecID IS NOT NULL THEN w.ProbTair ELSE o.ProbTair END AS ProbTair,
+         o.Remarks AS Remarks, w.arrived_at AS updated_at
+  FROM base o FULL OUTER JOIN winners w ON o.RecID = w.RecID
+)
+"""
+
+APPLY_FEED_CORRECTIONS_SQL = _FEED_WINNERS_CTE + "SELECT * FROM corrected"
+
+CORRECTED_MONTHLY_MEAN_TEMPERATURE_SQL = _FEED_WINNERS_CTE + f"""
+SELECT month, avg(temp) AS mean_temp FROM (
+  SELECT {int_sql('Month')} AS month, {temp_sql('ProbTair')} AS temp FROM corrected
+) WHERE month IS NOT NULL AND temp IS NOT NULL GROUP BY month
+"""
+
+CORRECTED_OBSERVATIONS_PER_YEAR_SQL = _FEED_WINNERS_CTE + f"""
+, after AS (SELECT {int_sql('Year')} AS year, count(*) AS n FROM corrected GROUP BY 1),
+  before AS (SELECT {int_sql('Year')} AS year, count(*) AS n FROM base GROUP BY 1)
+SELECT coalesce(a.year, b.year) AS year, CAST(coalesce(a.n, 0) AS BIGINT) AS n_records,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS n_before
+FROM after a FULL OUTER JOIN before b ON a.year = b.year
+WHERE coalesce(a.year, b.year) IS NOT NULL
+"""
+
+CORRECTION_FIELD_CHANGES_SQL = _FEED_WINNERS_CTE + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS field, count(*) AS n_records, "
+    f"count(*) FILTER (WHERE {known_sql('o.' + c)} IS DISTINCT FROM {known_sql('w.' + c)}) AS n_changed "
+    f"FROM base o JOIN winners w ON o.RecID = w.RecID"
+    for c in ["Nationality", "Year", "Month", "VoyageFrom", "VoyageTo", "ProbTair"]
+)
+
+FEED_VERSIONS_PER_RECORD_SQL = f"""
+SELECT RecID, sum(c) AS n_rows, count(*) AS n_versions, min(arrived_at) AS first_arrival,
+       max(arrived_at) AS last_arrival,
+       RecID IN (SELECT RecID FROM logbook_obs) AS in_obs
+FROM (SELECT {FEED_COLUMNS_SQL}, count(*) AS c FROM logbook_feed GROUP BY ALL) GROUP BY RecID
+"""
+
+FEED_SOURCE_SUMMARY_SQL = f"""
+WITH d AS (SELECT {FEED_COLUMNS_SQL}, count(*) AS c FROM logbook_feed GROUP BY ALL)
+SELECT replace(source, ' ', '') AS source, sum(c) AS n_rows, count(*) AS n_distinct,
+       sum(c) - count(*) AS n_redelivered,
+       count(*) FILTER (WHERE RecID IN (SELECT RecID FROM logbook_obs)) AS n_corrections,
+       count(*) FILTER (WHERE RecID NOT IN (SELECT RecID FROM logbook_obs)) AS n_new
+FROM d GROUP BY 1
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.cleaning_sql import CLEAN_OBS_CTE
 from ..functions.numbers import parse_int
 from ..functions.text import known
 from .topk import first_n
@@ -123,3 +124,66 @@ def nationality_share_per_year(obs: DataFrame) -> DataFrame:
     )
     total = F.sum("n_obs").over(Window.partitionBy("year"))
     return counts.withColumn("share", F.col("n_obs") / total)
+
+
+# DuckDB statements ------------------------------------------------------------
+# The same results as DuckDB SQL over views named after the tables; the test
+# suite runs each statement and compares its rows with the query above.
+
+COUNT_OBSERVATIONS_SQL = "SELECT count(*) AS n_obs FROM logbook_obs"
+
+DISTINCT_NATIONALITIES_SQL = CLEAN_OBS_CTE + (
+    "SELECT DISTINCT nationality AS value FROM clean WHERE nationality IS NOT NULL"
+)
+
+DISTINCT_RAW_NATIONALITIES_SQL = "SELECT DISTINCT Nationality AS value FROM logbook_obs"
+
+DISTINCT_YEARS_SQL = CLEAN_OBS_CTE + "SELECT DISTINCT year FROM clean WHERE year IS NOT NULL"
+
+DISTINCT_DEPARTURES_SQL = CLEAN_OBS_CTE + "SELECT DISTINCT origin FROM clean WHERE origin IS NOT NULL"
+
+YEAR_BOUNDS_SQL = CLEAN_OBS_CTE + "SELECT min(year) AS first_year, max(year) AS last_year FROM clean"
+
+YEAR_SPAN_SQL = CLEAN_OBS_CTE + "SELECT max(year) - min(year) AS year_span FROM clean"
+
+OBSERVATIONS_PER_YEAR_SQL = CLEAN_OBS_CTE + "SELECT year, n_obs FROM per_year"
+
+COUNT_DISTINCT_DEPARTURES_SQL = CLEAN_OBS_CTE + "SELECT count(DISTINCT origin) AS n_places FROM clean"
+
+COUNT_DEPARTURE_GROUPS_SQL = CLEAN_OBS_CTE + (
+    "SELECT count(*) AS n_places FROM (SELECT origin FROM clean WHERE origin IS NOT NULL GROUP BY origin)"
+)
+
+FIRST_NATIONALITIES_SQL = CLEAN_OBS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS pos, value
+FROM (SELECT DISTINCT nationality AS value FROM clean WHERE nationality IS NOT NULL)
+ORDER BY value LIMIT 5
+"""
+
+FIRST_RAW_NATIONALITIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY value NULLS LAST) AS INTEGER) AS pos, value
+FROM (SELECT DISTINCT Nationality AS value FROM logbook_obs)
+ORDER BY value NULLS LAST LIMIT 5
+"""
+
+OBSERVATIONS_PER_YEAR_MONTH_SQL = CLEAN_OBS_CTE + """
+SELECT year, month, count(*) AS n_obs FROM clean
+WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
+"""
+
+OBSERVATIONS_PER_DECADE_SQL = CLEAN_OBS_CTE + """
+SELECT CAST(floor(year / 10.0) * 10 AS INTEGER) AS decade, count(*) AS n_obs
+FROM clean WHERE year IS NOT NULL GROUP BY 1
+"""
+
+NATIONALITY_SHARE_PER_YEAR_SQL = CLEAN_OBS_CTE + """
+SELECT year, nationality, n_obs, n_obs / sum(n_obs) OVER (PARTITION BY year) AS share
+FROM (SELECT year, nationality, count(*) AS n_obs FROM clean
+      WHERE year IS NOT NULL AND nationality IS NOT NULL GROUP BY year, nationality)
+"""
+
+YEAR_OVER_YEAR_CHANGE_SQL = CLEAN_OBS_CTE + """
+SELECT year, n_obs, lag(year) OVER (ORDER BY year) AS prev_year,
+       n_obs - lag(n_obs) OVER (ORDER BY year) AS change
+FROM per_year
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cleaning_sql import CLEAN_OBS_CTE
 from ..functions.numbers import parse_finite_double, parse_int
 from ..functions.text import known
 from .topk import top_k
@@ -155,3 +156,64 @@ def missing_temperature_share_per_year(obs: DataFrame) -> DataFrame:
         )
         .withColumn("share", F.col("n_missing") / F.col("n_obs"))
     )
+
+
+# DuckDB statements ------------------------------------------------------------
+# The same results as DuckDB SQL over views named after the tables; the test
+# suite runs each statement and compares its rows with the query above.
+
+MONTHLY_TEMPERATURE_TOTALS_SQL = CLEAN_OBS_CTE + """
+SELECT month,
+       coalesce(sum(CASE WHEN month IS NOT NULL THEN temp END), 0.0) AS temp_sum,
+       count(CASE WHEN month IS NOT NULL THEN temp END) AS n_readings
+FROM clean GROUP BY month
+"""
+
+MONTHLY_MEAN_TEMPERATURE_SQL = CLEAN_OBS_CTE + """
+SELECT month, avg(temp) AS mean_temp FROM clean
+WHERE month IS NOT NULL AND temp IS NOT NULL GROUP BY month
+"""
+
+HOTTEST_MONTH_SQL = CLEAN_OBS_CTE + """
+SELECT month, avg(temp) AS mean_temp FROM clean
+WHERE month IS NOT NULL AND temp IS NOT NULL GROUP BY month
+ORDER BY mean_temp DESC, month LIMIT 1
+"""
+
+MONTHLY_MEAN_TEMPERATURE_BY_YEAR_SQL = CLEAN_OBS_CTE + """
+SELECT year, month, avg(temp) AS mean_temp, count(*) AS n_readings FROM clean
+WHERE year IS NOT NULL AND month IS NOT NULL AND temp IS NOT NULL GROUP BY year, month
+"""
+
+YEARLY_TEMPERATURE_ANOMALY_SQL = CLEAN_OBS_CTE + """
+, readings AS (
+  SELECT year, month, temp FROM clean
+  WHERE year IS NOT NULL AND month IS NOT NULL AND temp IS NOT NULL
+), normals AS (SELECT month, avg(temp) AS normal FROM readings GROUP BY month)
+SELECT year, avg(temp - normal) AS mean_anomaly, count(*) AS n_readings
+FROM readings JOIN normals USING (month) GROUP BY year
+"""
+
+ROUTE_MEAN_TEMPERATURE_SQL = CLEAN_OBS_CTE + """
+SELECT origin, destination, avg(temp) AS mean_temp, count(*) AS n_readings FROM clean
+WHERE origin IS NOT NULL AND destination IS NOT NULL AND temp IS NOT NULL
+GROUP BY origin, destination
+"""
+
+NATIONALITY_MONTHLY_TEMPERATURE_SQL = CLEAN_OBS_CTE + """
+SELECT nationality, month, count(*) AS n_readings, avg(temp) AS mean_temp FROM clean
+WHERE nationality IS NOT NULL AND month IS NOT NULL AND temp IS NOT NULL GROUP BY nationality, month
+"""
+
+MISSING_TEMPERATURE_SHARE_PER_YEAR_SQL = CLEAN_OBS_CTE + """
+SELECT year, count(*) AS n_obs, count(*) FILTER (WHERE temp IS NULL) AS n_missing,
+       count(*) FILTER (WHERE temp IS NULL) / count(*) AS share
+FROM clean WHERE year IS NOT NULL GROUP BY year
+"""
+
+TEMPERATURE_OUTLIERS_SQL = CLEAN_OBS_CTE + """
+, readings AS (SELECT RecID, month, temp FROM clean WHERE month IS NOT NULL AND temp IS NOT NULL),
+  stats AS (SELECT month, avg(temp) AS m, stddev_pop(temp) AS s FROM readings GROUP BY month)
+SELECT RecID, month, temp, (temp - m) / s AS z FROM readings JOIN stats USING (month)
+WHERE s > 0 AND abs(temp - m) > 3 * s
+"""

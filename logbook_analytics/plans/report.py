@@ -27,10 +27,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cleaning_sql import int_sql, known_sql, temp_sql
 from ..functions.numbers import parse_finite_double, parse_int
 from ..functions.text import known
 from ..operators.extremes import extreme_year_lists, extreme_years
 from ..operators.topk import first_n, top_k
+from ..sources.lines import LITERAL_LINES_CTE
 
 REPORT_COLUMNS = ["section", "pos", "label", "value"]
 SECTIONS = [
@@ -163,3 +165,54 @@ def logbook_report(raw: DataFrame, k: int = 10) -> DataFrame:
     """The report over a raw (uncleaned, all-string) observation table."""
     counts = key_counts(prepare(raw)).checkpoint(eager=True)
     return report_from_counts(counts, k)
+
+
+# DuckDB statements ------------------------------------------------------------
+# The same results as DuckDB SQL over views named after the tables; the test
+# suite runs each statement and compares its rows with the query above.
+
+def _report_sql(prefix: str, source: str) -> str:
+    """The report sections over a raw relation ``source`` defined in ``prefix``."""
+    return prefix + f"""
+, r AS (
+  SELECT {known_sql('Nationality')} AS nationality, {int_sql('Year')} AS year, {int_sql('Month')} AS month,
+         {known_sql('VoyageFrom')} AS origin, {known_sql('VoyageTo')} AS destination,
+         {temp_sql('ProbTair')} AS temp
+  FROM {source}
+), py AS (SELECT year, count(*) AS n FROM r WHERE year IS NOT NULL GROUP BY year),
+dep AS (SELECT origin, count(*) AS n FROM r WHERE origin IS NOT NULL GROUP BY origin),
+dir AS (SELECT origin, destination, count(*) AS n FROM r
+        WHERE origin IS NOT NULL AND destination IS NOT NULL GROUP BY 1, 2),
+und AS (SELECT least(origin, destination) AS a, greatest(origin, destination) AS b, sum(n) AS n
+        FROM dir GROUP BY 1, 2),
+mm AS (SELECT month, avg(temp) AS m FROM r WHERE month IS NOT NULL AND temp IS NOT NULL GROUP BY month)
+SELECT * FROM (
+  SELECT 'nationality' AS section, CAST(row_number() OVER (ORDER BY v) AS INTEGER) AS pos,
+         v AS label, CAST(NULL AS DOUBLE) AS value
+  FROM (SELECT DISTINCT nationality AS v FROM r WHERE nationality IS NOT NULL) ORDER BY v LIMIT 5)
+UNION ALL SELECT 'observations', 1, NULL, CAST(count(*) AS DOUBLE) FROM r
+UNION ALL SELECT 'year_span', 1, NULL, CAST(max(year) - min(year) AS DOUBLE) FROM r
+UNION ALL SELECT 'first_year', 1, NULL, CAST(min(year) AS DOUBLE) FROM r
+UNION ALL SELECT 'last_year', 1, NULL, CAST(max(year) AS DOUBLE) FROM r
+UNION ALL SELECT 'min_years', 1, string_agg(CAST(year AS VARCHAR), ', ' ORDER BY year), CAST(min(n) AS DOUBLE)
+  FROM py WHERE n = (SELECT min(n) FROM py) HAVING count(*) > 0
+UNION ALL SELECT 'max_years', 1, string_agg(CAST(year AS VARCHAR), ', ' ORDER BY year), CAST(max(n) AS DOUBLE)
+  FROM py WHERE n = (SELECT max(n) FROM py) HAVING count(*) > 0
+UNION ALL SELECT 'distinct_departures', 1, NULL, CAST(count(*) AS DOUBLE) FROM dep
+UNION ALL SELECT * FROM (
+  SELECT 'top_departure', CAST(row_number() OVER (ORDER BY n DESC, origin) AS INTEGER), origin,
+         CAST(n AS DOUBLE) FROM dep ORDER BY n DESC, origin LIMIT 10)
+UNION ALL SELECT * FROM (
+  SELECT 'top_directed_route', CAST(row_number() OVER (ORDER BY n DESC, origin, destination) AS INTEGER),
+         origin || ' -> ' || destination, CAST(n AS DOUBLE) FROM dir
+  ORDER BY n DESC, origin, destination LIMIT 10)
+UNION ALL SELECT * FROM (
+  SELECT 'top_undirected_route', CAST(row_number() OVER (ORDER BY n DESC, a, b) AS INTEGER),
+         a || ' <-> ' || b, CAST(n AS DOUBLE) FROM und ORDER BY n DESC, a, b LIMIT 10)
+UNION ALL SELECT * FROM (
+  SELECT 'hottest_month', 1, CAST(month AS VARCHAR), round(m, 2) FROM mm ORDER BY m DESC, month LIMIT 1)
+"""
+
+LOGBOOK_REPORT_SQL = _report_sql(LITERAL_LINES_CTE, "lines_raw")
+
+LOGBOOK_REPORT_FROM_OBS_SQL = _report_sql("WITH obs_raw AS (SELECT * FROM logbook_obs)", "obs_raw")
