@@ -207,34 +207,51 @@ def corrected_observations_per_year(obs: DataFrame, feed: DataFrame) -> DataFram
     )
 
 
-def late_feed_rows(feed: DataFrame) -> DataFrame:
+# Rows per block when ordering a feed file: the running maximum inside a block
+# is a window over at most this many rows, so no file is ever gathered whole.
+BLOCK_ROWS = 1 << 20
+
+
+def late_feed_rows(feed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Feed rows delivered after a row with a later arrival time.
 
     Delivery order is the order of the feed's files by name and of rows
     within each file.  A row is late when some row delivered before it
     arrived later; ``seen_until`` is the latest arrival delivered before it
-    and ``late_by_seconds`` the gap.  Within a file the running maximum is a
-    window over that file's rows; across files it is a running maximum over
-    the per-file maxima (one row per file).
+    and ``late_by_seconds`` the gap.
+
+    One file may hold most of the feed, so each file is cut into blocks of
+    ``block_rows`` consecutive rows.  The latest arrival before a row is the
+    greatest of three running maxima: over earlier rows of its block (a window
+    of at most ``block_rows`` rows), over earlier blocks of its file (a window
+    over one row per block) and over earlier files (one row per file).
     """
     rows = feed.select(
         *FEED_COLUMNS,
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.row_index").alias("row_index"),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("row_index").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    per_file = rows.groupBy("file_name").agg(F.max("arrived_at").alias("file_max"))
-    earlier_files = per_file.select(
+    ).withColumn("block", F.floor(F.col("row_index") / F.lit(block_rows)))
+
+    def before(order: str, *partition: str):
+        spec = Window.partitionBy(*partition) if partition else Window
+        return spec.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    in_block = before("row_index", "file_name", "block")
+    blocks = rows.groupBy("file_name", "block").agg(F.max("arrived_at").alias("block_max"))
+    earlier_blocks = blocks.select(
         "file_name",
-        F.max("file_max")
-        .over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("before_file"),
+        "block",
+        F.max("block_max").over(before("block", "file_name")).alias("before_block"),
+    )
+    earlier_files = (
+        blocks.groupBy("file_name")
+        .agg(F.max("block_max").alias("file_max"))
+        .select("file_name", F.max("file_max").over(before("file_name")).alias("before_file"))
     )
-    seen = F.greatest(F.col("before_in_file"), F.col("before_file"))
+    seen = F.greatest(F.col("before_in_block"), F.col("before_block"), F.col("before_file"))
     return (
-        rows.withColumn("before_in_file", F.max("arrived_at").over(in_file))
+        rows.withColumn("before_in_block", F.max("arrived_at").over(in_block))
+        .join(earlier_blocks, ["file_name", "block"])
         .join(earlier_files, "file_name")
         .withColumn("seen_until", seen)
         .where(F.col("arrived_at") < F.col("seen_until"))

@@ -53,10 +53,12 @@ def start_lines_ingest(spark: SparkSession, landing_path: str, state_dir: str,
     lines = reader.parquet(stream_path(landing_path))
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        # Each task writes its own share of every export it holds (Spark sorts
+        # by the partition column inside a task), so one large export is
+        # written by many tasks rather than gathered into one.
         rows = parse_export_lines(batch, columns, marker)
         (
-            rows.repartition("file_name")
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_name")
             .parquet(rows_dir)
