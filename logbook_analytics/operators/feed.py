@@ -133,14 +133,26 @@ def feed_versions_per_record(feed: DataFrame, obs: DataFrame) -> DataFrame:
 
 
 def feed_source_summary(feed: DataFrame, obs: DataFrame) -> DataFrame:
-    """Per cleaned channel: rows, distinct rows, redeliveries, corrections, new records."""
-    distinct_rows = dedupe_feed(feed).join(_obs_ids(obs), "RecID", "left")
+    """Per cleaned channel: rows, distinct rows, redeliveries, corrections, new records.
+
+    Distinct feed rows are summed per channel and RecID before they meet the
+    observation ids, so a record with many versions reaches the join as one
+    row per channel.
+    """
+    per_record = (
+        dedupe_feed(feed)
+        .groupBy(strip_spaces("source").alias("source"), "RecID")
+        .agg(F.sum("n_copies").alias("n_rows"), F.count(_one()).alias("n_distinct"))
+    )
     return (
-        distinct_rows.groupBy(strip_spaces("source").alias("source"))
+        per_record.join(_obs_ids(obs), "RecID", "left")
+        .groupBy("source")
         .agg(
-            F.sum("n_copies").cast("bigint").alias("n_rows"),
-            F.count(_one()).alias("n_distinct"),
-            F.count(F.when(F.col("in_obs"), _one())).alias("n_corrections"),
+            F.sum("n_rows").cast("bigint").alias("n_rows"),
+            F.sum("n_distinct").cast("bigint").alias("n_distinct"),
+            F.sum(F.when(F.col("in_obs"), F.col("n_distinct")).otherwise(F.lit(0)))
+            .cast("bigint")
+            .alias("n_corrections"),
         )
         .select(
             "source",

@@ -8,8 +8,8 @@ group's correction is ``sum(residual) / (count + strength)``, so a group with
 few readings stays near the month mean and noise is not learned.
 
 Every statistic is a hash aggregate over labelled records, and the
-statistics tables (one row per group) are joined back by key; adaptive
-execution broadcasts them at run time when they are small.  A record is a
+statistics tables (one row per group) are stored, counted and joined back
+by key, broadcast when they are within a row bound.  A record is a
 distinct RecID: its rows are identical copies.
 
 Held-out evaluation splits labelled records 80/20 by a hash of RecID, which
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_finite_double, parse_int
 from ..functions.text import known
+from .lookup import bounded_broadcast
 
 # Groups whose residual means refine the month mean, in fitting order.
 GROUPS = [("month_key", "origin"), ("month_key", "destination"), ("month_key", "nationality")]
@@ -83,7 +84,7 @@ def fit_temperature_model(labelled: DataFrame, strength: float = 20.0) -> Temper
     """Fit the additive shrunken-means model on records with a known temperature."""
     # The overall mean is one number; it is the fallback for unseen or missing months.
     overall = labelled.agg(F.avg("temp")).first()[0]
-    months = labelled.groupBy("month_key").agg(F.avg("temp").alias("month_mean"))
+    months = bounded_broadcast(labelled.groupBy("month_key").agg(F.avg("temp").alias("month_mean")))
     current = labelled.join(months, "month_key").withColumn("resid", F.col("temp") - F.col("month_mean"))
     corrections = []
     for a, b in GROUPS:
@@ -91,7 +92,7 @@ def fit_temperature_model(labelled: DataFrame, strength: float = 20.0) -> Temper
         table = current.groupBy(a, b).agg(
             (F.sum("resid") / (F.count(F.lit(1)) + F.lit(strength))).alias(name)
         )
-        table = table.checkpoint()
+        table = bounded_broadcast(table)
         corrections.append(table)
         current = current.join(table, [a, b]).withColumn("resid", F.col("resid") - F.col(name)).drop(name)
     return TemperatureModel(overall, months, corrections)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.cleaning_sql import CLEAN_OBS_CTE
 from ..functions.numbers import parse_finite_double, parse_int
 from ..functions.text import known
+from .lookup import bounded_broadcast
 from .topk import top_k
 
 
@@ -132,8 +133,8 @@ def temperature_outliers(obs: DataFrame, threshold: float = 3.0) -> DataFrame:
     readings = obs.select(
         "RecID", parse_int("Month").alias("month"), parse_finite_double("ProbTair").alias("temp")
     ).where(F.col("month").isNotNull() & F.col("temp").isNotNull())
-    stats = readings.groupBy("month").agg(
-        F.avg("temp").alias("m"), F.stddev_pop("temp").alias("s")
+    stats = bounded_broadcast(
+        readings.groupBy("month").agg(F.avg("temp").alias("m"), F.stddev_pop("temp").alias("s"))
     )
     z = (F.col("temp") - F.col("m")) / F.col("s")
     return (
