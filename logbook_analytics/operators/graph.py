@@ -107,7 +107,7 @@ def hops_from_top_departure(obs: DataFrame, max_iterations: int = 10_000) -> Dat
 
 
 def place_rank(obs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-               max_iterations: int = 5000, rounds_per_checkpoint: int = 20,
+               max_iterations: int = 5000, rounds_per_checkpoint: int = 5,
                max_broadcast_routes: int = 2_000_000) -> DataFrame:
     """``place, rank``: weighted PageRank of the directed route network.
 
@@ -120,10 +120,14 @@ def place_rank(obs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     of places without outgoing routes left empty (Langville and Meyer,
     "Deeper Inside PageRank", 2004).  That iteration needs no global sum per
     step, so ``rounds_per_checkpoint`` steps (one join and one aggregation
-    each) are chained lazily before the vector is checkpointed, and it
-    contracts by ``d`` every step.  Iteration stops when ``x`` moves less than
-    ``tolerance`` (sum of absolute changes) across a whole chain; only that
-    number and the final sum of ``x`` reach the driver.
+    each) are chained lazily before the vector is checkpointed.  Short chains
+    keep Spark's planning cost low: a chain's plan grows with every step.
+
+    The iteration contracts by ``d`` per step in the L1 norm, so after a chain
+    of ``m`` steps that moved ``x`` by ``delta`` (sum of absolute changes) the
+    new ``x`` is within ``d**m / (1 - d**m) * delta`` of the fixed point.
+    Iteration stops when that bound is below ``tolerance``; only ``delta`` per
+    chain and the final sum of ``x`` reach the driver.
     """
     edges = route_edges(obs)
     nodes = _reliable(places(edges))
@@ -157,9 +161,10 @@ def place_rank(obs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     done = 0
     while done < max_iterations:
         chained = x
-        for _ in range(min(rounds_per_checkpoint, max_iterations - done)):
+        steps = min(rounds_per_checkpoint, max_iterations - done)
+        for _ in range(steps):
             chained = step(chained)
-            done += 1
+        done += steps
         chained = _reliable(chained)
         delta = (
             chained.alias("new").join(x.alias("old"), "place")
@@ -167,7 +172,8 @@ def place_rank(obs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
             .first()[0]
         )
         x = chained
-        if delta is not None and delta < tolerance:
+        shrink = damping**steps
+        if delta is not None and shrink / (1.0 - shrink) * delta < tolerance:
             break
     total = x.agg(F.sum("x")).first()[0]
     return x.select("place", (F.col("x") / F.lit(total)).alias("rank"))
