@@ -3,6 +3,7 @@
 from .csv_fields import (
     drop_carriage_return,
     field,
+    first_field_is,
     first_quoted_field,
     literal_fields,
     quoted_fields,
@@ -14,6 +15,7 @@ __all__ = [
     "MISSING_MARKER",
     "drop_carriage_return",
     "field",
+    "first_field_is",
     "first_quoted_field",
     "is_decimal_text",
     "is_int_text",
