@@ -79,3 +79,18 @@ def test_daily_arrivals_tolerate_late_rows(spark, data_dir, scratch):
     distinct_rows = feed_ops.dedupe_feed(feed).drop("n_copies")
     want = feed_arrivals.daily_counts(feed_arrivals.daily_partials(distinct_rows))
     assert same(got, want)
+
+
+def test_lines_ingest_export_split_over_tasks(spark, data_dir, scratch):
+    # One export lands as several Parquet files, so many tasks of one micro-batch hold its
+    # rows; landing it again as one file must replace every row, not add to them.
+    lines = read_lines(spark, data_dir)
+    name = lines.select("file_name").orderBy("file_name").first().file_name
+    export = lines.where(lines.file_name == name)
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    export.repartition(5).write.parquet(os.path.join(landing, "export-split"))
+    lines_ingest.start_lines_ingest(spark, landing, state)
+    assert same(lines_ingest.ingested_table(spark, state), src.ingest_quoted(export))
+    export.coalesce(1).write.parquet(os.path.join(landing, "export-again"))
+    lines_ingest.start_lines_ingest(spark, landing, state)
+    assert same(lines_ingest.ingested_table(spark, state), src.ingest_quoted(export))
