@@ -139,3 +139,14 @@ def test_strip_spaces_is_idempotent(spark):
     assert once.collect() == twice.collect()
     r = once.first()
     assert (r.Nationality, r.Year, r.VoyageFrom, r.ProbTair) == ("NA", "1750", "IslaBrae", "2.5")
+
+
+def test_given_names_skip_the_header_search(spark):
+    lines = lines_df(spark, [HEADER, '1,British,1750,1,Cadiz,"Texel",1.0'])
+    names = HEADER.split(",")
+    for read in (src.ingest_literal, src.ingest_quoted):
+        assert read(lines, names=names).collect() == read(lines).collect()
+    # Without a header line the names still place the columns.
+    no_header = lines_df(spark, ["2,Dutch,1751,2,Texel,Cadiz,3.5"])
+    row = src.ingest_quoted(no_header, names=names).first()
+    assert (row.RecID, row.VoyageTo, row.ProbTair) == ("2", "Cadiz", "3.5")
