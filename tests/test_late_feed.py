@@ -71,3 +71,20 @@ def test_late_rows_match_a_scan(spark, scratch, block_rows):
         for r in late_feed_rows(feed, block_rows=block_rows).collect()
     }
     assert got == _brute_force()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("block_rows", [997, 1 << 20])
+def test_late_rows_of_the_feed_table(spark, data_root, folder, block_rows):
+    path = os.path.join(data_root, folder, "logbook_feed.parquet")
+    rows = pq.read_table(path).to_pandas()
+    seen = rows["arrived_at"].cummax().shift(1)
+    late = rows[rows["arrived_at"] < seen]
+    want = sorted(zip(late.index, ((seen[late.index] - late["arrived_at"]).dt.total_seconds()).round(6)))
+    got = sorted(
+        (r.row_index, round(r.late_by_seconds, 6))
+        for r in late_feed_rows(spark.read.parquet(path), block_rows=block_rows)
+        .select("row_index", "late_by_seconds")
+        .collect()
+    )
+    assert got == want
