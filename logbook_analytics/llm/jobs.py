@@ -9,7 +9,7 @@ from ..sources.tables import read_table
 from . import decontamination, line_dedup, main_text, ppm, sentencepiece, simhash, toxicity, url_filter
 
 # Hosts with one of these labels are known to carry advertising or spam.
-SPAM_LABELS = ["ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
+SPAM_LABELS = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
 URL_RULES = [
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),

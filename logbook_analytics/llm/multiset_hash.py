@@ -7,72 +7,89 @@ matter, and a paragraph can be added to a fingerprint or taken away without
 the rest of the text (Bellare and Micciancio, "A New Paradigm for
 Collision-Free Hashing", 1997).
 
-A vector has two parts.  The exact lanes (62 bits each) hold hashes of the
+A vector has two parts.  The exact lanes (30 bits each) hold hashes of the
 whole paragraph and tell documents apart.  The likeness lanes (14 bits each)
-count, for each of 128 hash bits, the paragraph's sentences that have it
-set.  Such counts keep the angle between two documents' sentence counts, so
-fingerprints of similar documents are alike.
-
-Everything runs as DataFrame expressions over ``array<bigint>``.
+count, for each of 128 hash bits, the paragraph's pieces that have it set; a
+piece is a run of up to 12 characters within a sentence.  Such counts keep
+the angle between two documents' piece counts, so fingerprints of similar
+documents are alike.
+
+Everything runs as DataFrame expressions.  Texts are cut into pieces and
+summed up by an ordinary hash aggregation, which adds up each document
+before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EXACT_LANES = 2
-HASHES = 2  # of 64 bits for each sentence: 128 likeness lanes
+PIECE = r"[^.!?]{1,12}"
+EXACT_WORDS = 2  # two exact lanes in each
+HASHES = 2  # of 64 bits for each piece: 128 likeness lanes
 WORDS = 16 * HASHES  # four likeness lanes in each
-EXACT_MASK = (1 << 62) - 1
-# A word's lanes start at bits 0, 16, 32 and 48.  The two bits above each are kept clear, so no sum runs over.
+# A word's lanes start at multiples of 32 or 16 bits.  The two bits above each are kept clear, so no sum runs over.
+EXACT_ONES, EXACT_MASK = 0x0000_0001_0000_0001, 0x3FFF_FFFF_3FFF_FFFF
 LANE_BITS = 14
-ONES = 0x0001_0001_0001_0001
-LANES_MASK = 0x3FFF_3FFF_3FFF_3FFF
+ONES, LANES_MASK = 0x0001_0001_0001_0001, 0x3FFF_3FFF_3FFF_3FFF
+HALF_MASK = LANES_MASK & 0x0000_FFFF_0000_FFFF
 
 
 def _long(value: int) -> Column:
     return F.lit(value).cast("bigint")
 
 
-def _masks() -> Column:
-    return F.array(*[_long(EXACT_MASK)] * EXACT_LANES, *[_long(LANES_MASK)] * (WORDS + 1))
-
-
-def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text as ``array<bigint>``; all zero for NULL and for texts of blank lines only."""
-    text = F.coalesce(text, F.lit(""))
-    paragraphs = F.filter(F.split(text, "\n"), lambda p: p != "")
-    sentences = F.transform(F.filter(F.split(text, "[.!?\n]+"), lambda s: s != ""), lambda s: F.xxhash64(s))
-    exact = [
-        F.aggregate(paragraphs, _long(0),
-                    lambda total, p, i=i: (total + F.xxhash64(p, F.lit(i)).bitwiseAND(_long(EXACT_MASK)))
-                    .bitwiseAND(_long(EXACT_MASK)))
-        for i in range(EXACT_LANES)
-    ]
-    counted = []
-    for k in range(HASHES):
-        hashes = F.transform(sentences, lambda h, k=k: F.xxhash64(h, F.lit(k)))
-        counted += [
-            F.aggregate(hashes, _long(0),
-                        lambda total, h, j=j: (total + F.shiftrightunsigned(h, j).bitwiseAND(_long(ONES)))
-                        .bitwiseAND(_long(LANES_MASK)))
-            for j in range(16)
-        ]
-    size = F.size(sentences).cast("bigint").bitwiseAND(_long((1 << LANE_BITS) - 1))
-    return F.array(*exact, size, *counted)
+def _longs(exact: int, likeness: int) -> Column:
+    return F.array(*[_long(exact)] * EXACT_WORDS, *[_long(likeness)] * (WORDS + 1))
+
+
+def fingerprints(docs: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and ``fingerprint``, an ``array<bigint>``, from the column ``text``.
+
+    Rows with equal keys are parts of one document: their paragraphs are
+    added together.  Blank lines do not count, so NULL, empty and blank texts
+    have fingerprint zero.
+    """
+    paragraphs = docs.select(*keys, F.explode_outer(F.split("text", "\n")).alias("_p")).select(
+        *keys, *[F.when(F.col("_p") != "", F.xxhash64("_p", F.lit(i))).alias(f"_whole{i}") for i in range(EXACT_WORDS)],
+        F.regexp_extract_all("_p", F.lit(PIECE), F.lit(0)).alias("_pieces"))
+    pieces = paragraphs.select(*keys, "_whole0", "_whole1", F.posexplode_outer("_pieces").alias("_at", "_piece")).select(
+        *keys, *[F.when(F.coalesce("_at", F.lit(0)) == 0, F.col(f"_whole{i}")).alias(f"_whole{i}") for i in range(EXACT_WORDS)],
+        *[F.when(F.col("_piece").isNotNull(), F.xxhash64("_piece", F.lit(k))).alias(f"_hash{k}") for k in range(HASHES)])
+
+    def total(number: Column, name: str) -> Column:
+        return F.coalesce(F.sum(number), F.lit(0)).alias(name)
+
+    # Sums have 32 bits for each lane, more than any text has pieces.
+    sums = [total(F.shiftrightunsigned(f"_whole{i}", 32 * j).bitwiseAND(_long(EXACT_MASK >> 32)), f"_exact{i}{j}")
+            for i in range(EXACT_WORDS) for j in range(2)]
+    sums += [total(F.shiftrightunsigned(f"_hash{k}", j).bitwiseAND(_long(EXACT_ONES)), f"_lanes{k}_{j}")
+             for k in range(HASHES) for j in range(32)]
+    summed = pieces.groupBy(*keys).agg(F.count("_hash0").alias("_size"), *sums)
+
+    def pair(low: str, high: str, bits: int, mask: int) -> Column:
+        return F.col(low).bitwiseAND(_long(mask)).bitwiseOR(F.shiftleft(F.col(high).bitwiseAND(_long(mask)), bits))
+
+    return summed.select(*keys, F.array(
+        *[pair(f"_exact{i}0", f"_exact{i}1", 32, EXACT_MASK >> 32) for i in range(EXACT_WORDS)],
+        F.col("_size").bitwiseAND(_long((1 << LANE_BITS) - 1)),
+        *[pair(f"_lanes{k}_{j}", f"_lanes{k}_{j + 16}", 16, HALF_MASK) for k in range(HASHES) for j in range(16)],
+    ).alias("fingerprint"))
+
+
+def _within_lanes(words: Column) -> Column:
+    return F.zip_with(words, _longs(EXACT_MASK, LANES_MASK), lambda x, mask: x.bitwiseAND(mask))
 
 
 def add(a: Column, b: Column) -> Column:
     """The fingerprint of the paragraphs of both."""
-    return F.zip_with(F.zip_with(a, b, lambda x, y: x + y), _masks(), lambda x, mask: x.bitwiseAND(mask))
+    return _within_lanes(F.zip_with(a, b, lambda x, y: x + y))
 
 
 def remove(a: Column, b: Column) -> Column:
     """The fingerprint ``a`` without the paragraphs of ``b``, all of which ``a`` has to hold."""
-    ones = F.array(*[_long(1)] * EXACT_LANES, *[_long(ONES)] * (WORDS + 1))
-    complement = F.zip_with(F.zip_with(_masks(), b, lambda mask, x: mask - x), ones, lambda x, one: x + one)
-    return add(a, F.zip_with(complement, _masks(), lambda x, mask: x.bitwiseAND(mask)))
+    above = _longs(EXACT_ONES << 30, ONES << LANE_BITS)  # one more than each lane can hold, so none goes below zero
+    return _within_lanes(F.zip_with(F.zip_with(a, above, lambda x, more: x + more), b, lambda x, y: x - y))
 
 
 def to_text(fingerprint: Column) -> Column:
@@ -81,12 +98,12 @@ def to_text(fingerprint: Column) -> Column:
 
 
 def _centred(fingerprint: Column) -> Column:
-    """Per likeness lane, how many more sentences have the hash bit set than not, as doubles."""
+    """Per likeness lane, how many more pieces have the hash bit set than not, as doubles."""
     half, full = 1 << (LANE_BITS - 1), 1 << LANE_BITS
-    size = F.get(fingerprint, F.lit(EXACT_LANES))
+    size = F.get(fingerprint, F.lit(EXACT_WORDS))
     lane = lambda word, k: F.shiftrightunsigned(word, 16 * k).bitwiseAND(_long(full - 1))
     centre = lambda x: (F.pmod(2 * x - size + half, _long(full)) - half).cast("double")
-    words = F.slice(fingerprint, EXACT_LANES + 2, WORDS)
+    words = F.slice(fingerprint, EXACT_WORDS + 2, WORDS)
     return F.flatten(F.transform(words, lambda w: F.array(*[centre(lane(w, k)) for k in range(4)])))
 
 
@@ -95,7 +112,7 @@ def _dot(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """How alike two fingerprints are, from 0 to 1: the estimated cosine between the sentence counts.
+    """How alike two fingerprints are, from 0 to 1: the estimated cosine between the piece counts.
 
     Equal fingerprints give 1.  The estimate's standard error is below 0.09.
     """
