@@ -48,7 +48,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of every document; a tenth, picked by the id's checksum, is held out of training."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    scores = ppm.score(docs, ~held_out)
+    scores = ppm.score(docs, ~held_out, F.col("lang"))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

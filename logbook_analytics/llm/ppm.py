@@ -1,15 +1,20 @@
 """Language-model scores of documents: prediction by partial matching, and a word-frequency base.
 
-The model predicts a byte from the two bytes before it.  The contexts form a
-trie of depth three whose counts come from all training texts.  A byte that
-its context has seen gets its share of the counts; the rest of the
-probability, estimated from the number of distinct bytes seen (escape method
-C of Moffat, "Implementing the PPM data compression scheme", 1990), goes to
-the shorter context, in which bytes already tried are excluded.
-
-With two bytes of context there are at most 2^24 counts and 2^16 rows of 256
-probabilities (64 MB), however large the corpus.  That bound is what allows
-the finished trie to be sent to every task.
+The model predicts a byte from up to five bytes before it.  The contexts form
+a trie whose counts come from all training texts.  A byte that its context
+has seen gets its share of the counts; the rest of the probability, estimated
+from the number of distinct bytes seen (escape method C of Moffat,
+"Implementing the PPM data compression scheme", 1990), goes to the next
+shorter context, in which bytes already tried are excluded.
+
+Contexts begin at the word, behind a mark for the text's group (its
+language, say).  So a word has the same code length wherever it stands, and
+both counting and scoring work on distinct words instead of all bytes.
+
+A sequence of bytes enters the finished trie when it makes up ``NODE_SHARE``
+of the training bytes, so each order has at most ``1 / NODE_SHARE`` of them,
+however large the corpus.  That bound is what allows the trie to be sent to
+every task; what rarer sequences would get is part of the escape.
 
 The base scores words by their frequency in the training texts.  Words
 frequent enough that few can be so are sent to the tasks, and all others are
@@ -19,166 +24,216 @@ joined.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-END = 0xFF  # ends each text and fills the context before it; no UTF-8 text has this byte
+ORDER = 5
+NODE_SHARE = 2.0**-22
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WHITE = "[\\x20\\x09-\\x0D]+"
+END = "\n"  # stands for the end of a text among its words; no word holds white space
 # A word is frequent when it makes up this share of all tokens; at most 1 / share words can.
-FREQUENT_SHARE = 1 / 200_000
+FREQUENT_SHARE = 1 / 500_000
 FREQUENT_CHARS = 64  # longer words are always joined
+REMEMBERED_WORDS = 300_000
+COUNTED_BYTES = 1 << 20
 
 
-def predict(*counts: np.ndarray) -> np.ndarray:
-    """Probabilities of the 256 bytes from the counts of their contexts, longest context first."""
-    chances, left, tried = np.zeros(256), 1.0, np.zeros(256, bool)
-    for seen in counts:
-        seen = np.where(tried, 0, seen)
-        total, kinds = seen.sum(), np.count_nonzero(seen)
-        if kinds == 0:
-            continue
-        escape = kinds / (total + kinds) if tried.sum() + kinds < 256 else 0.0
-        chances += left * (1 - escape) * seen / total
-        left *= escape
-        tried |= seen > 0
-    if not tried.all():
-        chances[~tried] += left / np.count_nonzero(~tried)
-    return chances
-
-
-def _framed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one run of bytes, each behind two END bytes and before one; and where each begins."""
-    parts = [t.as_py() or "" for t in texts]
-    raw = [b"\xff\xff" + p.encode() + b"\xff" for p in parts]
-    return np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0] + [len(r) for r in raw])
-
+def _codes(words: list[bytes], marks: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes to predict: each with the ``ORDER`` before it as one number, its place in the word from 1, its word."""
+    framed = [bytes([m]) + w + (b"" if w == b"\n" else b" ") for w, m in zip(words, marks)]
+    sizes = np.array([len(f) for f in framed], np.int64)
+    data = np.frombuffer(b"".join(framed), np.uint8).astype(np.int64)
+    codes = data.copy()
+    for back in range(1, ORDER + 1):
+        codes[back:] |= data[:-back] << 8 * back
+    word = np.repeat(np.arange(len(framed)), sizes)
+    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return codes[place > 0], place[place > 0], word[place > 0]
 
-def _trigrams(data: np.ndarray) -> np.ndarray:
-    """Per byte from the third on, the byte with the two before it as one number."""
-    wide = data.astype(np.int32)
-    return wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
 
+def _last(codes: np.ndarray, n_bytes: int) -> np.ndarray:
+    return codes & ((1 << 8 * n_bytes) - 1)
 
-def count_trigrams(texts: DataFrame) -> DataFrame:
-    """``context`` (two bytes as a number), ``symbol`` and ``n`` over the column ``text``."""
 
-    def counted(batches):
-        total = np.zeros(1 << 24, np.int64)
-        for batch in batches:
-            for part in (batch.column(0).slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                data, starts = _framed(part)
-                codes = _trigrams(data)
-                valid = np.ones(len(codes), bool)
-                for back in (1, 2):  # the two bytes that frame the next text are no symbols
-                    valid[starts[1:-1] - back] = False
-                np.add.at(total, codes[valid], 1)
-        seen = np.flatnonzero(total)
-        if len(seen):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((seen >> 8).astype(np.int32)), pa.array((seen & 255).astype(np.int32)), pa.array(total[seen])],
-                ["context", "symbol", "n"])
-
-    rows = texts.select("text").mapInArrow(counted, "context int, symbol int, n bigint")
-    return rows.groupBy("context", "symbol").agg(F.sum("n").alias("n"))
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` stand in the sorted ``keys``, and whether they do."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 class Trie:
-    """Base-10 logarithms of the model's probabilities: a row for each context seen, then one for each last byte."""
-
-    def __init__(self, rows: np.ndarray, row_of: np.ndarray):
-        self.rows, self.row_of = rows, row_of
+    """Base-10 logarithms of probabilities and escapes, by order."""
+
+    def __init__(self, nodes: list[tuple[np.ndarray, np.ndarray]], contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+        """``nodes[k]``: codes of a context of ``k`` bytes and the next byte, with counts;
+        ``contexts[k]``: codes of contexts, with the sum of all their counts and the number of bytes seen."""
+        self.levels = []
+        shorter = None
+        for k, ((codes, n), (names, total, kinds)) in enumerate(zip(nodes, contexts)):
+            order, named = np.argsort(codes), np.argsort(names)
+            codes, n, names, weight = codes[order], n[order], names[named], (total + kinds)[named]
+            context, _ = _find(names, codes >> 8)
+            chance = n / weight[context] if len(codes) else np.zeros(0)
+            left = 1 - np.bincount(context, chance, len(names))
+            if shorter is None:
+                untried = 256.0 - np.bincount(context, minlength=len(names))
+            else:
+                tried = shorter[1][_find(shorter[0], _last(codes, k))[0]] if len(codes) else chance
+                untried = 1 - np.bincount(context, tried, len(names))
+            escape = left / np.maximum(untried, 1e-12)
+            self.levels.append((codes, np.log10(chance), names, np.log10(escape)))
+            shorter = codes, chance
+
+    def scores(self, words: list[bytes], marks: list[int]) -> np.ndarray:
+        """The log10 probability of each word, its end included."""
+        codes, place, word = _codes(words, marks)
+        logs, open_at = np.zeros(len(codes)), np.arange(len(codes))
+        for k in range(ORDER, -1, -1):
+            keys, chances, names, escapes = self.levels[k]
+            due = place[open_at] >= k
+            mine, later = open_at[due], open_at[~due]
+            at, found = _find(keys, _last(codes[mine], k + 1))
+            logs[mine[found]] += chances[at[found]]
+            missed = mine[~found]
+            at, found = _find(names, _last(codes[missed] >> 8, k))
+            logs[missed[found]] += escapes[at[found]]
+            open_at = np.concatenate([missed, later])
+            if k == 0:
+                logs[missed[~found]] -= np.log10(256)  # nothing was learned at all
+        return np.bincount(word, logs, len(words))
+
+
+def _count_codes(batches):
+    """For each order, how often each context and next byte occur in ``mark, word, n`` rows."""
+    words, marks, weights, held = [], [], [], 0
+
+    def counted():
+        codes, place, word = _codes(words, marks)
+        each = np.array(weights, np.float64)[word]
+        parts = []
+        for k in range(ORDER + 1):
+            due = place >= k
+            seen, which = np.unique(_last(codes[due], k + 1), return_inverse=True)
+            parts.append((np.full(len(seen), k, np.int32), seen, np.bincount(which, each[due], len(seen)).astype(np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["k", "code", "n"])
+
+    for batch in batches:
+        for mark, word, n in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            words.append(word.encode())
+            marks.append(mark)
+            weights.append(n)
+            held += len(words[-1])
+            if held >= COUNTED_BYTES:
+                yield counted()
+                words, marks, weights, held = [], [], [], 0
+    if words:
+        yield counted()
+
+
+def train(words: DataFrame) -> Trie:
+    """The trie of ``mark, word, n``: how often each word occurs in texts with each mark (0 to 255)."""
+    counts = words.select("mark", "word", "n").mapInArrow(_count_codes, "k int, code bigint, n bigint").groupBy(
+        "k", "code").agg(F.sum("n").alias("n")).checkpoint(eager=True)
+    least = max(1, (counts.where("k = 0").agg(F.sum("n")).first()[0] or 0) * NODE_SHARE)
+    contexts = counts.groupBy("k", F.shiftright("code", 8).alias("name")).agg(
+        F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds")).where(F.col("total") >= least)
+    tables = counts.where(F.col("n") >= least).toArrow(), contexts.toArrow()
+    by_order = []
+    for table in tables:
+        k, *columns = (c.to_numpy() for c in table.columns)
+        by_order.append([tuple(c[k == i] for c in columns) for i in range(ORDER + 1)])
+    return Trie(*by_order)
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The log10 probability of each text."""
-        data, starts = _framed(texts)
-        codes = _trigrams(data)
-        each = self.rows[self.row_of[codes >> 8], codes & 255].astype(np.float64)
-        sums = np.concatenate([[0.0], np.cumsum(each)])
-        return sums[starts[1:] - 2] - sums[starts[:-1]]
 
+def words(text: Column | str) -> Column:
+    """The words of a text, A-Z in lower case, divided by ASCII white space; NULL has none."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), WHITE), lambda w: w != "")
 
-def train(texts: DataFrame) -> Trie:
-    """The trie of all rows of ``texts`` (column ``text``; NULL counts as empty)."""
-    counts = count_trigrams(texts).checkpoint(eager=True)
-    pairs = counts.groupBy((F.col("context") % 256).alias("last"), "symbol").agg(F.sum("n").alias("n")).toPandas()
-    order1 = np.zeros((256, 256), np.int64)
-    order1[pairs["last"], pairs["symbol"]] = pairs["n"]
-    order0 = order1.sum(axis=0)
-
-    def logs(*levels: np.ndarray) -> np.ndarray:
-        return np.log10(predict(*levels)).astype(np.float32)
 
-    def of_context(rows: pd.DataFrame) -> pd.DataFrame:
-        context, order2 = int(rows["context"].iloc[0]), np.zeros(256, np.int64)
-        order2[rows["symbol"]] = rows["n"]
-        return pd.DataFrame({"context": [context], "logs": [logs(order2, order1[context & 255], order0).tobytes()]})
+class _Known:
+    """Scores of the words met so far, by mark."""
 
-    found = counts.groupBy("context").applyInPandas(of_context, "context int, logs binary").toPandas()
-    row_of = np.arange(1 << 16, dtype=np.int32) % 256 + len(found)
-    row_of[found["context"].to_numpy(np.int64)] = np.arange(len(found))
-    seen = np.frombuffer(b"".join(found["logs"]), np.float32).reshape(-1, 256)
-    return Trie(np.concatenate([seen, [logs(order1[c], order0) for c in range(256)]]).astype(np.float32), row_of)
+    def __init__(self, trie: Trie, base: dict[bytes, float]):
+        self.trie, self.base = trie, base
+        self.clear()
 
+    def clear(self) -> None:
+        self.number: dict[int, dict[bytes, int]] = {}
+        self.logs = self.bases = np.zeros(0)
 
-def words(text: Column | str) -> Column:
-    """The words of a text, A-Z in lower case, divided by ASCII white space; NULL has none."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), WHITE), lambda w: w != "")
+    def learn(self, texts: list[list[bytes]], marks: list[int]) -> None:
+        if len(self.logs) > REMEMBERED_WORDS:
+            self.clear()
+        new: dict[tuple[bytes, int], None] = {}
+        for tokens, mark in zip(texts, marks):
+            known = self.number.setdefault(mark, {})
+            new.update(dict.fromkeys((w, mark) for w in set(tokens) if w not in known))
+        if new:
+            for i, (w, mark) in enumerate(new, len(self.logs)):
+                self.number[mark][w] = i
+            self.logs = np.concatenate([self.logs, self.trie.scores(*map(list, zip(*new)))])
+            self.bases = np.concatenate([self.bases, [self.base.get(w, np.nan) for w, _ in new]])
 
 
-def score(docs: DataFrame, training: Column) -> DataFrame:
+def score(docs: DataFrame, training: Column, group: Column | None = None) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
-    The rows of which ``training`` is true teach both models.  ``score`` is
-    the log10 probability of the text by the byte model.  ``base_score`` adds
-    up ``log10((c + 0.1) / (N + 0.1 (V + 1)))`` over the words and one end
-    token, where ``c`` counts the token, ``N`` all and ``V`` the distinct
-    tokens in training; ``n_known`` counts tokens with ``c > 0``.  A NULL text
-    counts as empty.  Without training rows every byte is as likely as any
-    other.
+    The rows of which ``training`` is true teach both models.  Both see a text
+    as its words in lower case and one end.  ``score`` is the log10
+    probability of the text and its ``group`` (NULL is a group, too) by the
+    byte model.  ``base_score`` adds up ``log10((c + 0.1) / (N + 0.1 (V + 1)))``
+    over the words and the end, where ``c`` counts the token, ``N`` all and
+    ``V`` the distinct tokens in training; ``n_known`` counts tokens with
+    ``c > 0``.  A NULL text counts as empty.  Without training rows every byte
+    is as likely as any other.
     """
-    taught = docs.where(training).select("text")
-    counts = taught.select(F.explode(words("text")).alias("word")).groupBy("word").agg(
+    mark = F.lit(0) if group is None else F.pmod(F.crc32(F.coalesce(group.cast("string"), F.lit(""))), F.lit(256)).cast("int")
+    docs = docs.select("doc_id", "text", mark.alias("mark"), training.alias("taught"))
+    tokens = F.array_append(words("text"), F.lit(END))
+    by_mark = docs.where("taught").select("mark", F.explode(tokens).alias("word")).groupBy("mark", "word").agg(
         F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    n_docs = taught.count()
-    n_words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    total, distinct = n_words + n_docs, kinds + (n_docs > 0)
+    counts = by_mark.groupBy("word").agg(F.sum("n").alias("n")).checkpoint(eager=True)
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scale = total + 0.1 * (distinct + 1)
     is_frequent = (F.col("n") >= max(1, total * FREQUENT_SHARE)) & (F.char_length("word") <= FREQUENT_CHARS)
     frequent = {w.encode(): float(np.log10((n + 0.1) / scale)) for w, n in counts.where(is_frequent).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast((train(taught), frequent))
-    end = float(np.log10((n_docs + 0.1) / scale))
+    n_texts = {m: n for m, n in by_mark.where(F.col("word") == END).select("mark", "n").collect()}
+    group_log = [0.0 if group is None else float(np.log10((n_texts.get(m, 0) + 1) / (sum(n_texts.values()) + 256))) for m in range(256)]
+    shared = docs.sparkSession.sparkContext.broadcast((train(by_mark), frequent, group_log))
 
     def scored(batches):
-        trie, known = shared.value
+        trie, base, group_logs = shared.value
+        known = _Known(trie, base)
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                texts = part.column(1)
-                sizes, sums, hits, rare = [], [], [], []
-                for t in texts:
-                    tokens = (t.as_py() or "").encode().lower().split()
-                    found = [known.get(w) for w in tokens]
-                    others = [w.decode() for w, v in zip(tokens, found) if v is None]
-                    sizes.append(len(tokens) + 1)
-                    hits.append(len(tokens) - len(others) + (n_docs > 0))
-                    sums.append(end + sum(v for v in found if v is not None))
-                    rare.append(others)
+            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
+                marks = part.column(2).to_pylist()
+                texts = [(t.as_py() or "").encode().lower().split() + [b"\n"] for t in part.column(1)]
+                known.learn(texts, marks)
+                rows = []
+                for words_of, m in zip(texts, marks):
+                    at = np.fromiter(map(known.number[m].__getitem__, words_of), np.int64, len(words_of))
+                    bases = known.bases[at]
+                    rare = np.flatnonzero(np.isnan(bases))
+                    rows.append((len(at), len(at) - len(rare), np.nansum(bases), known.logs[at].sum() + group_logs[m],
+                                 [words_of[i].decode() for i in rare]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(hits, pa.int64()), pa.array(sums),
-                     pa.array(trie.scores(texts)), pa.array(rare, pa.list_(pa.string()))],
+                    [part.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), (
+                        pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()))))],
                     ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    partly = docs.select("doc_id", "text").mapInArrow(
+    partly = docs.select("doc_id", "text", "mark").mapInArrow(
         scored, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double, rare array<string>",
-    ).checkpoint(eager=True)
-    rare = partly.select("doc_id", F.explode("rare").alias("word")).join(counts.where(~is_frequent), "word", "left")
+    ).withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    rare = partly.select("row", F.explode("rare").alias("word")).join(counts.where(~is_frequent), "word", "left")
     n = F.coalesce("n", F.lit(0))
-    rest = rare.groupBy("doc_id").agg(F.sum(F.log10((n + 0.1) / F.lit(scale))).alias("more"), F.count("n").alias("met"))
-    return partly.drop("rare").join(rest, "doc_id", "left").select(
+    rest = rare.groupBy("row").agg(F.sum(F.log10((n + 0.1) / F.lit(scale))).alias("more"), F.count("n").alias("met"))
+    return partly.drop("rare").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("met", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")

@@ -6,10 +6,11 @@ chance of a grade above ``k`` is ``sigmoid(sum - threshold[k])``.  One set of
 weights serves all thresholds (McCullagh, "Regression Models for Ordinal
 Data", 1980).  The result is the expected grade.
 
-Features are the beginnings of a document's words, so inflected and
-disguised forms share them.  Each counts once per document.  An L1 penalty
-leaves weights only where the labels call for them, so the many ordinary
-words of a long text add nothing.
+Features are a document's words and their first letters, which inflected
+forms share; each counts once.  An L1 penalty leaves
+weights only where the labels call for them, so the many ordinary words of a
+long text add nothing.  Copies of a document share all their words, which
+would all look telling, so the model learns from one copy only.
 """
 
 from __future__ import annotations
@@ -18,18 +19,40 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PREFIXES = (4, 6)  # characters
 TRIM = ".,;:!?\"'()[]%&$*#|"
+STEM = 4  # characters
+SKETCH_SIZE = 4
 
 
 def features(text: str | None) -> set[str]:
-    """The first characters of the words of a text, in lower case."""
+    """The words of a text in lower case, without punctuation around them, and their beginnings (``word*``)."""
     words = {w.strip(TRIM) for w in set((text or "").lower().split())}
     words.discard("")
-    return {w[:n] for w in words for n in PREFIXES}
+    return words | {w[:STEM] + "*" for w in words if len(w) >= STEM}
+
+
+def distinct_texts(texts: list[str | None]) -> list[int]:
+    """Positions of the texts that are no copies or near copies of an earlier one.
+
+    A text's sketch is the least hash of its runs of three words, for each of
+    a few hash functions.  Near copies agree in one at least, other texts in
+    none.
+    """
+    seen: set[tuple[int, int]] = set()
+    kept = []
+    for i, text in enumerate(texts):
+        words = (text or "").lower().split()
+        runs = {" ".join(words[j:j + 3]) for j in range(max(1, len(words) - 2))}
+        hashes = np.array([xxhash.xxh64_intdigest(r) for r in runs], np.uint64)
+        sketch = {(k, int((hashes * np.uint64(2 * k + 3) ^ hashes >> np.uint64(7 * k + 5)).min())) for k in range(SKETCH_SIZE)}
+        if not sketch & seen:
+            kept.append(i)
+        seen |= sketch
+    return kept
 
 
 class Severity:
@@ -56,8 +79,8 @@ def _telling(sets: list[set[str]], grades: np.ndarray, min_docs: int, keep: int)
     return sorted((f for f, z in strength.items() if z > 4), key=lambda f: (-strength[f], f))[:keep]
 
 
-def fit(texts: list[str | None], grades: list[int], min_docs: int = 3, max_features: int = 4_000,
-        penalty: float = 1e-4, steps: int = 1_000) -> Severity:
+def fit(texts: list[str | None], grades: list[int], min_docs: int = 5, max_features: int = 4_000,
+        penalty: float = 2e-5, steps: int = 1_000) -> Severity:
     """Fit to labelled texts by accelerated proximal gradient steps.
 
     With a single grade the model gives that grade's documents' share: all
@@ -106,7 +129,7 @@ def severity_labels(texts: list[str | None], toxic: list[int]) -> list[int]:
                 marks[f] -= 20
     marked = {f for f, k in marks.items() if k >= 3}
     words = [[w.strip(TRIM) for w in (t or "").lower().split()] if bad else [] for t, bad in zip(texts, y)]
-    rates = np.array([sum(w[:PREFIXES[0]] in marked for w in ws) / max(1, len(ws)) for ws in words])
+    rates = np.array([sum(w in marked for w in ws) / max(1, len(ws)) for ws in words])
     middle = np.median(rates[y == 1]) if (y == 1).any() else 0.0
     return [int(t) + int(t == 1 and r > middle) for t, r in zip(y, rates)]
 
@@ -120,8 +143,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> Severity:
-    """A model fitted to a bounded sample of labelled documents."""
+    """A model fitted to a bounded sample of labelled documents, one of each group of copies."""
     texts, toxic = labelled_sample(docs, labels, max_rows)
+    kept = distinct_texts(texts)
+    texts, toxic = [texts[i] for i in kept], [toxic[i] for i in kept]
     return fit(texts, severity_labels(texts, toxic))
 
 
