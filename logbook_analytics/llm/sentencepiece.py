@@ -19,6 +19,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import cycle, islice
 
@@ -31,7 +32,10 @@ from pyspark.sql import functions as F
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how the model writes a space
 LETTERS = "A-Za-zÀ-ɏ"
-REMEMBERED_WORDS = 400_000
+NO_PIECE = "\0"
+REMEMBERED_WORDS = 1_000_000
+FEW = 40  # characters
+NEVER = float("inf")
 
 
 def default_model() -> str:
@@ -74,39 +78,63 @@ class Segmenter:
     def split(self, chunk: str, key: str) -> bytes:
         """Token ids of one chunk as packed 32-bit integers."""
         # A space mark that the text itself holds stays itself: it is written as bytes.
-        parts = [SPACE if c == " " else "" if c == SPACE else c for c in chunk]
+        parts = [SPACE if c == " " else NO_PIECE if c == SPACE else c for c in chunk]
+        salt = xxhash.xxh64_intdigest(chunk + key) if self.limit else 0
+        merge = self._merge_few if len(parts) <= FEW else self._merge_many
+        ids = array("i")
+        for start, part in merge(parts, salt):
+            if (known := self.ids.get(part)) is not None:
+                ids.append(known)
+            else:
+                ids.extend([self.byte_ids[b] for b in chunk[start].encode()])
+        return ids.tobytes()
+
+    def _skipped(self, salt: int, order: float, start: int) -> bool:
+        """Whether the merge of this rank at this place is dropped."""
+        mixed = (salt ^ (int(order) * 31 + start + 1) * 0x9E3779B97F4A7C15) * 0xD6E8FEB86659FD93
+        return (mixed >> 32 & 0xFFFFFFFF) < self.limit
+
+    def _merge_few(self, parts: list[str], salt: int):
+        """Merge best first, with the agenda as a list beside the parts: quickest for a word."""
+        rank, starts = self.rank.get, list(range(len(parts)))
+        agenda = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while agenda and (order := min(agenda)) < NEVER:
+            i = agenda.index(order)
+            if self.limit and self._skipped(salt, order, starts[i]):
+                agenda[i] = NEVER
+                continue
+            parts[i] += parts.pop(i + 1)
+            del starts[i + 1], agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(parts[i] + parts[i + 1], NEVER)
+            if i:
+                agenda[i - 1] = rank(parts[i - 1] + parts[i], NEVER)
+        return zip(starts, parts)
+
+    def _merge_many(self, parts: list[str], salt: int):
+        """The same for long runs, with a heap."""
         last = len(parts)
         after, before = list(range(1, last + 1)), list(range(-1, last - 1))
-        rank, agenda, limit = self.rank, [], self.limit
-        for i in range(last - 1):
-            if parts[i] and parts[i + 1] and (joined := parts[i] + parts[i + 1]) in rank:
-                agenda.append((rank[joined], i, joined))
+        rank = self.rank
+        agenda = [(rank[pair], i, pair) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in rank]
         heapq.heapify(agenda)
-        salt = xxhash.xxh64_intdigest(chunk + key) if limit else 0
         while agenda:
             order, i, joined = heapq.heappop(agenda)
             j = after[i]
             if j >= last or not parts[i] or parts[i] + parts[j] != joined:
                 continue  # one of the two has been merged since
-            if limit and ((salt ^ (int(order) * 31 + i + 1) * 0x9E3779B97F4A7C15) * 0xD6E8FEB86659FD93 >> 32 & 0xFFFFFFFF) < limit:
+            if self.limit and self._skipped(salt, order, i):
                 continue
             parts[i], parts[j] = joined, ""
             after[i] = k = after[j]
             if k < last:
                 before[k] = i
-                if parts[k] and (wider := joined + parts[k]) in rank:
+                if (wider := joined + parts[k]) in rank:
                     heapq.heappush(agenda, (rank[wider], i, wider))
             h = before[i]
-            if h >= 0 and parts[h] and (wider := parts[h] + joined) in rank:
+            if h >= 0 and (wider := parts[h] + joined) in rank:
                 heapq.heappush(agenda, (rank[wider], h, wider))
-        ids, i = [], 0
-        while i < last:
-            if (known := self.ids.get(parts[i])) is not None:
-                ids.append(known)
-            else:
-                ids += [self.byte_ids[b] for b in (parts[i] or chunk[i]).encode()]
-            i = after[i]
-        return np.array(ids, np.int32).tobytes()
+        return ((i, part) for i, part in enumerate(parts) if part)
 
     def encode(self, text: str, key: str) -> bytes:
         if not text:
@@ -144,7 +172,7 @@ def segmenter(model_path: str, dropout: float, seed: int, variants: int) -> Segm
 
 
 def encode(text: Column | str, key: Column | str, model_path: str, dropout: float = 0.1,
-           seed: int = 0, variants: int = 8) -> Column:
+           seed: int = 0, variants: int = 4) -> Column:
     """Token ids of ``text`` as ``array<int>``.
 
     ``key`` (a document's id) picks the versions that its words get; another
