@@ -11,7 +11,8 @@ random generator's state, so a task that runs again gives the same tokens.
 Words are segmented one by one and remembered per worker.  This equals
 segmenting the whole text, because no piece of the model spans the places
 where the text is cut; ``_chunk_pattern`` checks that for each model.
-Remembered words come in ``variants`` versions; each occurrence takes one.
+Remembered words come in ``variants`` versions, of which each occurrence
+takes one; long words, which are many and rare, have two.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how the model writes a space
 LETTERS = "A-Za-zÀ-ɏ"
 NO_PIECE = "\0"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000  # in each version
+SHORT = 7  # characters
+LONG_VARIANTS = 2
 FEW = 40  # characters
 NEVER = float("inf")
 
@@ -64,7 +67,7 @@ class Segmenter:
                  if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         names = [model.id_to_piece(i) for i in plain]
         self.ids = dict(zip(names, plain))
-        self.rank = {name: -model.get_score(i) for name, i in zip(names, plain)}
+        self.rank = {name: int(-model.get_score(i)) for name, i in zip(names, plain)}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes_of = [b""] * size
         for name, i in self.ids.items():
@@ -73,13 +76,15 @@ class Segmenter:
             self.bytes_of[i] = bytes([b])
         self.chunks = _chunk_pattern(names).findall
         self.limit = int(dropout * 2**32)
-        self.words = [_Words(self, f"{seed}/{v}") for v in range(variants if dropout else 1)]
+        self.words: list[_Words] = []
+        for v in range(variants if dropout else 1):
+            self.words.append(_Words(self, f"{seed}/{v}", self.words[v % LONG_VARIANTS] if v >= LONG_VARIANTS else None))
 
     def split(self, chunk: str, key: str) -> bytes:
         """Token ids of one chunk as packed 32-bit integers."""
         # A space mark that the text itself holds stays itself: it is written as bytes.
         parts = [SPACE if c == " " else NO_PIECE if c == SPACE else c for c in chunk]
-        salt = xxhash.xxh64_intdigest(chunk + key) if self.limit else 0
+        salt = xxhash.xxh32_intdigest(chunk + key) if self.limit else 0
         merge = self._merge_few if len(parts) <= FEW else self._merge_many
         ids = array("i")
         for start, part in merge(parts, salt):
@@ -89,10 +94,9 @@ class Segmenter:
                 ids.extend([self.byte_ids[b] for b in chunk[start].encode()])
         return ids.tobytes()
 
-    def _skipped(self, salt: int, order: float, start: int) -> bool:
+    def _skipped(self, salt: int, order: int, start: int) -> bool:
         """Whether the merge of this rank at this place is dropped."""
-        mixed = (salt ^ (int(order) * 31 + start + 1) * 0x9E3779B97F4A7C15) * 0xD6E8FEB86659FD93
-        return (mixed >> 32 & 0xFFFFFFFF) < self.limit
+        return (salt ^ (31 * order + start + 1) * 0x9E3779B1) % 0xFFFFFFFB * 0x85EBCA6B % 0xFFFFFFFB < self.limit
 
     def _merge_few(self, parts: list[str], salt: int):
         """Merge best first, with the agenda as a list beside the parts: quickest for a word."""
@@ -151,16 +155,18 @@ class Segmenter:
 
 
 class _Words(dict):
-    """Token ids of the words met so far, worked out on first use."""
+    """Token ids of the words met so far, worked out on first use; ``shared`` has those of long words."""
 
-    def __init__(self, segmenter: Segmenter, key: str):
+    def __init__(self, segmenter: Segmenter, key: str, shared: _Words | None):
         super().__init__()
-        self.segmenter, self.key = segmenter, key
+        self.segmenter, self.key, self.shared = segmenter, key, shared
 
     def __missing__(self, chunk: str) -> bytes:
+        if self.shared is not None and len(chunk) > SHORT:
+            return self.shared[chunk]
         found = self.segmenter.split(chunk, self.key)
-        if len(chunk) <= 40:
-            if len(self) >= REMEMBERED_WORDS // len(self.segmenter.words):
+        if len(chunk) <= FEW:
+            if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[chunk] = found
         return found
@@ -172,7 +178,7 @@ def segmenter(model_path: str, dropout: float, seed: int, variants: int) -> Segm
 
 
 def encode(text: Column | str, key: Column | str, model_path: str, dropout: float = 0.1,
-           seed: int = 0, variants: int = 4) -> Column:
+           seed: int = 0, variants: int = 8) -> Column:
     """Token ids of ``text`` as ``array<int>``.
 
     ``key`` (a document's id) picks the versions that its words get; another
