@@ -64,7 +64,8 @@ class Flattener:
         raise ValueError(f"unknown type of content part: {part['type']!r}")
 
     def _attach(self, part) -> None:
-        tokens = max(1, part["n_tokens"] or 1)
+        given = part["n_tokens"]
+        tokens = max(1, int(given)) if given is not None and given == given else 1  # pandas may write NULL as NaN
         self.attachments.append({"type": part["type"], "ref": part["ref"], "start": self.size, "n_tokens": tokens})
         self._add(PLACEHOLDERS[part["type"]] * tokens)
 

@@ -88,9 +88,8 @@ class Trie:
             self.levels.append((codes, np.log10(chance), names, np.log10(escape)))
             shorter = codes, chance
 
-    def scores(self, words: list[bytes], marks: list[int]) -> np.ndarray:
-        """The log10 probability of each word, its end included."""
-        codes, place, word = _codes(words, marks)
+    def predict(self, codes: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The log10 probability of each code's last byte after the ones before it, of which ``place`` are known."""
         logs, open_at = np.zeros(len(codes)), np.arange(len(codes))
         for k in range(ORDER, -1, -1):
             keys, chances, names, escapes = self.levels[k]
@@ -104,7 +103,12 @@ class Trie:
             open_at = np.concatenate([missed, later])
             if k == 0:
                 logs[missed[~found]] -= np.log10(256)  # nothing was learned at all
-        return np.bincount(word, logs, len(words))
+        return logs
+
+    def scores(self, words: list[bytes], marks: list[int]) -> np.ndarray:
+        """The log10 probability of each word, its end included."""
+        codes, place, word = _codes(words, marks)
+        return np.bincount(word, self.predict(codes, place), len(words))
 
 
 def _count_codes(batches):
