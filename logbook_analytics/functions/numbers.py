@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from .text import MISSING_MARKER, known
 
-# Optional sign and ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Optional sign and ASCII digits; \z, unlike $, allows no line break at the end.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_int(c: Column | str, marker: str = MISSING_MARKER) -> Column:

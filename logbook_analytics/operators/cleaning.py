@@ -150,7 +150,7 @@ def missing_value_profile(raw: DataFrame) -> DataFrame:
             ("n_empty", cleaned == ""),
             ("n_malformed", malformed),
         ]:
-            sums.append(F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(f"{c}__{stat}"))
+            sums.append(F.count(F.when(cond, 1)).alias(f"{c}__{stat}"))
     totals = raw.agg(F.count(F.lit(1)).alias("n_rows"), *sums)
     stack = ", ".join(
         f"'{c}', `{c}__n_null`, `{c}__n_na`, `{c}__n_empty`, `{c}__n_malformed`" for c in columns

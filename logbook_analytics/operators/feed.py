@@ -23,6 +23,7 @@ from ..functions.cleaning_sql import FEED_COLUMNS_SQL, OBS_COLUMNS_SQL, int_sql,
 from ..functions.numbers import parse_finite_double, parse_int
 from ..functions.text import known, strip_spaces
 from ..sources.tables import CORRECTED_FIELDS, FEED_COLUMNS, OBS_COLUMNS
+from .lookup import bounded_broadcast
 
 # Order of precedence among feed rows of one record.
 WINNER_ORDER = ["arrived_at", "source", *CORRECTED_FIELDS]
@@ -227,7 +228,7 @@ BLOCK_ROWS = 1 << 20
 def late_feed_rows(feed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Feed rows delivered after a row with a later arrival time.
 
-    Delivery order is the order of the feed's files by name and of rows
+    Delivery order is the order of the feed's files by path and of rows
     within each file.  A row is late when some row delivered before it
     arrived later; ``seen_until`` is the latest arrival delivered before it
     and ``late_by_seconds`` the gap.
@@ -240,7 +241,7 @@ def late_feed_rows(feed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """
     rows = feed.select(
         *FEED_COLUMNS,
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.row_index").alias("row_index"),
     ).withColumn("block", F.floor(F.col("row_index") / F.lit(block_rows)))
 
@@ -248,28 +249,28 @@ def late_feed_rows(feed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         spec = Window.partitionBy(*partition) if partition else Window
         return spec.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
-    in_block = before("row_index", "file_name", "block")
-    blocks = rows.groupBy("file_name", "block").agg(F.max("arrived_at").alias("block_max"))
+    in_block = before("row_index", "file_path", "block")
+    blocks = rows.groupBy("file_path", "block").agg(F.max("arrived_at").alias("block_max"))
     earlier_blocks = blocks.select(
-        "file_name",
+        "file_path",
         "block",
-        F.max("block_max").over(before("block", "file_name")).alias("before_block"),
+        F.max("block_max").over(before("block", "file_path")).alias("before_block"),
     )
     earlier_files = (
-        blocks.groupBy("file_name")
+        blocks.groupBy("file_path")
         .agg(F.max("block_max").alias("file_max"))
-        .select("file_name", F.max("file_max").over(before("file_name")).alias("before_file"))
+        .select("file_path", F.max("file_max").over(before("file_path")).alias("before_file"))
     )
     seen = F.greatest(F.col("before_in_block"), F.col("before_block"), F.col("before_file"))
     return (
         rows.withColumn("before_in_block", F.max("arrived_at").over(in_block))
-        .join(earlier_blocks, ["file_name", "block"])
-        .join(earlier_files, "file_name")
+        .join(bounded_broadcast(earlier_blocks), ["file_path", "block"])
+        .join(bounded_broadcast(earlier_files), "file_path")
         .withColumn("seen_until", seen)
         .where(F.col("arrived_at") < F.col("seen_until"))
         .select(
             *FEED_COLUMNS,
-            "file_name",
+            F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
             "row_index",
             "seen_until",
             (F.unix_micros("seen_until") - F.unix_micros("arrived_at")).cast("double").alias("late_by_us"),

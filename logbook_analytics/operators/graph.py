@@ -11,9 +11,12 @@ whole history, and keeps plans from growing with the iteration count.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .components import connected_components
 from .routes import complete_routes, directed_route_counts, observations_per_departure
 from .topk import top_k
 
@@ -40,43 +43,20 @@ def places(edges: DataFrame) -> DataFrame:
     )
 
 
-def place_components(obs: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def place_components(obs: DataFrame) -> DataFrame:
     """``place, component, component_size`` of the undirected route network.
 
-    The component is labelled by its least place in binary order.  Labels
-    spread by min-label propagation: each round every place takes the least
-    label among itself and its neighbours.  Rounds stop when no label
-    changes; the number of rounds is the graph's diameter.
+    The component is labelled by its least place in binary order.
     """
-    edges = route_edges(obs)
-    links = (
-        edges.select(F.col("origin").alias("a"), F.col("destination").alias("b"))
-        .union(edges.select(F.col("destination").alias("a"), F.col("origin").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    links = _reliable(links)
-    labels = _reliable(places(edges).withColumn("label", F.col("place")))
-    for _ in range(max_iterations):
-        offered = links.join(labels.withColumnRenamed("place", "b"), "b").select(
-            F.col("a").alias("place"), F.col("label").alias("offer")
-        )
-        updated = (
-            labels.join(offered.groupBy("place").agg(F.min("offer").alias("offer")), "place", "left")
-            .select("place", F.least("label", F.coalesce("offer", "label")).alias("new_label"), "label")
-        )
-        updated = _reliable(updated)
-        changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select("place", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(_one()).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "place", F.col("label").alias("component"), "component_size"
-    )
+    edges = _reliable(route_edges(obs))
+    found = connected_components(edges.select("origin", "destination")).withColumnRenamed("node", "place")
+    labels = _reliable(places(edges).join(found, "place", "left").select(
+        "place", F.coalesce("component", "place").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(_one()).alias("component_size"))
+    return labels.join(sizes, "component").select("place", "component", "component_size")
 
 
-def hops_from_top_departure(obs: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def hops_from_top_departure(obs: DataFrame) -> DataFrame:
     """``place, hops``: fewest directed legs from the busiest departure.
 
     Breadth-first search as repeated joins: the frontier is joined with the
@@ -90,7 +70,7 @@ def hops_from_top_departure(obs: DataFrame, max_iterations: int = 10_000) -> Dat
     )
     reached = _reliable(start)
     frontier = reached
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         nxt = (
             frontier.join(edges, frontier["place"] == edges["origin"])
             .select(F.col("destination").alias("place"))
@@ -107,8 +87,7 @@ def hops_from_top_departure(obs: DataFrame, max_iterations: int = 10_000) -> Dat
 
 
 def place_rank(obs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-               max_iterations: int = 5000, rounds_per_checkpoint: int = 5,
-               max_broadcast_routes: int = 2_000_000) -> DataFrame:
+               rounds_per_checkpoint: int = 5, max_broadcast_routes: int = 2_000_000) -> DataFrame:
     """``place, rank``: weighted PageRank of the directed route network.
 
     ``rank`` is the fixed point of
@@ -129,7 +108,7 @@ def place_rank(obs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     Iteration stops when that bound is below ``tolerance``; only ``delta`` per
     chain and the final sum of ``x`` reach the driver.
     """
-    edges = route_edges(obs)
+    edges = _reliable(route_edges(obs))
     nodes = _reliable(places(edges))
     n = nodes.count()
     if n == 0:
@@ -158,13 +137,10 @@ def place_rank(obs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         )
 
     x = _reliable(nodes.withColumn("x", F.lit(1.0 / n)))
-    done = 0
-    while done < max_iterations:
+    while True:
         chained = x
-        steps = min(rounds_per_checkpoint, max_iterations - done)
-        for _ in range(steps):
+        for _ in range(rounds_per_checkpoint):
             chained = step(chained)
-        done += steps
         chained = _reliable(chained)
         delta = (
             chained.alias("new").join(x.alias("old"), "place")
@@ -172,7 +148,7 @@ def place_rank(obs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
             .first()[0]
         )
         x = chained
-        shrink = damping**steps
+        shrink = damping**rounds_per_checkpoint
         if delta is not None and shrink / (1.0 - shrink) * delta < tolerance:
             break
     total = x.agg(F.sum("x")).first()[0]

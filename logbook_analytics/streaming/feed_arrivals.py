@@ -1,16 +1,11 @@
 """Daily feed deliveries per channel, counted as the feed streams in.
 
-Redelivered copies (rows equal in all columns) are dropped by the stream
-itself with ``dropDuplicatesWithinWatermark``; the watermark trails the
-latest arrival seen by ``late_by`` (ten days by default, the longest delay
-the feed promises), so every row up to that late is kept and the
-de-duplication state stays bounded.
-
-Each micro-batch is folded to partial counts per (day, channel, RecID) and
-written under its batch id; the daily result adds the partial counts and
-counts distinct records.  The day is the UTC calendar date of the arrival,
-computed from epoch seconds so that it does not depend on the session's time
-zone.
+Redelivered copies are rows equal in all columns.  Each micro-batch stores its
+distinct rows under its batch id, and copies that came in different batches
+are dropped when the counts are read, so a row counts once however late it
+arrives, and the stream keeps no state.  The day is the UTC calendar date of
+the arrival, computed from epoch seconds so that it does not depend on the
+session's time zone.
 """
 
 from __future__ import annotations
@@ -22,8 +17,6 @@ from ..functions.text import strip_spaces
 from ..sources.tables import FEED_COLUMNS, FEED_SCHEMA
 from .common import batch_folder, read_sink, run_available, stream_path
 
-PARTIAL_SCHEMA = "day date, source string, RecID string, n bigint"
-
 
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
@@ -44,29 +37,25 @@ def daily_counts(partials: DataFrame) -> DataFrame:
     )
 
 
-def _partials_folder(state_dir: str) -> str:
-    return f"{state_dir.rstrip('/')}/partials"
+def _rows_folder(state_dir: str) -> str:
+    return f"{state_dir.rstrip('/')}/rows"
 
 
-def start_feed_arrivals(spark: SparkSession, feed_path: str, state_dir: str, late_by: str = "10 days",
-                        max_files_per_trigger: int | None = None):
-    """Count every feed file present under ``feed_path`` and stop."""
-    partials_dir = _partials_folder(state_dir)
+def start_feed_arrivals(spark: SparkSession, feed_path: str, state_dir: str, max_files_per_trigger: int | None = None):
+    """Take in every feed file present under ``feed_path`` and stop."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    distinct_rows = (
-        reader.parquet(stream_path(feed_path))
-        .withWatermark("arrived_at", late_by)
-        .dropDuplicatesWithinWatermark(FEED_COLUMNS)
-    )
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        daily_partials(batch).write.mode("overwrite").parquet(batch_folder(partials_dir, batch_id))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(FEED_COLUMNS)
+        rows.write.mode("overwrite").parquet(batch_folder(_rows_folder(state_dir), batch_id))
 
-    return run_available(distinct_rows.writeStream.foreachBatch(fold), f"{state_dir.rstrip('/')}/progress")
+    stream = reader.parquet(stream_path(feed_path)).writeStream.foreachBatch(store)
+    return run_available(stream, f"{state_dir.rstrip('/')}/progress")
 
 
 def feed_arrivals_per_day(spark: SparkSession, state_dir: str) -> DataFrame:
     """Daily counts over everything the stream has processed."""
-    return daily_counts(read_sink(spark, _partials_folder(state_dir), PARTIAL_SCHEMA))
+    rows = read_sink(spark, _rows_folder(state_dir), FEED_SCHEMA)
+    return daily_counts(daily_partials(rows.dropDuplicates(FEED_COLUMNS)))

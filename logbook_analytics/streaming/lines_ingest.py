@@ -1,10 +1,11 @@
 """Ingesting logbook export files continuously as they land.
 
 Export files land as line tables (``file_name, line_no, value``, one Parquet
-file per export).  Each micro-batch is parsed with the quote-aware reading
-and written partitioned by ``file_name`` with dynamic partition overwrite:
-an export that lands twice replaces its own rows instead of adding them, and
-a replayed micro-batch rewrites exactly what it wrote before.  The stream's
+file per export or several, which may land at different times).  Each
+micro-batch is parsed with the quote-aware reading and written under its
+batch id, so a replayed micro-batch rewrites exactly what it wrote before.
+Reading keeps the latest row of each line, so an export that lands twice
+replaces its own rows instead of adding them.  The stream's
 progress folder remembers which files were read across restarts.
 
 A stream needs its schema up front, so the column names are a parameter
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..sources.lines import HEADER_MARKER, quoted_rows
 from ..sources.tables import LINES_SCHEMA, OBS_COLUMNS
-from .common import run_available, stream_path
+from .common import batch_folder, read_sink, run_available, stream_path
 
 
 def parse_export_lines(lines: DataFrame, columns: Sequence[str] = OBS_COLUMNS,
@@ -53,21 +54,13 @@ def start_lines_ingest(spark: SparkSession, landing_path: str, state_dir: str,
     lines = reader.parquet(stream_path(landing_path))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # Each task writes its own share of every export it holds (Spark sorts
-        # by the partition column inside a task), so one large export is
-        # written by many tasks rather than gathered into one.
-        rows = parse_export_lines(batch, columns, marker)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(rows_dir)
-        )
+        parse_export_lines(batch, columns, marker).write.mode("overwrite").parquet(batch_folder(rows_dir, batch_id))
 
     return run_available(lines.writeStream.foreachBatch(append), f"{state_dir.rstrip('/')}/progress")
 
 
 def ingested_table(spark: SparkSession, state_dir: str, columns: Sequence[str] = OBS_COLUMNS) -> DataFrame:
     """All rows ingested so far, one per (file_name, line_no)."""
-    rows = spark.read.schema(output_schema(columns)).parquet(_rows_folder(state_dir))
-    return rows.select("file_name", "line_no", *columns)
+    rows = read_sink(spark, _rows_folder(state_dir), f"{output_schema(columns)}, batch_id bigint")
+    latest = rows.groupBy("file_name", "line_no").agg(F.max(F.struct("batch_id", *columns)).alias("row"))
+    return latest.select("file_name", "line_no", *[f"row.`{c}`" for c in columns])

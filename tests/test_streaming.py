@@ -67,18 +67,27 @@ def test_lines_ingest_each_file_once(spark, data_dir, scratch):
     assert same(lines_ingest.ingested_table(spark, state), src.ingest_quoted(lines))
 
 
-def test_daily_arrivals_tolerate_late_rows(spark, data_dir, scratch):
+def test_daily_arrivals_count_rows_however_late(spark, data_dir, scratch):
+    # The newer half of the feed lands first, with copies of some rows in both halves.
     feed = read_feed(spark, data_dir)
     landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
-    os.makedirs(landing)
-    parts = _land_in_parts(feed.orderBy("arrived_at"), os.path.join(scratch, "parts"), 4, seed=3)
-    for path in parts:
-        os.rename(path, os.path.join(landing, os.path.basename(path)))
-    feed_arrivals.start_feed_arrivals(spark, landing, state, late_by="400 days", max_files_per_trigger=1)
+    middle = feed.selectExpr("timestamp_seconds(median(unix_seconds(arrived_at)))").first()[0]
+    for i, half in enumerate((feed.where(feed.arrived_at >= middle), feed.where(feed.arrived_at < middle).union(feed.limit(20)))):
+        half.coalesce(1).write.parquet(os.path.join(landing, f"half-{i}"))
+        feed_arrivals.start_feed_arrivals(spark, landing, state)
     got = feed_arrivals.feed_arrivals_per_day(spark, state)
-    distinct_rows = feed_ops.dedupe_feed(feed).drop("n_copies")
-    want = feed_arrivals.daily_counts(feed_arrivals.daily_partials(distinct_rows))
-    assert same(got, want)
+    distinct_rows = feed.distinct()
+    assert got.selectExpr("sum(n_rows)").first()[0] == distinct_rows.count()
+    assert same(got, feed_arrivals.daily_counts(feed_arrivals.daily_partials(distinct_rows)))
+
+
+def test_lines_ingest_export_landing_in_two_batches(spark, data_dir, scratch):
+    lines = read_lines(spark, data_dir)
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    for i, part in enumerate((lines.where("line_no % 2 = 0"), lines.where("line_no % 2 = 1"), lines)):
+        part.coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
+        lines_ingest.start_lines_ingest(spark, landing, state)
+    assert same(lines_ingest.ingested_table(spark, state), src.ingest_quoted(lines))
 
 
 def test_lines_ingest_export_split_over_tasks(spark, data_dir, scratch):
