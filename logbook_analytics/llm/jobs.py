@@ -21,11 +21,9 @@ URL_RULES = [
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, token_ids, n_tokens, decoded``: every document in tokens, and the text they decode to."""
-    model = sentencepiece.default_model()
-    docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", sentencepiece.encode("text", "doc_id", model).alias("token_ids"))
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          sentencepiece.decode("token_ids", model).alias("decoded"))
+    tokens = sentencepiece.encode_and_decode("text", "doc_id", sentencepiece.default_model())
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokens.alias("both"))
+    return encoded.select("doc_id", "both.token_ids", F.size("both.token_ids").alias("n_tokens"), "both.decoded")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

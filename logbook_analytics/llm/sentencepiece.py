@@ -34,7 +34,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how the model writes a space
 LETTERS = "A-Za-zÀ-ɏ"
 NO_PIECE = "\0"
-REMEMBERED_WORDS = 400_000  # in each version
+REMEMBERED_WORDS = 300_000  # in each version
 SHORT = 7  # characters
 LONG_VARIANTS = 2
 FEW = 40  # characters
@@ -177,6 +177,23 @@ def segmenter(model_path: str, dropout: float, seed: int, variants: int) -> Segm
     return Segmenter(model_path, dropout, seed, variants)
 
 
+def _encode_all(tool: Segmenter, texts: pa.Array, keys: pa.Array) -> pa.Array:
+    found = [tool.encode(t.as_py(), k.as_py() or "") if t.is_valid else None for t, k in zip(texts, keys)]
+    ends = np.cumsum([0] + [len(x or b"") // 4 for x in found]).astype(np.int32)
+    values = pa.array(np.frombuffer(b"".join(x or b"" for x in found), np.int32))
+    return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([x is None for x in found]))
+
+
+def _decode_all(tool: Segmenter, lists: pa.Array) -> pa.Array:
+    values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    return pa.array([tool.decode(values[a:b].tolist()) if ok else None
+                     for a, b, ok in zip(ends, ends[1:], lists.is_valid().to_pylist())], pa.string())
+
+
+def _text_key(key: Column | str) -> Column:
+    return (F.col(key) if isinstance(key, str) else key).cast("string")
+
+
 def encode(text: Column | str, key: Column | str, model_path: str, dropout: float = 0.1,
            seed: int = 0, variants: int = 8) -> Column:
     """Token ids of ``text`` as ``array<int>``.
@@ -189,14 +206,9 @@ def encode(text: Column | str, key: Column | str, model_path: str, dropout: floa
 
     @F.arrow_udf("array<int>")
     def tokens(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        tool = segmenter(model_path, dropout, seed, variants)
-        found = [tool.encode(t.as_py(), k.as_py() or "") if t.is_valid else None for t, k in zip(texts, keys)]
-        ends = np.cumsum([0] + [len(x or b"") // 4 for x in found]).astype(np.int32)
-        values = pa.array(np.frombuffer(b"".join(x or b"" for x in found), np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([x is None for x in found]))
+        return _encode_all(segmenter(model_path, dropout, seed, variants), texts, keys)
 
-    key = F.col(key) if isinstance(key, str) else key
-    return tokens(text, key.cast("string"))
+    return tokens(text, _text_key(key))
 
 
 def decode(ids: Column | str, model_path: str) -> Column:
@@ -204,9 +216,23 @@ def decode(ids: Column | str, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        tool = segmenter(model_path, 0.0, 0, 1)
-        values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        return pa.array([tool.decode(values[a:b].tolist()) if ok else None
-                         for a, b, ok in zip(ends, ends[1:], lists.is_valid().to_pylist())], pa.string())
+        return _decode_all(segmenter(model_path, 0.0, 0, 1), lists)
 
     return texts(ids)
+
+
+def encode_and_decode(text: Column | str, key: Column | str, model_path: str, dropout: float = 0.1,
+                      seed: int = 0, variants: int = 8) -> Column:
+    """``token_ids`` as from ``encode`` and ``decoded``, the text they give, as a struct.
+
+    Both steps run in the same Python process, which saves sending the tokens
+    to another one.
+    """
+
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
+    def both(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        tool = segmenter(model_path, dropout, seed, variants)
+        ids = _encode_all(tool, texts, keys)
+        return pa.StructArray.from_arrays([ids, _decode_all(tool, ids)], ["token_ids", "decoded"])
+
+    return both(text, _text_key(key))
