@@ -22,7 +22,6 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -100,11 +99,11 @@ class Segmenter:
 
     def _merge_few(self, parts: list[str], salt: int):
         """Merge best first, with the agenda as a list beside the parts: quickest for a word."""
-        rank, starts = self.rank.get, list(range(len(parts)))
+        rank, starts, limit = self.rank.get, list(range(len(parts))), self.limit
         agenda = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
         while agenda and (order := min(agenda)) < NEVER:
             i = agenda.index(order)
-            if self.limit and self._skipped(salt, order, starts[i]):
+            if limit and self._skipped(salt, order, starts[i]):
                 agenda[i] = NEVER
                 continue
             parts[i] += parts.pop(i + 1)
@@ -147,8 +146,10 @@ class Segmenter:
         if len(self.words) == 1:
             known = self.words[0]
             return b"".join([known[c] for c in chunks])
-        start = xxhash.xxh32_intdigest(key) % len(self.words)
-        return b"".join([w[c] for w, c in zip(islice(cycle(self.words), start, None), chunks)])
+        start, found = xxhash.xxh32_intdigest(key), [b""] * len(chunks)
+        for i in range(n := len(self.words)):
+            found[i::n] = map(self.words[(start + i) % n].__getitem__, chunks[i::n])
+        return b"".join(found)
 
     def decode(self, ids) -> str:
         return b"".join([self.bytes_of[i] for i in ids])[1:].decode("utf-8", "replace")
