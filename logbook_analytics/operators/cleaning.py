@@ -74,7 +74,8 @@ def clean_logbook(raw: DataFrame) -> DataFrame:
 
     Text columns lose every U+0020 and turn ``NA`` into NULL (the empty
     string stays a value); Year, Month and Day become integers and ProbTair a
-    finite double, malformed values NULL.  RecID and Remarks are unchanged.
+    finite double, malformed values NULL.  RecID, Remarks and columns beyond
+    the nine are unchanged.
     """
     return raw.select(
         "RecID",
@@ -86,6 +87,7 @@ def clean_logbook(raw: DataFrame) -> DataFrame:
         known("VoyageTo").alias("VoyageTo"),
         parse_finite_double("ProbTair").alias("ProbTair"),
         "Remarks",
+        *[c for c in raw.columns if c not in ("RecID", "Remarks", *CLEANED_COLUMNS)],
     )
 
 
@@ -103,9 +105,12 @@ def _problem_flags() -> list[tuple[str, F.Column]]:
     ]
 
 
-def with_problems(raw: DataFrame) -> DataFrame:
-    """Raw rows plus ``reasons``: the problem codes joined by commas, or NULL."""
-    flags = _problem_flags()
+def with_problems(raw: DataFrame, missing_fields: bool = True) -> DataFrame:
+    """Raw rows plus ``reasons``: the problem codes joined by commas, or NULL.
+
+    Without ``missing_fields``, a row that is merely short has no problem.
+    """
+    flags = [(code, flag) for code, flag in _problem_flags() if missing_fields or code != "short_row"]
     reasons = F.concat_ws(",", *[F.when(flag, F.lit(code)) for code, flag in flags])
     return raw.withColumn("reasons", F.nullif(reasons, F.lit("")))
 

@@ -7,7 +7,7 @@ groups, fitted one after another on what the previous terms leave.  Each
 group's correction is ``sum(residual) / (count + strength)``, so a group with
 few readings stays near the month mean and noise is not learned.
 
-Every statistic is a hash aggregate over labelled records, and the
+Every statistic comes from one aggregate over labelled records, and the
 statistics tables (one row per group) are stored, counted and joined back
 by key, broadcast when they are within a row bound.  A record is a
 distinct RecID: its rows are identical copies.
@@ -81,20 +81,25 @@ class TemperatureModel:
 
 
 def fit_temperature_model(labelled: DataFrame, strength: float = 20.0) -> TemperatureModel:
-    """Fit the additive shrunken-means model on records with a known temperature."""
+    """Fit the additive shrunken-means model on records with a known temperature.
+
+    The records are read once, for their number and sum of temperatures per
+    combination of features; every term is fitted from that stored table.
+    """
+    features = ["month_key", *[b for _, b in GROUPS]]
+    cells = labelled.groupBy(*features).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("temp").alias("total")).checkpoint(eager=True)
     # The overall mean is one number; it is the fallback for unseen or missing months.
-    overall = labelled.agg(F.avg("temp")).first()[0]
-    months = bounded_broadcast(labelled.groupBy("month_key").agg(F.avg("temp").alias("month_mean")))
-    current = labelled.join(months, "month_key").withColumn("resid", F.col("temp") - F.col("month_mean"))
+    overall = cells.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0]
+    months = bounded_broadcast(cells.groupBy("month_key").agg((F.sum("total") / F.sum("n")).alias("month_mean")))
+    current = cells.join(months, "month_key").withColumn("resid", F.col("total") - F.col("n") * F.col("month_mean"))
     corrections = []
     for a, b in GROUPS:
         name = f"d_{b}"
-        table = current.groupBy(a, b).agg(
-            (F.sum("resid") / (F.count(F.lit(1)) + F.lit(strength))).alias(name)
-        )
-        table = bounded_broadcast(table)
+        table = bounded_broadcast(
+            current.groupBy(a, b).agg((F.sum("resid") / (F.sum("n") + F.lit(strength))).alias(name)))
         corrections.append(table)
-        current = current.join(table, [a, b]).withColumn("resid", F.col("resid") - F.col(name)).drop(name)
+        current = current.join(table, [a, b]).withColumn("resid", F.col("resid") - F.col("n") * F.col(name)).drop(name)
     return TemperatureModel(overall, months, corrections)
 
 

@@ -234,6 +234,27 @@ def place_spelling_groups(obs: DataFrame) -> DataFrame:
     )
 
 
+def similar_place_names(obs: DataFrame) -> DataFrame:
+    """``place_a, place_b, uses_a, uses_b``: pairs of place keys that differ by one character.
+
+    Keys within one insertion, deletion or replacement share a form with at
+    most one character left out, so the keys are joined on those forms and
+    the edit distance of joined pairs is checked.
+    """
+    n = F.char_length("place")
+    shorter = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(
+        F.substr("place", F.lit(1), i - 1), F.substr("place", i + 1)))
+    forms = F.array_distinct(F.array_append(F.when(n > 0, shorter).otherwise(F.array().cast("array<string>")), F.col("place")))
+    places = place_spelling_groups(obs).groupBy(F.col("place_key").alias("place")).agg(
+        F.sum("n_uses").alias("uses")).checkpoint(eager=True)
+    keyed = places.withColumn("form", F.explode(forms))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    close = F.levenshtein(F.col("a.place"), F.col("b.place"), 1) == 1
+    return a.join(b, (F.col("a.form") == F.col("b.form")) & (F.col("a.place") < F.col("b.place")) & close).select(
+        F.col("a.place").alias("place_a"), F.col("b.place").alias("place_b"),
+        F.col("a.uses").alias("uses_a"), F.col("b.uses").alias("uses_b")).distinct()
+
+
 def normalized_route_counts(obs: DataFrame) -> DataFrame:
     """Directed counts after merging spellings that differ in case, space or form.
 

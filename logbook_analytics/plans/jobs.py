@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, cleaning, extremes, feed, graph, impute, profiling, routes, temperature
+from ..operators import adjusted, approx, archive, cleaning, extremes, feed, graph, impute, profiling, remarks, routes, temperature
 from ..operators.topk import first_n
 from ..sources import lines as lines_source
 from ..sources.tables import read_feed, read_lines, read_observations
@@ -395,3 +395,26 @@ def hops_from_top_departure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.place_rank(_obs(spark, data_dir))
+
+
+def similar_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routes.similar_place_names(_obs(spark, data_dir))
+
+
+# Remarks and adjusted temperature --------------------------------------------------------
+
+
+def remark_terms_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remarks.remark_terms_per_decade(_obs(spark, data_dir))
+
+
+def adjusted_yearly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adjusted.adjusted_yearly_temperature(_obs(spark, data_dir))
+
+
+# Keeping the archive ---------------------------------------------------------------------
+
+
+def export_corrected_logbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected records as export lines; ``archive.write_exports`` writes them to files."""
+    return archive.export_lines(feed.apply_feed_corrections(_obs(spark, data_dir), read_feed(spark, data_dir)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 OBSERVATIONS = "logbook_obs"
 LINES = "logbook_lines"
 FEED = "logbook_feed"
+DELIVERIES = "logbook_deliveries"
 
 # Columns of the observation table, in the order of the export header.
 OBS_COLUMNS = [

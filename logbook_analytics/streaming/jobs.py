@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import FEED, LINES, read_observations, table_path
-from . import feed_arrivals, feed_corrections, lines_ingest
+from ..sources.tables import DELIVERIES, FEED, LINES, read_observations, table_path
+from . import archive_refresh, feed_arrivals, feed_corrections, late_deliveries, lines_ingest
 from .common import new_state_folder
 
 
@@ -30,3 +30,24 @@ def feed_arrivals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     state = new_state_folder(spark, "feed-arrivals")
     feed_arrivals.start_feed_arrivals(spark, table_path(data_dir, FEED), state)
     return feed_arrivals.feed_arrivals_per_day(spark, state)
+
+
+def compact_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correction log after folding it to one row per record."""
+    state = new_state_folder(spark, "feed-log")
+    feed_corrections.start_feed_corrections(spark, table_path(data_dir, FEED), state)
+    feed_corrections.compact_log(spark, state)
+    return feed_corrections.winner_log(spark, state)
+
+
+def refresh_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_state_folder(spark, "archive")
+    archive_refresh.refresh_archive(
+        spark, read_observations(spark, data_dir), table_path(data_dir, LINES), table_path(data_dir, FEED), state)
+    return archive_refresh.archive_records(spark, state)
+
+
+def stream_late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_state_folder(spark, "late-deliveries")
+    late_deliveries.start_deliveries(spark, table_path(data_dir, DELIVERIES), state)
+    return late_deliveries.stored_late_deliveries(spark, state)
