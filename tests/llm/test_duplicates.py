@@ -89,6 +89,27 @@ def test_repeated_lines_match_brute_force(spark):
     assert {r.doc_id: r.text for r in line_dedup.dedup_lines(table).collect()} == want
 
 
+def test_lines_with_one_changed_word_are_repeated(spark):
+    pick = random.Random(12)
+    base = [words(pick, n) for n in (7, 8, 9, 12, 60)]
+    lines = [" ".join(line) for line in base]
+    for _ in range(120):
+        line = list(pick.choice(base))
+        for _ in range(pick.randrange(1, 3)):
+            i = pick.randrange(len(line))
+            line[i:i + pick.randrange(2)] = words(pick, pick.randrange(2))
+        lines.append(" ".join(line))
+    want = []
+    for i, line in enumerate(lines):
+        near = lambda e: (one_edit(line, e) or min(len(line.split()), len(e.split())) >= 8 and one_edit(line.split(), e.split()))
+        if not any(line == e or near(e) for e in lines[:i]):
+            want.append(line)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    kept = line_dedup.dedup_lines(docs).where("text != ''").orderBy("doc_id")
+    assert [r.text for r in kept.collect()] == want
+    assert 5 < len(want) < 90
+
+
 def test_fingerprints_add_up(spark):
     rows = [(1, "one. two\nthree"), (2, "three\n\none. two"), (3, "one. two"), (4, "three"), (5, None), (6, ""), (7, "two. one\nthree"), (8, "three")]
     prints = multiset_hash.fingerprints(spark.createDataFrame(rows, "doc_id bigint, text string"), "doc_id")
