@@ -7,9 +7,9 @@ matter, and a paragraph can be added to a fingerprint or taken away without
 the rest of the text (Bellare and Micciancio, "A New Paradigm for
 Collision-Free Hashing", 1997).
 
-A vector has two parts.  The exact lanes (30 bits each) hold hashes of the
-whole paragraph and tell documents apart.  The likeness lanes (14 bits each)
-count, for each of 128 hash bits, the paragraph's pieces that have it set; a
+A vector has two parts, both of 30-bit lanes.  The exact lanes hold hashes of
+the whole paragraph and tell documents apart.  The likeness lanes count, for
+each of 128 hash bits, the paragraph's pieces that have it set; a
 piece is a run of up to 12 characters within a sentence.  Such counts keep
 the angle between two documents' piece counts, so fingerprints of similar
 documents are alike.
@@ -25,24 +25,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE = r"[^.!?]{1,12}"
-EXACT_WORDS = 2  # two exact lanes in each
+EXACT_WORDS = 2  # of exact lanes
 HASHES = 2  # of 64 bits for each piece: 128 likeness lanes
-WORDS = 16 * HASHES  # four likeness lanes in each
-# A word's lanes start at multiples of 32 or 16 bits.  The two bits above each are kept clear, so no sum runs over.
-EXACT_ONES, EXACT_MASK = 0x0000_0001_0000_0001, 0x3FFF_FFFF_3FFF_FFFF
-LANE_BITS = 14
-ONES, LANES_MASK = 0x0001_0001_0001_0001, 0x3FFF_3FFF_3FFF_3FFF
-HALF_MASK = LANES_MASK & 0x0000_FFFF_0000_FFFF
+WORDS = 32 * HASHES  # of likeness lanes
+# A word has two lanes, from bits 0 and 32.  The two bits above each are kept clear, so no sum runs over.
+LANE_BITS = 30
+ONES, LANES_MASK = 0x0000_0001_0000_0001, 0x3FFF_FFFF_3FFF_FFFF
 
 
 def _long(value: int) -> Column:
     return F.lit(value).cast("bigint")
 
 
-def _longs(exact: int, likeness: int) -> Column:
-    return F.array(*[_long(exact)] * EXACT_WORDS, *[_long(likeness)] * (WORDS + 1))
-
-
 def fingerprints(docs: DataFrame, *keys: str) -> DataFrame:
     """``keys`` and ``fingerprint``, an ``array<bigint>``, from the column ``text``.
 
@@ -61,24 +55,22 @@ def fingerprints(docs: DataFrame, *keys: str) -> DataFrame:
         return F.coalesce(F.sum(number), F.lit(0)).alias(name)
 
     # Sums have 32 bits for each lane, more than any text has pieces.
-    sums = [total(F.shiftrightunsigned(f"_whole{i}", 32 * j).bitwiseAND(_long(EXACT_MASK >> 32)), f"_exact{i}{j}")
+    sums = [total(F.shiftrightunsigned(f"_whole{i}", 32 * j).bitwiseAND(_long(LANES_MASK >> 32)), f"_exact{i}{j}")
             for i in range(EXACT_WORDS) for j in range(2)]
-    sums += [total(F.shiftrightunsigned(f"_hash{k}", j).bitwiseAND(_long(EXACT_ONES)), f"_lanes{k}_{j}")
+    sums += [total(F.shiftrightunsigned(f"_hash{k}", j).bitwiseAND(_long(ONES)), f"_lanes{k}_{j}")
              for k in range(HASHES) for j in range(32)]
     summed = pieces.groupBy(*keys).agg(F.count("_hash0").alias("_size"), *sums)
 
-    def pair(low: str, high: str, bits: int, mask: int) -> Column:
-        return F.col(low).bitwiseAND(_long(mask)).bitwiseOR(F.shiftleft(F.col(high).bitwiseAND(_long(mask)), bits))
-
+    low = lambda name: F.col(name).bitwiseAND(_long(LANES_MASK >> 32))
     return summed.select(*keys, F.array(
-        *[pair(f"_exact{i}0", f"_exact{i}1", 32, EXACT_MASK >> 32) for i in range(EXACT_WORDS)],
-        F.col("_size").bitwiseAND(_long((1 << LANE_BITS) - 1)),
-        *[pair(f"_lanes{k}_{j}", f"_lanes{k}_{j + 16}", 16, HALF_MASK) for k in range(HASHES) for j in range(16)],
+        *[low(f"_exact{i}0").bitwiseOR(F.shiftleft(low(f"_exact{i}1"), 32)) for i in range(EXACT_WORDS)],
+        low("_size"),
+        *[F.col(f"_lanes{k}_{j}").bitwiseAND(_long(LANES_MASK)) for k in range(HASHES) for j in range(32)],
     ).alias("fingerprint"))
 
 
 def _within_lanes(words: Column) -> Column:
-    return F.zip_with(words, _longs(EXACT_MASK, LANES_MASK), lambda x, mask: x.bitwiseAND(mask))
+    return F.transform(words, lambda x: x.bitwiseAND(_long(LANES_MASK)))
 
 
 def add(a: Column, b: Column) -> Column:
@@ -88,8 +80,8 @@ def add(a: Column, b: Column) -> Column:
 
 def remove(a: Column, b: Column) -> Column:
     """The fingerprint ``a`` without the paragraphs of ``b``, all of which ``a`` has to hold."""
-    above = _longs(EXACT_ONES << 30, ONES << LANE_BITS)  # one more than each lane can hold, so none goes below zero
-    return _within_lanes(F.zip_with(F.zip_with(a, above, lambda x, more: x + more), b, lambda x, y: x - y))
+    above = _long(ONES << LANE_BITS)  # one more than each lane can hold, so none goes below zero
+    return _within_lanes(F.zip_with(a, b, lambda x, y: x + above - y))
 
 
 def to_text(fingerprint: Column) -> Column:
@@ -101,10 +93,10 @@ def _centred(fingerprint: Column) -> Column:
     """Per likeness lane, how many more pieces have the hash bit set than not, as doubles."""
     half, full = 1 << (LANE_BITS - 1), 1 << LANE_BITS
     size = F.get(fingerprint, F.lit(EXACT_WORDS))
-    lane = lambda word, k: F.shiftrightunsigned(word, 16 * k).bitwiseAND(_long(full - 1))
+    lane = lambda word, k: F.shiftrightunsigned(word, 32 * k).bitwiseAND(_long(full - 1))
     centre = lambda x: (F.pmod(2 * x - size + half, _long(full)) - half).cast("double")
     words = F.slice(fingerprint, EXACT_WORDS + 2, WORDS)
-    return F.flatten(F.transform(words, lambda w: F.array(*[centre(lane(w, k)) for k in range(4)])))
+    return F.flatten(F.transform(words, lambda w: F.array(*[centre(lane(w, k)) for k in range(2)])))
 
 
 def _dot(a: Column, b: Column) -> Column:

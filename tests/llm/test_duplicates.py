@@ -134,6 +134,17 @@ def test_likeness_follows_the_shared_part(spark):
     assert all(likeness[k] == pytest.approx(1 - k / 40, abs=0.25) for k in (10, 20, 40))
 
 
+def test_likeness_of_long_repetitive_texts(spark):
+    pick = random.Random(10)
+    text = " ".join(words(pick, 500)) + "."
+    edited = text.replace(text[1200:1205], "other", 1)
+    docs = spark.createDataFrame([(0, text), (1, edited)], "k int, text string").withColumn("text", F.repeat("text", F.lit(1000)))
+    a, b = (r.fingerprint for r in multiset_hash.fingerprints(docs, "k").orderBy("k").collect())
+    columns = [F.array(*[F.lit(x).cast("bigint") for x in numbers]) for numbers in (a, b)]
+    assert a != b
+    assert spark.range(1).select(multiset_hash.likeness(*columns)).first()[0] > 0.9
+
+
 def test_benchmark_passages_are_found_despite_replaced_words(spark):
     pick = random.Random(8)
     items = [(i, " ".join(words(pick, 30))) for i in range(20)] + [(90, None), (91, ""), (92, "too short")]
