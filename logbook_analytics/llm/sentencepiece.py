@@ -5,14 +5,16 @@ merge first.  Merge-dropout (Provilkov et al., "BPE-Dropout", 2020) skips
 some merges, so that a model trained on the tokens sees several
 segmentations of a word.  Here each candidate merge is skipped when a keyed
 hash of the merge falls below the dropout rate.  The hash depends on the
-seed, the word, the place in the word and the document's key, never on a
+seed, the document's key, the word's place in the text and the merge's place
+in the word, so each occurrence is segmented on its own, and never on a
 random generator's state, so a task that runs again gives the same tokens.
 
 Words are segmented one by one and remembered per worker.  This equals
 segmenting the whole text, because no piece of the model spans the places
 where the text is cut; ``_chunk_pattern`` checks that for each model.
-Remembered words come in ``variants`` versions, of which each occurrence
-takes one; long words, which are many and rare, have two.
+What is remembered is a word's tokens without dropout and the merges that
+lead to them.  An occurrence for which none of these is skipped has the same
+tokens; the others are segmented anew.
 """
 
 from __future__ import annotations
@@ -33,9 +35,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how the model writes a space
 LETTERS = "A-Za-zÀ-ɏ"
 NO_PIECE = "\0"
-REMEMBERED_WORDS = 300_000  # in each version
-SHORT = 7  # characters
-LONG_VARIANTS = 2
+REMEMBERED_WORDS = 300_000
 FEW = 40  # characters
 NEVER = float("inf")
 
@@ -57,7 +57,7 @@ def _chunk_pattern(pieces: list[str]) -> re.Pattern:
 class Segmenter:
     """A model's pieces with the rules to split words into them."""
 
-    def __init__(self, model_path: str, dropout: float, seed: int, variants: int):
+    def __init__(self, model_path: str, dropout: float, seed: int, remembered: int = REMEMBERED_WORDS):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
@@ -75,37 +75,41 @@ class Segmenter:
             self.bytes_of[i] = bytes([b])
         self.chunks = _chunk_pattern(names).findall
         self.limit = int(dropout * 2**32)
-        self.words: list[_Words] = []
-        for v in range(variants if dropout else 1):
-            self.words.append(_Words(self, f"{seed}/{v}", self.words[v % LONG_VARIANTS] if v >= LONG_VARIANTS else None))
+        self.seed = seed
+        self.words = _Words(self, remembered)
 
     def split(self, chunk: str, key: str) -> bytes:
-        """Token ids of one chunk as packed 32-bit integers."""
+        """Token ids of one chunk as packed 32-bit integers, with the merges dropped that ``key`` tells."""
+        return self.segment(chunk, xxhash.xxh32_intdigest(key) if self.limit else None)[0]
+
+    def segment(self, chunk: str, salt: int | None) -> tuple[bytes, bytes]:
+        """Token ids, and the marks of the merges made as packed 64-bit integers; without a salt none is dropped."""
         # A space mark that the text itself holds stays itself: it is written as bytes.
         parts = [SPACE if c == " " else NO_PIECE if c == SPACE else c for c in chunk]
-        salt = xxhash.xxh32_intdigest(chunk + key) if self.limit else 0
         merge = self._merge_few if len(parts) <= FEW else self._merge_many
-        ids = array("i")
-        for start, part in merge(parts, salt):
+        ids, marks = array("i"), array("Q")
+        for start, part in merge(parts, salt, marks):
             if (known := self.ids.get(part)) is not None:
                 ids.append(known)
             else:
                 ids.extend([self.byte_ids[b] for b in chunk[start].encode()])
-        return ids.tobytes()
+        return ids.tobytes(), marks.tobytes()
 
-    def _skipped(self, salt: int, order: int, start: int) -> bool:
-        """Whether the merge of this rank at this place is dropped."""
-        return (salt ^ (31 * order + start + 1) * 0x9E3779B1) % 0xFFFFFFFB * 0x85EBCA6B % 0xFFFFFFFB < self.limit
+    def _skipped(self, salted):
+        """Whether a merge is dropped, by its mark XOR the salt: one number or an array of them."""
+        return salted % 0xFFFFFFFB * 0x85EBCA6B % 0xFFFFFFFB < self.limit
 
-    def _merge_few(self, parts: list[str], salt: int):
+    def _merge_few(self, parts: list[str], salt: int | None, marks: array):
         """Merge best first, with the agenda as a list beside the parts: quickest for a word."""
-        rank, starts, limit = self.rank.get, list(range(len(parts))), self.limit
+        rank, starts = self.rank.get, list(range(len(parts)))
         agenda = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
         while agenda and (order := min(agenda)) < NEVER:
             i = agenda.index(order)
-            if limit and self._skipped(salt, order, starts[i]):
+            mark = (31 * order + starts[i] + 1) * 0x9E3779B1 % 2**64
+            if salt is not None and self._skipped(salt ^ mark):
                 agenda[i] = NEVER
                 continue
+            marks.append(mark)
             parts[i] += parts.pop(i + 1)
             del starts[i + 1], agenda[i]
             if i < len(agenda):
@@ -114,7 +118,7 @@ class Segmenter:
                 agenda[i - 1] = rank(parts[i - 1] + parts[i], NEVER)
         return zip(starts, parts)
 
-    def _merge_many(self, parts: list[str], salt: int):
+    def _merge_many(self, parts: list[str], salt: int | None, marks: array):
         """The same for long runs, with a heap."""
         last = len(parts)
         after, before = list(range(1, last + 1)), list(range(-1, last - 1))
@@ -126,8 +130,10 @@ class Segmenter:
             j = after[i]
             if j >= last or not parts[i] or parts[i] + parts[j] != joined:
                 continue  # one of the two has been merged since
-            if self.limit and self._skipped(salt, order, i):
+            mark = (31 * order + i + 1) * 0x9E3779B1 % 2**64
+            if salt is not None and self._skipped(salt ^ mark):
                 continue
+            marks.append(mark)
             parts[i], parts[j] = joined, ""
             after[i] = k = after[j]
             if k < last:
@@ -143,12 +149,13 @@ class Segmenter:
         if not text:
             return b""
         chunks = self.chunks(" " + text)
-        if len(self.words) == 1:
-            known = self.words[0]
-            return b"".join([known[c] for c in chunks])
-        start, found = xxhash.xxh32_intdigest(key), [b""] * len(chunks)
-        for i in range(n := len(self.words)):
-            found[i::n] = map(self.words[(start + i) % n].__getitem__, chunks[i::n])
+        found, marks = map(list, zip(*map(self.words.__getitem__, chunks)))
+        if self.limit:
+            salts = [xxhash.xxh32_intdigest(f"{self.seed}/{key}/{i}") for i in range(len(chunks))]
+            sizes = np.fromiter(map(len, marks), np.int64, len(marks)) // 8
+            salted = np.repeat(np.array(salts, np.uint64), sizes) ^ np.frombuffer(b"".join(marks), np.uint64)
+            for i in np.unique(np.repeat(np.arange(len(chunks)), sizes)[self._skipped(salted)]).tolist():
+                found[i] = self.segment(chunks[i], salts[i])[0]
         return b"".join(found)
 
     def decode(self, ids) -> str:
@@ -156,26 +163,24 @@ class Segmenter:
 
 
 class _Words(dict):
-    """Token ids of the words met so far, worked out on first use; ``shared`` has those of long words."""
+    """Token ids and merges, without dropout, of the words met so far; worked out on first use."""
 
-    def __init__(self, segmenter: Segmenter, key: str, shared: _Words | None):
+    def __init__(self, segmenter: Segmenter, most: int):
         super().__init__()
-        self.segmenter, self.key, self.shared = segmenter, key, shared
+        self.segmenter, self.most = segmenter, most
 
-    def __missing__(self, chunk: str) -> bytes:
-        if self.shared is not None and len(chunk) > SHORT:
-            return self.shared[chunk]
-        found = self.segmenter.split(chunk, self.key)
+    def __missing__(self, chunk: str) -> tuple[bytes, bytes]:
+        found = self.segmenter.segment(chunk, None)
         if len(chunk) <= FEW:
-            if len(self) >= REMEMBERED_WORDS:
+            if len(self) >= self.most:
                 self.clear()
             self[chunk] = found
         return found
 
 
 @lru_cache(maxsize=2)
-def segmenter(model_path: str, dropout: float, seed: int, variants: int) -> Segmenter:
-    return Segmenter(model_path, dropout, seed, variants)
+def segmenter(model_path: str, dropout: float, seed: int) -> Segmenter:
+    return Segmenter(model_path, dropout, seed)
 
 
 def _encode_all(tool: Segmenter, texts: pa.Array, keys: pa.Array) -> pa.Array:
@@ -196,10 +201,10 @@ def _text_key(key: Column | str) -> Column:
 
 
 def encode(text: Column | str, key: Column | str, model_path: str, dropout: float = 0.1,
-           seed: int = 0, variants: int = 8) -> Column:
+           seed: int = 0) -> Column:
     """Token ids of ``text`` as ``array<int>``.
 
-    ``key`` (a document's id) picks the versions that its words get; another
+    ``key`` (a document's id) decides which merges are dropped; another
     ``seed`` gives other segmentations, and ``dropout=0`` the model's own.  A
     NULL text gives NULL, an empty text an empty array, a NULL key counts as
     an empty one.
@@ -207,7 +212,7 @@ def encode(text: Column | str, key: Column | str, model_path: str, dropout: floa
 
     @F.arrow_udf("array<int>")
     def tokens(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        return _encode_all(segmenter(model_path, dropout, seed, variants), texts, keys)
+        return _encode_all(segmenter(model_path, dropout, seed), texts, keys)
 
     return tokens(text, _text_key(key))
 
@@ -217,13 +222,13 @@ def decode(ids: Column | str, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        return _decode_all(segmenter(model_path, 0.0, 0, 1), lists)
+        return _decode_all(segmenter(model_path, 0.0, 0), lists)
 
     return texts(ids)
 
 
 def encode_and_decode(text: Column | str, key: Column | str, model_path: str, dropout: float = 0.1,
-                      seed: int = 0, variants: int = 8) -> Column:
+                      seed: int = 0) -> Column:
     """``token_ids`` as from ``encode`` and ``decoded``, the text they give, as a struct.
 
     Both steps run in the same Python process, which saves sending the tokens
@@ -232,7 +237,7 @@ def encode_and_decode(text: Column | str, key: Column | str, model_path: str, dr
 
     @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
     def both(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        tool = segmenter(model_path, dropout, seed, variants)
+        tool = segmenter(model_path, dropout, seed)
         ids = _encode_all(tool, texts, keys)
         return pa.StructArray.from_arrays([ids, _decode_all(tool, ids)], ["token_ids", "decoded"])
 

@@ -41,6 +41,16 @@ def test_every_segmentation_decodes_to_the_text(texts):
     assert len(seen) == 3
 
 
+def test_each_occurrence_of_a_word_is_segmented_on_its_own():
+    tool = sentencepiece.Segmenter(sentencepiece.default_model(), 0.1, 0)
+    word = "internationalisation"
+    ids = np.frombuffer(tool.encode(" ".join([word] * 300), "1"), np.int32).tolist()
+    starts = [i for i, token in enumerate(ids) if tool.bytes_of[token].startswith(b" ")] + [len(ids)]
+    assert len(starts) == 301
+    assert len({tuple(ids[a:b]) for a, b in zip(starts, starts[1:])}) > 20
+    assert tool.decode(ids) == " ".join([word] * 300)
+
+
 def test_long_and_short_runs_merge_alike(monkeypatch):
     tool = sentencepiece.Segmenter(sentencepiece.default_model(), 0.3, 0, 1)
     letters = random.Random(3)
