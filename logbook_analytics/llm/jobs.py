@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, line_dedup, main_text, ppm, sentencepiece, simhash, toxicity, url_filter
+from . import (
+    decontamination, lexical_search, line_dedup, main_text, ppm, repeated_bytes, resampling, sentencepiece, simhash, toxicity,
+    url_filter)
 
 # Hosts with one of these labels are known to carry advertising or spam.
 SPAM_LABELS = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
@@ -64,3 +66,22 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected severity of every document, with a model learned from the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
     return toxicity.grade_documents(docs, toxicity.learn(docs, read_table(spark, data_dir, "labels")))
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the passages of 200 bytes or more that occur again, as a digest."""
+    cut = repeated_bytes.remove_repeated(read_table(spark, data_dir, "documents"), width=200)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return cut.select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the tenth of them drawn by it."""
+    return resampling.importance_ranks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
