@@ -26,6 +26,11 @@ def composed(text: Column | str) -> Column:
     return nfc(text)
 
 
+def terms(text: Column | str) -> Column:
+    """The terms of an NFC text in order: unbroken runs of letters and combining marks, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+
+
 def remark_terms_per_decade(obs: DataFrame) -> DataFrame:
     """``decade, term, n_records, share`` for every term of the remarks.
 
@@ -35,10 +40,10 @@ def remark_terms_per_decade(obs: DataFrame) -> DataFrame:
     """
     year = parse_int("Year")
     dated = base_records(obs.select("RecID", "Year", "Remarks")).where(year.isNotNull() & F.col("Remarks").isNotNull())
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    distinct = F.array_distinct(terms("text"))
     counts = (
         dated.select((F.floor(year / 10) * 10).cast("int").alias("decade"), composed("Remarks").alias("text"))
-        .select("decade", F.explode(F.array_append(terms, F.lit(ALL_RECORDS))).alias("term"))
+        .select("decade", F.explode(F.array_append(distinct, F.lit(ALL_RECORDS))).alias("term"))
         .groupBy("decade", "term")
         .agg(F.count(F.lit(1)).alias("n_records"))
         .checkpoint(eager=True)

@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import adjusted, approx, archive, cleaning, extremes, feed, graph, impute, profiling, remarks, routes, temperature
+from ..operators import (
+    adjusted, approx, archive, cleaning, cohesion, dependencies, extremes, feed, graph, history, impute, overlap, profiling,
+    remark_index, remarks, routes, shifts, temperature, wind)
 from ..operators.topk import first_n
 from ..sources import lines as lines_source
 from ..sources.tables import read_feed, read_lines, read_observations
+from ..streaming.common import new_state_folder
 from . import report
 
 # Columns of the observation table a report reads.
@@ -418,3 +421,46 @@ def adjusted_yearly_temperature(spark: SparkSession, data_dir: str) -> DataFrame
 def export_corrected_logbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected records as export lines; ``archive.write_exports`` writes them to files."""
     return archive.export_lines(feed.apply_feed_corrections(_obs(spark, data_dir), read_feed(spark, data_dir)))
+
+
+def record_history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every record, from the stored history; ``history.as_of`` reads the archive of any date from it."""
+    path = new_state_folder(spark, "history")
+    history.write_history(history.record_history(_obs(spark, data_dir), read_feed(spark, data_dir)), path)
+    return history.read_history(spark, path)
+
+
+# Patterns in the records and the route network -------------------------------------------
+
+SEARCHES = ["fog", "heavy gale", "sail sighted to leeward"]
+
+
+def remark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best remarks for some searches, from a stored index that answers further ones too."""
+    path = new_state_folder(spark, "remark-index")
+    remark_index.write_index(_obs(spark, data_dir), path)
+    return remark_index.search(spark, path, SEARCHES)
+
+
+def wind_force_from_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wind.wind_forces(_obs(spark, data_dir))
+
+
+def temperature_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.temperature_shifts(_obs(spark, data_dir))
+
+
+def field_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dependencies.field_dependencies(_obs(spark, data_dir))
+
+
+def route_overlap_between_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlap.route_overlap_between_years(_obs(spark, data_dir))
+
+
+def strongly_connected_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohesion.strongly_connected_places(_obs(spark, data_dir))
+
+
+def place_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohesion.place_cores(_obs(spark, data_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import DELIVERIES, FEED, LINES, read_observations, table_path
-from . import archive_refresh, feed_arrivals, feed_corrections, late_deliveries, lines_ingest
+from . import archive_refresh, corrections_by_batch, feed_arrivals, feed_corrections, late_deliveries, lines_ingest
 from .common import new_state_folder
 
 
@@ -51,3 +51,9 @@ def stream_late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     state = new_state_folder(spark, "late-deliveries")
     late_deliveries.start_deliveries(spark, table_path(data_dir, DELIVERIES), state)
     return late_deliveries.stored_late_deliveries(spark, state)
+
+
+def stream_corrections_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_state_folder(spark, "corrections-by-batch")
+    corrections_by_batch.start_matching(spark, table_path(data_dir, FEED), table_path(data_dir, DELIVERIES), state)
+    return corrections_by_batch.corrections_by_batch(spark, read_observations(spark, data_dir), state)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["logbook_obs", "logbook_lines", "logbook_feed"]
+TABLES = ["logbook_obs", "logbook_lines", "logbook_feed", "logbook_deliveries"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
