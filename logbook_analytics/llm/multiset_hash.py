@@ -10,9 +10,9 @@ Collision-Free Hashing", 1997).
 A vector has two parts, both of 30-bit lanes.  The exact lanes hold hashes of
 the whole paragraph and tell documents apart.  The likeness lanes count, for
 each of 128 hash bits, the paragraph's pieces that have it set; a
-piece is a run of up to 12 characters within a sentence.  Such counts keep
-the angle between two documents' piece counts, so fingerprints of similar
-documents are alike.
+piece is a word with the one after it, so an edit changes two pieces only.
+Such counts keep the angle between two documents' piece counts, so
+fingerprints of similar documents are alike.
 
 Everything runs as DataFrame expressions.  Texts are cut into pieces and
 summed up by an ordinary hash aggregation, which adds up each document
@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE = r"[^.!?]{1,12}"
+PIECE = r"(?=(\S{1,24}(?:\s+\S{1,24})?))\S{1,24}"  # goes on after the first word
 EXACT_WORDS = 2  # of exact lanes
 HASHES = 2  # of 64 bits for each piece: 128 likeness lanes
 WORDS = 32 * HASHES  # of likeness lanes
@@ -46,7 +46,7 @@ def fingerprints(docs: DataFrame, *keys: str) -> DataFrame:
     """
     paragraphs = docs.select(*keys, F.explode_outer(F.split("text", "\n")).alias("_p")).select(
         *keys, *[F.when(F.col("_p") != "", F.xxhash64("_p", F.lit(i))).alias(f"_whole{i}") for i in range(EXACT_WORDS)],
-        F.regexp_extract_all("_p", F.lit(PIECE), F.lit(0)).alias("_pieces"))
+        F.regexp_extract_all("_p", F.lit(PIECE), F.lit(1)).alias("_pieces"))
     pieces = paragraphs.select(*keys, "_whole0", "_whole1", F.posexplode_outer("_pieces").alias("_at", "_piece")).select(
         *keys, *[F.when(F.coalesce("_at", F.lit(0)) == 0, F.col(f"_whole{i}")).alias(f"_whole{i}") for i in range(EXACT_WORDS)],
         *[F.when(F.col("_piece").isNotNull(), F.xxhash64("_piece", F.lit(k))).alias(f"_hash{k}") for k in range(HASHES)])

@@ -56,15 +56,20 @@ def distinct_texts(texts: list[str | None]) -> list[int]:
 
 
 class Severity:
-    """Feature weights and ordered thresholds."""
+    """Feature weights, ordered thresholds, and the expected grade from which on a text is called toxic."""
 
-    def __init__(self, weights: dict[str, float], thresholds: np.ndarray):
-        self.weights, self.thresholds = weights, thresholds
+    def __init__(self, weights: dict[str, float], thresholds: np.ndarray, cut: float = 0.5):
+        self.weights, self.thresholds, self.cut = weights, thresholds, cut
+
+    def total(self, text: str | None) -> float:
+        return sum(self.weights[f] for f in features(text) if f in self.weights)
+
+    def grade(self, total: float) -> float:
+        return float((1 / (1 + np.exp(np.clip(self.thresholds - total, -500, 500)))).sum())
 
     def expected(self, text: str | None) -> float:
         """The expected grade, from 0 to the number of thresholds."""
-        total = sum(self.weights[f] for f in features(text) if f in self.weights)
-        return float((1 / (1 + np.exp(self.thresholds - total))).sum())
+        return self.grade(self.total(text))
 
 
 def _telling(sets: list[set[str]], grades: np.ndarray, min_docs: int, keep: int) -> list[str]:
@@ -114,24 +119,45 @@ def fit(texts: list[str | None], grades: list[int], min_docs: int = 5, max_featu
     return Severity({f: w for f, w in zip(names, now) if w}, now[len(names):])
 
 
-def severity_labels(texts: list[str | None], toxic: list[int]) -> list[int]:
-    """Grades 0, 1 and 2 from labels that only say whether a text is toxic.
+def threshold(totals: np.ndarray, above: np.ndarray) -> float:
+    """The likeliest threshold for given weights: as many texts are expected above it as are."""
+    low, high = float(totals.min()) - 40, float(totals.max()) + 40
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if (1 / (1 + np.exp(middle - totals))).sum() > above.sum() else (low, middle)
+    return middle
+
+
+def best_cut(totals: np.ndarray, toxic: np.ndarray) -> float:
+    """The total that parts toxic from other texts with the fewest errors, in the middle of the widest such gap."""
+    order = np.argsort(totals)
+    totals, toxic = totals[order], toxic[order]
+    errors = np.cumsum(toxic)[:-1] + np.cumsum(~toxic[::-1])[::-1][1:]  # of a cut above each text but the last
+    gaps = np.where(errors == errors[np.diff(totals) > 0].min(), np.diff(totals), 0)
+    at = int(np.argmax(gaps))
+    return float(totals[at] + totals[at + 1]) / 2
 
-    Features found in toxic texts almost only mark what makes them so.  Toxic
-    texts in which they are more frequent than in the median one get grade 2.
+
+def fit_severity(texts: list[str | None], toxic: list[int], held_out: int = 4) -> Severity:
+    """A model with grades 0, 1 and 2 from labels that only say whether a text is toxic.
+
+    The weights are fitted to the labels as they are.  Toxic texts that
+    weigh more than the median one get grade 2, and its threshold is added.
+    Where to cut is decided on every ``held_out``-th text, with a model that
+    has not seen them.
     """
-    y = np.array(toxic)
-    sets = [features(t) for t in texts]
-    marks = Counter(f for found, t in zip(sets, y) if t for f in found)
-    for found, t in zip(sets, y):
-        if not t:
-            for f in found & marks.keys():
-                marks[f] -= 20
-    marked = {f for f, k in marks.items() if k >= 3}
-    words = [[w.strip(TRIM) for w in (t or "").lower().split()] if bad else [] for t, bad in zip(texts, y)]
-    rates = np.array([sum(w in marked for w in ws) / max(1, len(ws)) for ws in words])
-    middle = np.median(rates[y == 1]) if (y == 1).any() else 0.0
-    return [int(t) + int(t == 1 and r > middle) for t, r in zip(y, rates)]
+    y = np.array(toxic, bool)
+    model = fit(texts, toxic)
+    if y.any():
+        totals = np.array([model.total(t) for t in texts])
+        first = model.thresholds[0]
+        model.thresholds = np.array([first, max(first, threshold(totals, y & (totals > np.median(totals[y]))))])
+    learned = [i for i in range(len(texts)) if i % held_out]
+    trial = fit([texts[i] for i in learned], [toxic[i] for i in learned])
+    totals, seen = np.array([trial.total(t) for t in texts[::held_out]]), y[::held_out]
+    if 0 < seen.sum() < len(seen) and np.ptp(totals) > 0:
+        model.cut = model.grade(best_cut(totals, seen) - trial.thresholds[0] + model.thresholds[0])
+    return model
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[list[str | None], list[int]]:
@@ -147,7 +173,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> Severity
     texts, toxic = labelled_sample(docs, labels, max_rows)
     kept = distinct_texts(texts)
     texts, toxic = [texts[i] for i in kept], [toxic[i] for i in kept]
-    return fit(texts, severity_labels(texts, toxic))
+    return fit_severity(texts, toxic)
 
 
 def expected_severity(text: Column | str, model: Severity) -> Column:
@@ -160,12 +186,12 @@ def expected_severity(text: Column | str, model: Severity) -> Column:
     return graded(text)
 
 
-def grade_documents(docs: DataFrame, model: Severity, threshold: float = 0.5) -> DataFrame:
-    """``doc_id, severity, toxic`` for every document; ``toxic`` from an expected grade of ``threshold`` on."""
+def grade_documents(docs: DataFrame, model: Severity) -> DataFrame:
+    """``doc_id, severity, toxic`` for every document; ``toxic`` from the model's cut on."""
     return docs.select("doc_id", expected_severity("text", model).alias("severity")).withColumn(
-        "toxic", F.col("severity") >= threshold)
+        "toxic", F.col("severity") >= model.cut)
 
 
-def drop_toxic(docs: DataFrame, model: Severity, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Severity) -> DataFrame:
     """``docs`` without the documents that the model finds toxic."""
-    return docs.where(expected_severity("text", model) < threshold)
+    return docs.where(expected_severity("text", model) < model.cut)

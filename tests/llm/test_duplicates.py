@@ -134,6 +134,15 @@ def test_likeness_follows_the_shared_part(spark):
     assert all(likeness[k] == pytest.approx(1 - k / 40, abs=0.25) for k in (10, 20, 40))
 
 
+def test_likeness_after_an_inserted_character(spark):
+    pick = random.Random(13)
+    text = " ".join(words(pick, 400))
+    docs = spark.createDataFrame([(0, text), (1, "x" + text), (2, text[:1000] + " " + text[1000:])], "k int, text string")
+    first, *others = [F.array(*[F.lit(x).cast("bigint") for x in r.fingerprint])
+                      for r in multiset_hash.fingerprints(docs, "k").orderBy("k").collect()]
+    assert all(spark.range(1).select(multiset_hash.likeness(first, other)).first()[0] > 0.9 for other in others)
+
+
 def test_likeness_of_long_repetitive_texts(spark):
     pick = random.Random(10)
     text = " ".join(words(pick, 500)) + "."
