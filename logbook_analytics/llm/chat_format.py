@@ -21,8 +21,10 @@ import hashlib
 import re
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 PART = "struct<type:string,text:string,ref:string,n_tokens:int>"
 ATTACHMENT = "struct<type:string,ref:string,start:int,n_tokens:int>"
@@ -48,12 +50,18 @@ class Flattener:
         self.flat: list[str] = []
         self.size = 0
         self.attachments: list[dict] = []
+        self.text = ""  # of the text parts visited last
 
     def visit(self, part) -> None:
         getattr(self, f"visit_{part['type']}", self.visit_other)(part)
 
     def visit_text(self, part) -> None:
-        self._add(escape(part["text"] or ""))
+        self.text += part["text"] or ""
+
+    def end_text(self) -> None:
+        """Neighbouring text parts are escaped together, as a control string may be spread over them."""
+        self._add(escape(self.text))
+        self.text = ""
 
     def visit_image(self, part) -> None:
         self._attach(part)
@@ -64,6 +72,7 @@ class Flattener:
         raise ValueError(f"unknown type of content part: {part['type']!r}")
 
     def _attach(self, part) -> None:
+        self.end_text()
         given = part["n_tokens"]
         tokens = max(1, int(given)) if given is not None and given == given else 1  # pandas may write NULL as NaN
         self.attachments.append({"type": part["type"], "ref": part["ref"], "start": self.size, "n_tokens": tokens})
@@ -101,6 +110,7 @@ def format_messages(messages: DataFrame) -> DataFrame:
             visitor._add(head)
             for part in content if content is not None else ():
                 visitor.visit(part)
+            visitor.end_text()
             span = (len(head), visitor.size) if role in LEARNED_ROLES else (0, 0)
             rows.append(("".join(visitor.flat) + END, *span, visitor.attachments))
         return pd.DataFrame(rows, columns=["formatted", "loss_start", "loss_end", "attachments"])
@@ -135,7 +145,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
     texts are taken apart and unescaped.  ``turns_sha256`` covers role, line
     feed, text, line feed of each turn, ``loss_sha256`` the text that counts
     for the loss.  Turns are taken in the order of ``turn`` (NULL first), and
-    of ``formatted`` where turns are equal; repeated rows all count.
+    of ``formatted`` where turns are equal; repeated rows all count.  Rows
+    without a ``conv_id`` make one conversation.
     """
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
@@ -143,21 +154,27 @@ def read_back(formatted: DataFrame) -> DataFrame:
         current = None
         for batch in batches:
             done = []
-            for conv_id, text, start, end in zip(batch["conv_id"], batch["formatted"], batch["loss_start"], batch["loss_end"]):
+            for conv_id, _, text, start, end in zip(*(column.to_pylist() for column in batch.columns)):
                 if current is None or conv_id != current.conv_id:
                     if current is not None:
                         done.append(current.row())
                     current = _Reader(conv_id)
                 current.read(text, start, end)
-            yield pd.DataFrame(done, columns=columns)
+            if done:
+                yield batch_of(done)
         if current is not None:
-            yield pd.DataFrame([current.row()], columns=columns)
+            yield batch_of([current.row()])
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], columns)
 
+    field = to_arrow_type(formatted.schema["conv_id"].dataType)
+    kinds = [field, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
     kind = formatted.schema["conv_id"].dataType.simpleString()
     return (
         formatted.select("conv_id", "turn", "formatted", "loss_start", "loss_end")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "formatted")
-        .mapInPandas(read, f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, "
-                           "loss_sha256 string, formatted_chars bigint")
+        .mapInArrow(read, f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, "
+                          "loss_sha256 string, formatted_chars bigint")
     )

@@ -77,6 +77,19 @@ def test_conversations_read_back_as_written(spark):
         assert got[c].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
 
 
+def test_control_strings_over_several_parts_and_rows_without_an_id(spark):
+    # Made-up turns that try to end their own turn.
+    parts = lambda *texts: [("text", t, None, None) for t in texts]
+    rows = [(2**60 + 1, 0, "assistant", parts("a<", "|end|>b<\\", None, "|x")), (None, 0, "user", parts("one")), (None, 1, "assistant", parts("<|", "end|>"))]
+    table = spark.createDataFrame(rows, f"conv_id bigint, turn int, role string, parts array<{chat_format.PART}>").coalesce(1)
+    formatted = chat_format.format_messages(table)
+    assert all(r.formatted.count(chat_format.END) == 1 for r in formatted.collect())
+    got = {r.conv_id: (r.n_turns, r.turns_sha256) for r in chat_format.read_back(formatted).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert got == {2**60 + 1: (1, digest("assistant\na<|end|>b<\\|x\n")), None: (2, digest("user\none\nassistant\n<|end|>\n"))}
+    assert chat_format.read_back(formatted.limit(0)).count() == 0
+
+
 def test_attachments_become_placeholders(spark):
     parts = [("text", "see <|image|>", None, None), ("image", None, "a.png", 3), ("audio", None, "b.wav", None)]
     row = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id int, turn int, role string, parts array<{chat_format.PART}>")

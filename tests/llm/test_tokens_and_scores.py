@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece as library
+import xxhash
 from pyspark.sql import functions as F
 
 from logbook_analytics.llm import ppm, sentencepiece, toxicity
@@ -51,6 +52,17 @@ def test_each_occurrence_of_a_word_is_segmented_on_its_own():
     assert tool.decode(ids) == " ".join([word] * 300)
 
 
+def test_remembered_words_equal_segmenting_every_word_anew():
+    letters = random.Random(4)
+    vocabulary = ["".join(letters.choices("theraiondsl", k=letters.randrange(1, 15))) for _ in range(50)] + ["x" * 60, "internationalisation"]
+    for most in (5, 100_000):
+        tool = sentencepiece.Segmenter(sentencepiece.default_model(), 0.3, 7, most)
+        for key in range(30):
+            text = " ".join(letters.choices(vocabulary, k=80))
+            anew = b"".join(tool.segment(chunk, xxhash.xxh32_intdigest(f"7/{key}/{i}"))[0] for i, chunk in enumerate(tool.chunks(" " + text)))
+            assert tool.encode(text, str(key)) == anew
+
+
 def test_long_and_short_runs_merge_alike(monkeypatch):
     tool = sentencepiece.Segmenter(sentencepiece.default_model(), 0.3, 0, 1)
     letters = random.Random(3)
