@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Masks over up to ten words: 1 is compared, 0 ignored.
-SEEDS = ("111111", "1101100101", "1010011011")
+# Masks over up to ten words: 1 is compared, 0 ignored.  Together they meet every passage of 12 words with two
+# of them replaced, of 15 with three, and of any length with every fifth word replaced.
+SEEDS = ("111111", "1101100101", "1010011011", "110101101", "111100101")
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 FACTORS = np.random.default_rng(7).integers(1, 2**63, 16, dtype=np.uint64) | np.uint64(1)
 UNKNOWN = -1

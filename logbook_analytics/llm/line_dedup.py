@@ -33,9 +33,13 @@ from pyspark.sql import functions as F
 from ..operators.lookup import bounded_broadcast
 
 
+# Lines that occur more often are looked up in a table that every task has.
+FREQUENT = 1000
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no`` (from 0) and ``line`` for every line that is not blank."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(
+    """``doc_id, digest, line_no`` (from 0) and ``line`` for every line that is not blank; ``digest`` tells texts apart."""
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(
         F.col("line").rlike(r"\S"))
 
 
@@ -104,9 +108,9 @@ def _variants(line: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, min_near_chars: int = 20, min_near_words: int = 8) -> DataFrame:
-    """``doc_id, line_no`` of every line that repeats an earlier one.
+    """``doc_id, digest, line_no`` of every line that repeats an earlier one.
 
-    Documents count in the order of ``doc_id``.  A line repeats an earlier
+    Documents count in the order of ``doc_id`` (NULL first), then of ``digest``, a hash of the text; equal rows are one document.  A line repeats an earlier
     one when both are equal or, if it has ``min_near_chars`` characters or
     more, when one edit turns the one into the other: in a shorter line an
     edit changes what it says.  An edit inserts, deletes or replaces one
@@ -114,7 +118,7 @@ def repeated_lines(docs: DataFrame, min_near_chars: int = 20, min_near_words: in
     one word.  Blank lines never count as repeated.
     """
     lines = _lines(docs)
-    at = F.struct("doc_id", "line_no")
+    at = F.struct("doc_id", "digest", "line_no")
     long = F.char_length("line") >= min_near_chars
     # One edited character changes the number of words by one at most, so both lines have halves of one kind.
     n_words, none = F.size("words"), F.array().cast("array<bigint>")
@@ -129,7 +133,9 @@ def repeated_lines(docs: DataFrame, min_near_chars: int = 20, min_near_words: in
     shared = halves.groupBy("half").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
     partnered = halves.join(shared.select("half"), "half", "left_semi").select("id").distinct()
     places = bounded_broadcast(firsts.join(partnered, "id", "left_semi").select("id", F.inline(F.array("first"))))
-    candidates = lines.join(places, ["doc_id", "line_no"]).select("id", at.alias("first"), "line")
+    here = F.col("l.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("l.digest") == F.col("p.digest")) & (F.col("l.line_no") == F.col("p.line_no"))
+    candidates = lines.alias("l").join(places.alias("p"), here).select(
+        "id", F.struct("l.doc_id", "l.digest", "l.line_no").alias("first"), "line").checkpoint(eager=True)
     keyed = _shared(candidates.withColumn("key", F.explode(_variants(F.col("line")))), F.col("key"))
     a, b = keyed.alias("a"), keyed.alias("b")
     near_by_character = a.join(
@@ -146,8 +152,12 @@ def repeated_lines(docs: DataFrame, min_near_chars: int = 20, min_near_words: in
     near_by_word = frames.join(earliest, "frame").where("earliest < first").select("id")
     near = near_by_character.union(near_by_word).distinct().withColumn("near", F.lit(True))
 
-    known = firsts.join(near, "id", "left").where("n > 1 OR near")
-    return index.select("id", "at").join(known, "id").where("near OR at != first").select("at.doc_id", "at.line_no")
+    known = firsts.join(near, "id", "left").where("n > 1 OR near").checkpoint(eager=True)
+    frequent = bounded_broadcast(known.where(F.col("n") > FREQUENT))
+    places = index.select("id", "at")
+    found = places.join(frequent, "id").union(
+        places.join(frequent.select("id"), "id", "left_anti").join(known.where(F.col("n") <= FREQUENT), "id"))
+    return found.where("near OR at != first").select("at.*")
 
 
 def dedup_lines(docs: DataFrame, min_near_chars: int = 20, min_near_words: int = 8) -> DataFrame:
@@ -157,8 +167,10 @@ def dedup_lines(docs: DataFrame, min_near_chars: int = 20, min_near_words: int =
     repeated; a NULL text stays NULL.  Other columns stay as they are, but
     for one that is itself named ``n_removed``.
     """
-    gone = repeated_lines(docs, min_near_chars, min_near_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
-    joined = docs.drop("n_removed").join(gone.hint("shuffle_hash"), "doc_id", "left")
+    gone = repeated_lines(docs, min_near_chars, min_near_words).groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).agg(
+        F.collect_set("line_no").alias("_gone"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_digest"))
+    joined = docs.drop("n_removed").join(gone.hint("shuffle_hash"), same, "left")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]

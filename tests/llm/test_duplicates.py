@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -174,3 +175,39 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(d, d // 4) for d in leaks}
     assert {r.doc_id for r in decontamination.drop_contaminated(table, benchmark).collect()} == {d for d, _ in docs} - leaks
     assert decontamination.drop_contaminated(table, benchmark.limit(0)).count() == len(docs)
+
+
+def test_overlaps_equal_trying_every_alignment():
+    pick = random.Random(14)
+    vocabulary = [w.encode() for w in words(pick, 3000)]
+    items = [(i, pick.choices(vocabulary, k=n)) for i, n in enumerate([12, 13, 15, 20, 25, 50] * 5)]
+    passages = decontamination.Passages(items)
+    found = wanted = 0
+    for trial in range(400):
+        name, passage = pick.choice(items)
+        text = list(passage)
+        replaced = range(pick.randrange(5), len(text), 5) if trial % 2 else pick.sample(range(len(text)), len(text) // 5)
+        for i in replaced:
+            text[i] = b"replaced"
+        text = pick.choices(vocabulary, k=30) + text + pick.choices(vocabulary, k=30)
+        best = 0
+        for shift in range(-len(passage) + 1, len(text)):
+            first, last = max(0, -shift), min(len(passage), len(text) - shift)
+            same = np.array([passage[i] == text[i + shift] for i in range(first, last)])
+            start, end = decontamination.best_run(same)
+            if end - start >= 12 and same[start:end].sum() >= 0.8 * (end - start):
+                best = max(best, end - start)
+        hits = [hit for hit in passages.overlaps(text, 12, 0.8) if hit[0] == name]
+        assert best or not hits
+        wanted, found = wanted + bool(best), found + bool(best and hits)
+    assert wanted > 150 and found >= 0.99 * wanted
+
+
+def test_lines_of_rows_that_share_a_doc_id(spark):
+    repeated, own = "a line that both of them hold in full", "a line that nobody else has at all, ever"
+    rows = [(1, repeated), (2, f"{own}\n{repeated}"), (2, f"{repeated}\nand {own[:20]}"), (None, f"x\n{repeated}"), (3, "x"), (3, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((str(r.doc_id), r.text) for r in line_dedup.dedup_lines(docs).collect())
+    # A row without an id comes first; equal rows are one document.
+    assert got == sorted([("None", f"x\n{repeated}"), ("1", ""), ("2", own), ("2", f"and {own[:20]}"), ("3", ""), ("3", "")])
+    assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
