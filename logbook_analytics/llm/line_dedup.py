@@ -135,8 +135,8 @@ def repeated_lines(docs: DataFrame, min_near_chars: int = 20, min_near_words: in
     places = bounded_broadcast(firsts.join(partnered, "id", "left_semi").select("id", F.inline(F.array("first"))))
     here = F.col("l.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("l.digest") == F.col("p.digest")) & (F.col("l.line_no") == F.col("p.line_no"))
     candidates = lines.alias("l").join(places.alias("p"), here).select(
-        "id", F.struct("l.doc_id", "l.digest", "l.line_no").alias("first"), "line").checkpoint(eager=True)
-    keyed = _shared(candidates.withColumn("key", F.explode(_variants(F.col("line")))), F.col("key"))
+        "id", F.struct("l.doc_id", "l.digest", "l.line_no").alias("first"), "line", _variants(F.col("line")).alias("variants")).checkpoint(eager=True)
+    keyed = _shared(candidates.select("id", "first", "line", F.explode("variants").alias("key")), F.col("key"))
     a, b = keyed.alias("a"), keyed.alias("b")
     near_by_character = a.join(
         b,
