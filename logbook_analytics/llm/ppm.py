@@ -1,243 +1,203 @@
 """Language-model scores of documents: prediction by partial matching, and a word-frequency base.
 
-The model predicts a byte from up to five bytes before it.  The contexts form
-a trie whose counts come from all training texts.  A byte that its context
-has seen gets its share of the counts; the rest of the probability, estimated
-from the number of distinct bytes seen (escape method C of Moffat,
-"Implementing the PPM data compression scheme", 1990), goes to the next
-shorter context, in which bytes already tried are excluded.
-
-Contexts begin at the word, behind a mark for the text's group (its
-language, say).  So a word has the same code length wherever it stands, and
-both counting and scoring work on distinct words instead of all bytes.
-
-A sequence of bytes enters the finished trie when it makes up ``NODE_SHARE``
-of the training bytes, so each order has at most ``1 / NODE_SHARE`` of them,
-however large the corpus.  That bound is what allows the trie to be sent to
-every task; what rarer sequences would get is part of the escape.
-
-The base scores words by their frequency in the training texts.  Words
-frequent enough that few can be so are sent to the tasks, and all others are
-joined.
+The model predicts every byte of a text from the five before it, across
+words.  The contexts form a trie whose counts come from all training texts.
+A byte that its context has seen gets its share of the counts; the rest of
+the probability, estimated from the number of distinct bytes seen (escape
+method C of Moffat, "Implementing the PPM data compression scheme", 1990),
+goes to the next shorter context, in which bytes already tried are excluded.
+
+The trie is a pair of tables as large as the training texts make it.  The
+most frequent sequences, a bounded number, go to every task, which scores
+nearly all bytes on the spot.  All other sequences are looked up by joins.
+The base score treats words the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 5
-NODE_SHARE = 2.0**-22
+SHARED_CODES = 1 << 21  # most sequences that are sent to every task
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WHITE = "[\\x20\\x09-\\x0D]+"
 END = "\n"  # stands for the end of a text among its words; no word holds white space
+START = b"\n" * ORDER  # what the first bytes of a text are predicted from
 # A word is frequent when it makes up this share of all tokens; at most 1 / share words can.
 FREQUENT_SHARE = 1 / 500_000
 FREQUENT_CHARS = 64  # longer words are always joined
-REMEMBERED_WORDS = 300_000
-COUNTED_BYTES = 1 << 20
+PIECE = 1 << 21  # bytes handled at once
+ROWS = 200  # texts handled at once
+
 
+def tokens_of(text: str | None) -> list[bytes]:
+    """A text's words, A-Z in lower case, divided by ASCII white space, and its end."""
+    return [*(text or "").encode().lower().split(), b"\n"]
 
-def _codes(words: list[bytes], marks: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes to predict: each with the ``ORDER`` before it as one number, its place in the word from 1, its word."""
-    framed = [bytes([m]) + w + (b"" if w == b"\n" else b" ") for w, m in zip(words, marks)]
-    sizes = np.array([len(f) for f in framed], np.int64)
-    data = np.frombuffer(b"".join(framed), np.uint8).astype(np.int64)
+
+def _codes(parts: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.array([len(p) for p in parts], np.int64)
+    data = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64)
     codes = data.copy()
     for back in range(1, ORDER + 1):
         codes[back:] |= data[:-back] << 8 * back
-    word = np.repeat(np.arange(len(framed)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return codes[place > 0], place[place > 0], word[place > 0]
-
-
-def _last(codes: np.ndarray, n_bytes: int) -> np.ndarray:
-    return codes & ((1 << 8 * n_bytes) - 1)
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``wanted`` stand in the sorted ``keys``, and whether they do."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-class Trie:
-    """Base-10 logarithms of probabilities and escapes, by order."""
-
-    def __init__(self, nodes: list[tuple[np.ndarray, np.ndarray]], contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        """``nodes[k]``: codes of a context of ``k`` bytes and the next byte, with counts;
-        ``contexts[k]``: codes of contexts, with the sum of all their counts and the number of bytes seen."""
-        self.levels = []
-        shorter = None
-        for k, ((codes, n), (names, total, kinds)) in enumerate(zip(nodes, contexts)):
-            order, named = np.argsort(codes), np.argsort(names)
-            codes, n, names, weight = codes[order], n[order], names[named], (total + kinds)[named]
-            context, _ = _find(names, codes >> 8)
-            chance = n / weight[context] if len(codes) else np.zeros(0)
-            left = 1 - np.bincount(context, chance, len(names))
-            if shorter is None:
-                untried = 256.0 - np.bincount(context, minlength=len(names))
-            else:
-                tried = shorter[1][_find(shorter[0], _last(codes, k))[0]] if len(codes) else chance
-                untried = 1 - np.bincount(context, tried, len(names))
-            escape = left / np.maximum(untried, 1e-12)
-            self.levels.append((codes, np.log10(chance), names, np.log10(escape)))
-            shorter = codes, chance
-
-    def predict(self, codes: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """The log10 probability of each code's last byte after the ones before it, of which ``place`` are known."""
-        logs, open_at = np.zeros(len(codes)), np.arange(len(codes))
-        for k in range(ORDER, -1, -1):
-            keys, chances, names, escapes = self.levels[k]
-            due = place[open_at] >= k
-            mine, later = open_at[due], open_at[~due]
-            at, found = _find(keys, _last(codes[mine], k + 1))
-            logs[mine[found]] += chances[at[found]]
-            missed = mine[~found]
-            at, found = _find(names, _last(codes[missed] >> 8, k))
-            logs[missed[found]] += escapes[at[found]]
-            open_at = np.concatenate([missed, later])
-            if k == 0:
-                logs[missed[~found]] -= np.log10(256)  # nothing was learned at all
-        return logs
-
-    def scores(self, words: list[bytes], marks: list[int]) -> np.ndarray:
-        """The log10 probability of each word, its end included."""
-        codes, place, word = _codes(words, marks)
-        return np.bincount(word, self.predict(codes, place), len(words))
+    due = np.ones(len(data), bool)
+    due[((np.cumsum(sizes) - sizes)[:, None] + np.arange(ORDER)).ravel()] = False
+    return codes[due], np.repeat(owners, sizes)[due]
+
+
+def predicted(texts: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All bytes to predict, about ``PIECE`` at a time: each with the ``ORDER`` before it as one number, and its text's place."""
+    parts, owners, held = [], [], 0
+    for i, tokens in enumerate(texts):
+        framed = START + b" ".join(tokens)
+        for at in range(0, len(framed) - ORDER, PIECE):
+            parts.append(framed[at:at + PIECE + ORDER])
+            owners.append(i)
+            held += len(parts[-1])
+            if held >= PIECE:
+                yield _codes(parts, owners)
+                parts, owners, held = [], [], 0
+    if parts:
+        yield _codes(parts, owners)
 
 
 def _count_codes(batches):
-    """For each order, how often each context and next byte occur in ``mark, word, n`` rows."""
-    words, marks, weights, held = [], [], [], 0
-
-    def counted():
-        codes, place, word = _codes(words, marks)
-        each = np.array(weights, np.float64)[word]
-        parts = []
-        for k in range(ORDER + 1):
-            due = place >= k
-            seen, which = np.unique(_last(codes[due], k + 1), return_inverse=True)
-            parts.append((np.full(len(seen), k, np.int32), seen, np.bincount(which, each[due], len(seen)).astype(np.int64)))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["k", "code", "n"])
-
     for batch in batches:
-        for mark, word, n in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            words.append(word.encode())
-            marks.append(mark)
-            weights.append(n)
-            held += len(words[-1])
-            if held >= COUNTED_BYTES:
-                yield counted()
-                words, marks, weights, held = [], [], [], 0
-    if words:
-        yield counted()
-
-
-def train(words: DataFrame) -> Trie:
-    """The trie of ``mark, word, n``: how often each word occurs in texts with each mark (0 to 255)."""
-    counts = words.select("mark", "word", "n").mapInArrow(_count_codes, "k int, code bigint, n bigint").groupBy(
-        "k", "code").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    least = max(1, (counts.where("k = 0").agg(F.sum("n")).first()[0] or 0) * NODE_SHARE)
-    contexts = counts.groupBy("k", F.shiftright("code", 8).alias("name")).agg(
-        F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds")).where(F.col("total") >= least)
-    tables = counts.where(F.col("n") >= least).toArrow(), contexts.toArrow()
-    by_order = []
-    for table in tables:
-        k, *columns = (c.to_numpy() for c in table.columns)
-        by_order.append([tuple(c[k == i] for c in columns) for i in range(ORDER + 1)])
-    return Trie(*by_order)
+        for codes, _ in predicted(tokens_of(t.as_py()) for t in batch.column(0)):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(codes, return_counts=True)], ["code", "n"])
 
 
-def words(text: Column | str) -> Column:
-    """The words of a text, A-Z in lower case, divided by ASCII white space; NULL has none."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), WHITE), lambda w: w != "")
+def _last(code: str, n_bytes: str) -> Column:
+    return F.expr(f"{code} & (shiftleft(1L, 8 * ({n_bytes})) - 1)")
 
 
-class _Known:
-    """Scores of the words met so far, by mark."""
+def learn(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The trie of the column ``text``, as its nodes and its contexts.
 
-    def __init__(self, trie: Trie, base: dict[bytes, float]):
-        self.trie, self.base = trie, base
-        self.clear()
+    Nodes are ``k, code, n, chance``: how often a byte follows a context of
+    ``k`` bytes, and its probability there; ``code`` holds the bytes of both.
+    Contexts are ``k, name, escape``: what the probability in the next shorter
+    context is multiplied by for a byte that this one has not seen.
+    """
+    orders = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("k")
+    longest = texts.select("text").mapInArrow(_count_codes, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    nodes = longest.select("code", "n", orders).groupBy("k", _last("code", "k + 1").alias("code")).agg(F.sum("n").alias("n"))
+    # A context is followed by 256 different bytes at most, and a sequence extended to the left in as many ways.
+    context = "OVER (PARTITION BY k, name)"
+    nodes = nodes.withColumn("name", F.shiftright("code", 8)).selectExpr(
+        "k", "code", "name", "n", f"n / (sum(n) {context} + count(1) {context}) AS chance",
+        f"count(1) {context} / (sum(n) {context} + count(1) {context}) AS unseen").checkpoint(eager=True)
+    shorter = nodes.select((F.col("k") + 1).alias("k"), F.col("code").alias("suffix"), F.col("chance").alias("tried"))
+    contexts = nodes.withColumn("suffix", _last("code", "k")).join(shorter, ["k", "suffix"], "left").groupBy("k", "name").agg(
+        (F.first("unseen") / F.greatest(1 - F.sum(F.coalesce("tried", F.lit(1 / 256))), F.lit(1e-12))).alias("escape"))
+    return nodes.drop("name", "unseen"), contexts.checkpoint(eager=True)
+
+
+def look_up(codes: DataFrame, nodes: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``code, log``: the log10 probability of the last byte of each distinct ``code`` after the ones before it."""
+    each = codes.select("code", F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("k")).select(
+        "code", "k", _last("code", "k + 1").alias("part")).withColumn("name", F.shiftright("part", 8))
+    nodes, found = nodes.select("k", F.col("code").alias("part"), "chance"), None
+    # All codes share the few shortest contexts (65,792 nodes at most), so these are sent to them.
+    for some, send in (("k < 2", F.broadcast), ("k >= 2", lambda table: table)):
+        met = each.where(some).join(send(nodes.where(some)), ["k", "part"], "left").join(send(contexts.where(some)), ["k", "name"], "left")
+        found = met if found is None else found.unionByName(met)
+    # A sequence that was seen was seen without its first byte, too: the escapes are those of all longer contexts.
+    escapes = F.sum(F.when(F.col("chance").isNull(), F.log10(F.coalesce("escape", F.lit(1.0)))).otherwise(0.0))
+    seen = F.max_by(F.log10("chance"), F.when(F.col("chance").isNotNull(), F.col("k")))
+    return found.groupBy("code").agg((escapes + F.coalesce(seen, F.lit(float(-np.log10(256))))).alias("log"))
+
+
+def most_frequent(nodes: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The longest sequences in order with the logarithms of their chances: those above a frequency that ``most`` reach."""
+    longest = nodes.where(F.col("k") == ORDER)
+    sizes = longest.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()
+    least, held = None, 0
+    for size, count in sizes:
+        held += count
+        if held > most:
+            break
+        least = 2**size
+    if least is None:
+        return np.zeros(0, np.int64), np.zeros(0)
+    table = longest.where(F.col("n") >= least).select("code", F.log10("chance").alias("log")).toArrow()
+    codes, logs = (c.to_numpy() for c in table.columns)
+    order = np.argsort(codes)
+    return codes[order], logs[order]
 
-    def clear(self) -> None:
-        self.number: dict[int, dict[bytes, int]] = {}
-        self.logs = self.bases = np.zeros(0)
 
-    def learn(self, texts: list[list[bytes]], marks: list[int]) -> None:
-        if len(self.logs) > REMEMBERED_WORDS:
-            self.clear()
-        new: dict[tuple[bytes, int], None] = {}
-        for tokens, mark in zip(texts, marks):
-            known = self.number.setdefault(mark, {})
-            new.update(dict.fromkeys((w, mark) for w in set(tokens) if w not in known))
-        if new:
-            for i, (w, mark) in enumerate(new, len(self.logs)):
-                self.number[mark][w] = i
-            self.logs = np.concatenate([self.logs, self.trie.scores(*map(list, zip(*new)))])
-            self.bases = np.concatenate([self.bases, [self.base.get(w, np.nan) for w, _ in new]])
+def words(text: Column | str) -> Column:
+    """The words of a text, A-Z in lower case, divided by ASCII white space; NULL has none."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), WHITE), lambda w: w != "")
 
 
-def score(docs: DataFrame, training: Column, group: Column | None = None) -> DataFrame:
+def score(docs: DataFrame, training: Column, shared_codes: int = SHARED_CODES) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
     The rows of which ``training`` is true teach both models.  Both see a text
     as its words in lower case and one end.  ``score`` is the log10
-    probability of the text and its ``group`` (NULL is a group, too) by the
-    byte model.  ``base_score`` adds up ``log10((c + 0.1) / (N + 0.1 (V + 1)))``
-    over the words and the end, where ``c`` counts the token, ``N`` all and
-    ``V`` the distinct tokens in training; ``n_known`` counts tokens with
-    ``c > 0``.  A NULL text counts as empty.  Without training rows every byte
-    is as likely as any other.
+    probability of the text by the byte model.  ``base_score`` adds up
+    ``log10((c + 0.1) / (N + 0.1 (V + 1)))`` over the words and the end, where
+    ``c`` counts the token, ``N`` all and ``V`` the distinct tokens in
+    training; ``n_known`` counts tokens with ``c > 0``.  A NULL text counts as
+    empty.  Without training rows every byte is as likely as any other.
+    Rows with the same ``doc_id`` are scored each.  ``shared_codes`` bounds
+    what is sent to the tasks and has no effect on the result.
     """
-    mark = F.lit(0) if group is None else F.pmod(F.crc32(F.coalesce(group.cast("string"), F.lit(""))), F.lit(256)).cast("int")
-    docs = docs.select("doc_id", "text", mark.alias("mark"), training.alias("taught"))
-    tokens = F.array_append(words("text"), F.lit(END))
-    by_mark = docs.where("taught").select("mark", F.explode(tokens).alias("word")).groupBy("mark", "word").agg(
+    docs = docs.select("doc_id", "text", training.alias("taught"))
+    taught = docs.where("taught")
+    counts = taught.select(F.explode(F.array_append(words("text"), F.lit(END))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    counts = by_mark.groupBy("word").agg(F.sum("n").alias("n")).checkpoint(eager=True)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scale = total + 0.1 * (distinct + 1)
     is_frequent = (F.col("n") >= max(1, total * FREQUENT_SHARE)) & (F.char_length("word") <= FREQUENT_CHARS)
     frequent = {w.encode(): float(np.log10((n + 0.1) / scale)) for w, n in counts.where(is_frequent).collect()}
-    n_texts = {m: n for m, n in by_mark.where(F.col("word") == END).select("mark", "n").collect()}
-    group_log = [0.0 if group is None else float(np.log10((n_texts.get(m, 0) + 1) / (sum(n_texts.values()) + 256))) for m in range(256)]
-    shared = docs.sparkSession.sparkContext.broadcast((train(by_mark), frequent, group_log))
+    nodes, contexts = learn(taught)
+    shared = docs.sparkSession.sparkContext.broadcast((*most_frequent(nodes, shared_codes), frequent))
 
     def scored(batches):
-        trie, base, group_logs = shared.value
-        known = _Known(trie, base)
+        keys, chances, base = shared.value
         for batch in batches:
-            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
-                marks = part.column(2).to_pylist()
-                texts = [(t.as_py() or "").encode().lower().split() + [b"\n"] for t in part.column(1)]
-                known.learn(texts, marks)
+            for part in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
+                texts = [tokens_of(t.as_py()) for t in part.column(1)]
+                logs, open_codes, open_texts = np.zeros(len(texts)), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                for codes, owners in predicted(texts):
+                    at = np.minimum(np.searchsorted(keys, codes), len(keys) - 1)
+                    found = keys[at] == codes if len(keys) else np.zeros(len(codes), bool)
+                    logs += np.bincount(owners[found], chances[at[found]], len(texts))
+                    open_codes.append(codes[~found])
+                    open_texts.append(owners[~found])
+                bounds = np.searchsorted(np.concatenate(open_texts), np.arange(len(texts) + 1)).astype(np.int32)
                 rows = []
-                for words_of, m in zip(texts, marks):
-                    at = np.fromiter(map(known.number[m].__getitem__, words_of), np.int64, len(words_of))
-                    bases = known.bases[at]
+                for tokens in texts:
+                    bases = np.fromiter(map(base.get, tokens, repeat(np.nan)), np.float64, len(tokens))
                     rare = np.flatnonzero(np.isnan(bases))
-                    rows.append((len(at), len(at) - len(rare), np.nansum(bases), known.logs[at].sum() + group_logs[m],
-                                 [words_of[i].decode() for i in rare]))
+                    rows.append((len(tokens), len(tokens) - len(rare), np.nansum(bases), [tokens[i].decode() for i in rare]))
+                n_tokens, n_known, bases, rare = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), (
-                        pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()))))],
-                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                    [part.column(0), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(bases, pa.float64()),
+                     pa.array(logs), pa.array(rare, pa.list_(pa.string())), pa.ListArray.from_arrays(bounds, np.concatenate(open_codes))],
+                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "open"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    partly = docs.select("doc_id", "text", "mark").mapInArrow(
-        scored, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double, rare array<string>",
+    partly = docs.select("doc_id", "text").mapInArrow(
+        scored, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double, rare array<string>, open array<bigint>",
     ).withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    rare = partly.select("row", F.explode("rare").alias("word")).join(counts.where(~is_frequent), "word", "left")
     n = F.coalesce("n", F.lit(0))
-    rest = rare.groupBy("row").agg(F.sum(F.log10((n + 0.1) / F.lit(scale))).alias("more"), F.count("n").alias("met"))
-    return partly.drop("rare").join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("met", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
+    of_words = partly.select("row", F.explode("rare").alias("word")).join(counts.where(~is_frequent), "word", "left").groupBy("row").agg(
+        F.sum(F.log10((n + 0.1) / F.lit(scale))).alias("more_base"), F.count("n").alias("more_known"))
+    left = partly.select("row", F.explode("open").alias("code")).groupBy("row", "code").agg(F.count(F.lit(1)).alias("times"))
+    of_bytes = left.join(look_up(left.select("code").distinct(), nodes, contexts), "code").groupBy("row").agg(
+        F.sum(F.col("times") * F.col("log")).alias("more_score"))
+    plus = lambda column, more, none: (F.col(column) + F.coalesce(more, F.lit(none))).alias(column)
+    return partly.drop("rare", "open").join(of_words, "row", "left").join(of_bytes, "row", "left").select(
+        "doc_id", "n_tokens", plus("n_known", "more_known", 0), F.lit(total).cast("bigint").alias("train_tokens"),
+        plus("base_score", "more_base", 0.0), plus("score", "more_score", 0.0))

@@ -72,15 +72,46 @@ def test_long_and_short_runs_merge_alike(monkeypatch):
     assert [tool.split(w, "k") for w in words] == short
 
 
+def plain_log(taught: list[bytes], context: bytes, byte: int) -> float:
+    """The log10 probability of a byte, counted anew for every context."""
+    def chances(context: bytes) -> dict[int, float]:
+        n = Counter(t[i + len(context)] for t in taught for i in range(ppm.ORDER - len(context), len(t) - len(context))
+                    if t.startswith(context, i))
+        weight = sum(n.values()) + len(n)
+        shorter = chances(context[1:]) if context else dict.fromkeys(range(256), 1 / 256)
+        if not n:
+            return shorter
+        escape = len(n) / weight / (1 - sum(shorter[b] for b in n))
+        return {b: n[b] / weight if b in n else escape * shorter[b] for b in range(256)}
+
+    return np.log10(chances(context)[byte])
+
+
+def test_byte_scores_match_a_plain_count(spark):
+    texts = ["the cat sat on the mat", "The  cat\nate", None, "then the thin hat é", "the hat sat", "zebra cat \u00e9\u00e9", "mat the on sat cat the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    framed = [ppm.START + b" ".join(ppm.tokens_of(t)) for t in texts]
+    want = {i: sum(plain_log(framed[:4], f[j - ppm.ORDER:j], f[j]) for j in range(ppm.ORDER, len(f))) for i, f in enumerate(framed)}
+    for shared in (0, 10, ppm.SHARED_CODES):  # whatever is sent to the tasks, rare sequences count in full
+        got = {r.doc_id: r.score for r in ppm.score(docs, F.col("doc_id") < 4, shared).collect()}
+        assert got == pytest.approx(want)
+    assert got[0] > got[6]  # the same words in another order
+
+
 def test_probabilities_of_the_next_byte_add_up_to_one(spark):
-    words = [(1, "then", 7), (1, "the", 30), (1, "there", 5), (2, "thé", 2), (1, "\n", 9)]
-    trie = ppm.train(spark.createDataFrame(words, "mark int, word string, n bigint"))
-
-    for context in (b"\x01", b"\x01the", b"\x01ther", b"\x02th", b"\x01zz", b"\x09", b"\x01xthe"):
-        codes = np.array([int.from_bytes((context + bytes([b]))[-6:]) for b in range(256)])
-        chances = 10 ** trie.predict(codes, np.full(256, len(context)))
-        assert chances.sum() == pytest.approx(1), context
-        assert (chances > 0).all()
+    trie = ppm.learn(spark.createDataFrame([("then the there",), ("th\u00e9 the",)], "text string"))
+    contexts = [b"\n\n\n\n\n", b"n the", b"zzzzz", b"xxthe", b" ther"]
+    codes = [(int.from_bytes(c + bytes([b])),) for c in contexts for b in range(256)]
+    logs = {r.code: r.log for r in ppm.look_up(spark.createDataFrame(codes, "code bigint"), *trie).collect()}
+    for c in contexts:
+        assert sum(10 ** logs[int.from_bytes(c + bytes([b]))] for b in range(256)) == pytest.approx(1), c
+
+
+def test_long_texts_are_read_in_pieces(monkeypatch):
+    texts = [ppm.tokens_of(t) for t in ("ab cd " * 30, None, "x" * 50, "end")]
+    whole = [np.concatenate(c) for c in zip(*ppm.predicted(texts))]
+    monkeypatch.setattr(ppm, "PIECE", 7)
+    assert all((a == np.concatenate(b)).all() for a, b in zip(whole, zip(*ppm.predicted(texts))))
 
 
 def test_scores_match_a_count_by_hand(spark):
