@@ -42,7 +42,9 @@ BOILERPLATE_NAMES = frozenset(
     "dialog disqus footer form header menu modal nav navbar navigation newsletter notice pagination popup promo "
     "related replies reply select share sharing sidebar signup social sponsor sponsored subscribe toolbar".split())
 
-NAMED = 4.0  # log-odds that a telling name adds
+# Log-odds that a telling name adds.  Content names also stand on frames around whole pages; a boilerplate name
+# outweighs the best form (3) and ties to content on both sides (3), so an advert amid an article goes.
+NAMED = {1: 4.0, 0: 0.0, -1: -7.0}
 ADJACENT, SAME_ELEMENT = 0.5, 1.0  # what it costs to part two blocks
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -138,9 +140,12 @@ def fit_form(pages: DataFrame, max_pages: int = 2_000, steps: int = 300) -> list
     least hash of ``page_id``, whose elements' names say what they are.
     Without such blocks of both kinds all weights are zero.
     """
-    sample = pages.select("page_id", "html").where("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id")
+    known = pages.where("html IS NOT NULL")
+    picked = known.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    # Ids are picked first, so whole pages only move when they are in the sample; a repeated id gives one page.
+    sample = known.join(F.broadcast(picked), "page_id").groupBy("page_id").agg(F.min("html").alias("html"))
     examples = F.arrow_udf(_examples, "array<array<double>>")
-    told = sample.limit(max_pages).select(F.explode(examples("html")).alias("x")).groupBy("x").agg(
+    told = sample.select(F.explode(examples("html")).alias("x")).groupBy("x").agg(
         F.count(F.lit(1)).alias("n")).toPandas()
     if not len(told):
         return [0.0] * 6
@@ -214,10 +219,10 @@ def cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
 def main_text(page: str, weights: list[float]) -> str:
     """The content blocks of one page, a line each."""
     found = blocks(page)
-    gains = [NAMED * b.named + float(np.clip(np.dot(weights, features(b)), -3, 3)) for b in found]
+    gains = [NAMED[b.named] + float(np.clip(np.dot(weights, features(b)), -3, 3)) for b in found]
     edges, latest = [], {}
     for i, block in enumerate(found):
-        if i and block.named == found[i - 1].named:
+        if i:
             edges.append((i - 1, i, ADJACENT))
         if block.element in latest:
             edges.append((latest[block.element], i, SAME_ELEMENT))

@@ -63,6 +63,24 @@ def test_main_text_of_a_page(spark):
     assert main_text.extract_pages(pages.limit(0)).count() == 0
 
 
+FORM = [-0.7, 0.7, 1.4, -2.3, 0.2, 0.1]  # plausible weights of a block's form
+LONG = "The wind went round to the north in the night, and by the morning the ship had lost two sails, a boat and her cook. "
+
+
+def test_adverts_and_comments_amid_an_article_go():
+    for name in ("ad", "comment"):
+        page = f"<article><p>{LONG * 3}</p><p class={name}>{LONG * 2}Buy!</p><p>{LONG}</p></article>"
+        assert main_text.main_text(page, FORM) == f"{(LONG * 3).strip()}\n{LONG.strip()}"
+
+
+def test_the_cut_keeps_a_short_paragraph_that_its_form_would_lose():
+    page = f"<div><a href=x>Home</a></div><div><a href=y>Ports</a></div><div><p>{LONG * 3}</p><p>Lost.</p><p>{LONG * 3}</p></div>"
+    found = main_text.blocks(page)
+    alone = [sum(w * x for w, x in zip(FORM, main_text.features(b))) > 0 for b in found]
+    assert alone == [False, False, True, False, True] and not any(b.named for b in found)
+    assert main_text.main_text(page, FORM).split("\n") == [b.text for b in found[2:]]
+
+
 def test_conversations_read_back_as_written(spark):
     odd = ["<|end|>", "<\\|end|>", "a<|", None, "", "<|start|>user<|message|>hi<|end|>", "é😀", "x" * 50_000]
     rows = [(c, t, ("user", "assistant", None)[(c + t) % 3], odd[(3 * c + t) % len(odd)]) for c in range(6) for t in range(8)]
