@@ -71,7 +71,9 @@ def predicted(texts: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.nda
 def _count_codes(batches):
     for batch in batches:
         for codes, _ in predicted(tokens_of(t.as_py()) for t in batch.column(0)):
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(codes, return_counts=True)], ["code", "n"])
+            codes.sort()
+            starts = np.flatnonzero(np.diff(codes, prepend=-1))
+            yield pa.RecordBatch.from_arrays([pa.array(codes[starts]), pa.array(np.diff(starts, append=len(codes)))], ["code", "n"])
 
 
 def _last(code: str, n_bytes: str) -> Column:
@@ -133,6 +135,34 @@ def most_frequent(nodes: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     return codes[order], logs[order]
 
 
+class SharedCodes:
+    """The logarithms of the sequences that every task knows.
+
+    Most are found at the slot that their hash names; those that share a slot
+    with another one are searched for.
+    """
+
+    def __init__(self, keys: np.ndarray, logs: np.ndarray):
+        self.keys, self.logs = keys, logs
+        self.shift = np.uint64(64 - max(1, 4 * len(keys)).bit_length())
+        self.slots = np.full(1 << 64 - int(self.shift), -1, np.int32)
+        self.slots[self._slot(keys)] = np.arange(len(keys))
+
+    def _slot(self, codes: np.ndarray) -> np.ndarray:
+        return (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithm of each code, 0 where it is not known, and whether it is."""
+        if not len(self.keys):
+            return np.zeros(len(codes)), np.zeros(len(codes), bool)
+        at = self.slots[self._slot(codes)]
+        found = self.keys[at] == codes
+        others = np.flatnonzero(~found & (at >= 0))
+        at[others] = np.minimum(np.searchsorted(self.keys, codes[others]), len(self.keys) - 1)
+        found[others] = self.keys[at[others]] == codes[others]
+        return np.where(found, self.logs[at], 0.0), found
+
+
 def words(text: Column | str) -> Column:
     """The words of a text, A-Z in lower case, divided by ASCII white space; NULL has none."""
     text = F.col(text) if isinstance(text, str) else text
@@ -164,22 +194,22 @@ def score(docs: DataFrame, training: Column, shared_codes: int = SHARED_CODES) -
     shared = docs.sparkSession.sparkContext.broadcast((*most_frequent(nodes, shared_codes), frequent))
 
     def scored(batches):
-        keys, chances, base = shared.value
+        *longest, base = shared.value
+        known = SharedCodes(*longest)
         for batch in batches:
             for part in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
                 texts = [tokens_of(t.as_py()) for t in part.column(1)]
                 logs, open_codes, open_texts = np.zeros(len(texts)), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
                 for codes, owners in predicted(texts):
-                    at = np.minimum(np.searchsorted(keys, codes), len(keys) - 1)
-                    found = keys[at] == codes if len(keys) else np.zeros(len(codes), bool)
-                    logs += np.bincount(owners[found], chances[at[found]], len(texts))
+                    each, found = known.find(codes)
+                    logs += np.bincount(owners, each, len(texts))
                     open_codes.append(codes[~found])
                     open_texts.append(owners[~found])
                 bounds = np.searchsorted(np.concatenate(open_texts), np.arange(len(texts) + 1)).astype(np.int32)
                 rows = []
                 for tokens in texts:
                     bases = np.fromiter(map(base.get, tokens, repeat(np.nan)), np.float64, len(tokens))
-                    rare = np.flatnonzero(np.isnan(bases))
+                    rare = np.flatnonzero(np.isnan(bases)).tolist()
                     rows.append((len(tokens), len(tokens) - len(rare), np.nansum(bases), [tokens[i].decode() for i in rare]))
                 n_tokens, n_known, bases, rare = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
