@@ -7,11 +7,17 @@ aggregations over the table of distinct routes.  Each step is stored with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import places, route_edges
 
+LINKS_PER_TASK = 500_000
+
 
 def _reliable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -70,29 +76,56 @@ def strongly_connected_places(obs: DataFrame) -> DataFrame:
     return groups.join(names, "component").select("place", F.col("name").alias("component"), "component_size")
 
 
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``place, core`` from all links ``place, near, core`` of some places, ``core`` being what ``near`` can have at most.
+
+    Places with a link between them are settled against each other here,
+    so that few rounds over the whole network are needed.
+    """
+    held = [b for b in batches if b.num_rows]
+    if not held:
+        return
+    links = pa.Table.from_batches(held).sort_by("place")
+    near, most = links["near"].to_numpy(), links["core"].to_numpy()
+    own, start, group = np.unique(links["place"].to_numpy(), return_index=True, return_inverse=True)
+    at = np.minimum(np.searchsorted(own, near), len(own) - 1)
+    here, nth, width = own[at] == near, np.arange(len(near)) - start[group] + 1, int(most.max()) + 1
+    while True:
+        falling = width - 1 - np.sort(group * width + width - 1 - most) % width
+        core = np.maximum.reduceat(np.minimum(falling, nth), start)
+        now = np.where(here, np.minimum(most, core[at]), most)
+        if np.array_equal(now, most):
+            break
+        most = now
+    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(core)], ["place", "core"])
+
+
 def place_cores(obs: DataFrame) -> DataFrame:
     """``place, core``: the greatest ``k`` with a set around the place in which all have ``k`` neighbours.
 
     Each place starts with its number of neighbours and then takes the
     greatest ``h`` for which ``h`` neighbours have ``h`` or more, until nothing
-    changes (Lu et al., "The H-index of a Network Node", 2016).  Places with
-    only self-loops have core 0.
+    changes (Lu et al., "The H-index of a Network Node", 2016).  Each task
+    repeats this among its own places before values are exchanged (Montresor
+    et al., "Distributed k-Core Decomposition", 2013).  Places with only
+    self-loops have core 0.
     """
     edges = _reliable(route_edges(obs).select("origin", "destination"))
-    apart = edges.where("origin != destination")
-    links = _reliable(apart.union(apart.select("destination", "origin")).distinct())
-    cores = _reliable(links.groupBy(F.col("origin").alias("place")).agg(F.count(F.lit(1)).alias("core")))
-    total = cores.agg(F.sum("core")).first()[0]
-    falling = Window.partitionBy("place").orderBy(F.desc("value"))
-    while total is not None:
-        # A neighbour's value counts up to the place's own, so a place with many neighbours has few rows.
-        a, b = cores.alias("a"), cores.alias("b")
-        values = links.join(a, F.col("origin") == F.col("a.place")).join(b, F.col("destination") == F.col("b.place")).groupBy(
-            "a.place", F.least("a.core", "b.core").alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        cores = _reliable(values.select("place", F.least("value", F.sum("n").over(falling)).alias("h")).groupBy("place").agg(
-            F.max("h").alias("core")))
+    names = _reliable(places(edges).withColumn("id", F.monotonically_increasing_id()))
+    a, b = names.alias("a"), names.alias("b")
+    apart = edges.where("origin != destination").join(a, F.col("origin") == F.col("a.place")).join(
+        b, F.col("destination") == F.col("b.place")).select(F.col("a.id").alias("place"), F.col("b.id").alias("near"))
+    links = _reliable(apart.union(apart.select("near", "place")).distinct())
+    n_tasks = 1 + links.count() // LINKS_PER_TASK
+    cores = links.groupBy("place").agg(F.count(F.lit(1)).alias("core"))
+    total = None
+    while True:
+        near = cores.withColumnRenamed("place", "near")
+        cores = _reliable(links.join(near, "near").select("place", "near", "core").repartition(n_tasks, "place").mapInArrow(
+            _settled, "place bigint, core bigint"))
         now = cores.agg(F.sum("core")).first()[0]
         if now == total:  # values only fall
             break
         total = now
-    return places(edges).join(cores, "place", "left").select("place", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+    return names.join(cores.withColumnRenamed("place", "id"), "id", "left").select(
+        "place", F.coalesce("core", F.lit(0)).cast("int").alias("core"))

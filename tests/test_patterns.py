@@ -162,6 +162,13 @@ def test_groups_and_cores_of_small_networks(spark):
     check_groups_and_cores(obs_df(spark, []))
 
 
+def test_cores_of_places_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cohesion, "LINKS_PER_TASK", 10)
+    pick = random.Random(3)
+    rows = [(pick.randrange(30), int(pick.random() ** 2 * 30)) for _ in range(150)] + [(i, i + 1) for i in range(40, 60)]
+    check_groups_and_cores(obs_df(spark, [("1", None, None, None, None, f"p{a}", f"p{b}") for a, b in rows]))
+
+
 def test_entries_are_linked_to_their_records(spark, monkeypatch):
     pick = random.Random(6)
     nations, places = [f"n{i}" for i in range(8)], [f"p{i}" for i in range(40)]
