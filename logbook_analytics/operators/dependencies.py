@@ -2,17 +2,24 @@
 
 The exceptions from "X determines Y" are the records outside the most
 frequent Y of each X (Kivinen and Mannila, "Approximate Inference of
-Functional Dependencies from Relations", 1995).  Counts of the values of two
-and of three fields together answer all questions with one and with two
-determining fields, so each combination is counted once and used two or
-three times.
+Functional Dependencies from Relations", 1995).
+
+Records that share a field's value are brought together once for each field.
+There the rules with this field in their determinant are judged, by sorting
+numbers that stand for combinations of values.  A value that very many
+records share is not brought together.  Two determining values are judged
+where the rarer one's records are; if both are frequent, their records are
+counted in parts and the counts are added up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import OBS_COLUMNS
@@ -20,6 +27,94 @@ from .cleaning import CLEAN_LOGBOOK_SQL, clean_logbook
 from .feed import base_records
 
 FIELDS = OBS_COLUMNS[1:]
+# Two determining fields are judged where the first of them in this order brings records together, unless its
+# value is frequent: fields with many values come first.
+BY_SPREAD = ["VoyageFrom", "VoyageTo", "ProbTair", "Year", "Remarks", "Day", "Nationality", "Month"]
+DETERMINANTS = [*[(f,) for f in BY_SPREAD], *combinations(BY_SPREAD, 2)]
+RULES = [(x, y) for x in DETERMINANTS for y in FIELDS if y not in x]
+NUMBER = {rule: i for i, rule in enumerate(RULES)}
+# A value is frequent if more records than this, or than this share of them, have it.
+FREQUENT, FREQUENT_SHARE = 2_000_000, 0.02
+ROWS_PER_TASK = 250_000
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal numbers begin."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+
+
+def _encoded(table: pa.Table, frequent: dict[str, list[int]]) -> tuple[dict[str, np.ndarray], ...]:
+    """Per field: its distinct values, their places for each row, and which rows have a frequent value."""
+    distinct, codes, hot = {}, {}, {}
+    for f in FIELDS:
+        encoded = table[f].combine_chunks().dictionary_encode()
+        distinct[f], codes[f] = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+        hot[f] = np.isin(distinct[f], frequent[f])[codes[f]]
+    return distinct, codes, hot
+
+
+def _combinations(distinct: dict[str, np.ndarray], codes: dict[str, np.ndarray], x: tuple[str, ...], rows: np.ndarray) -> Iterator[tuple]:
+    """For each rule with the determinant ``x``, among ``rows`` (at least one): its number, and for each combination of values
+    a row with its determining values, its dependent value, how many rows have it, and where the next determining values begin."""
+    key = codes[x[0]][rows] if len(x) == 1 else codes[x[0]][rows] * len(distinct[x[1]]) + codes[x[1]][rows]
+    order = np.argsort(key)
+    begin = _starts(key[order])
+    group = np.repeat(np.arange(len(begin)), np.diff(begin, append=len(key)))
+    rows = rows[order]
+    for y in FIELDS:
+        if y not in x:
+            both = np.sort(group * len(distinct[y]) + codes[y][rows])
+            runs = _starts(both)
+            of, value = np.divmod(both[runs], len(distinct[y]))
+            yield NUMBER[x, y], rows[begin[of]], distinct[y][value], np.diff(runs, append=len(both)), _starts(of)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[pa.Table]:
+    """The batches as tables of at least ``most`` rows, or as one."""
+    held, n = [], 0
+    for batch in batches:
+        held, n = [*held, batch], n + batch.num_rows
+        if most and n >= most:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.Table.from_batches(held)
+
+
+def _exceptions(frequent: dict[str, list[int]]):
+    """A function that gives ``rule, n_exceptions`` among records that lie together by their value of ``field``."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches):
+            distinct, codes, hot = _encoded(table, frequent)
+            fields, found = table["field"].to_numpy(), []
+            for x in DETERMINANTS:
+                for i, field in enumerate(x):  # the second field's records are used where the first one's value is frequent
+                    here = fields == FIELDS.index(field)
+                    rows = np.flatnonzero(here & hot[x[0]] if i else here)
+                    if len(rows):
+                        found += [(rule, len(rows) - int(np.maximum.reduceat(n, begin).sum()))
+                                  for rule, _, _, n, begin in _combinations(distinct, codes, x, rows)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["rule", "n_exceptions"])
+
+    return judge
+
+
+def _counted(frequent: dict[str, list[int]]):
+    """A function that gives ``rule, a, b, value, n``: how many records have the frequent values ``a, b`` and a dependent value."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches, FREQUENT):
+            distinct, codes, hot = _encoded(table, frequent)
+            for x in DETERMINANTS:
+                rows = np.flatnonzero(hot[x[0]] & hot[x[-1]])
+                if len(rows):
+                    for rule, row, value, n, _ in _combinations(distinct, codes, x, rows):
+                        a, b = (distinct[f][codes[f][row]] for f in (x[0], x[-1]))
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (np.full(len(n), rule), a, b, value, n)],
+                                                         ["rule", "a", "b", "value", "n"])
+
+    return count
 
 
 def field_dependencies(obs: DataFrame) -> DataFrame:
@@ -27,31 +122,29 @@ def field_dependencies(obs: DataFrame) -> DataFrame:
 
     Fields are compared as cleaned, one record per RecID; NULL equals NULL.
     """
-    # Two hashes stand for a value (96 bits), so that long remarks are not copied into every combination.
-    clean = clean_logbook(base_records(obs)).select(*[
-        F.when(F.col(f).isNotNull(), F.struct(F.xxhash64(f).alias("a"), F.hash(f).alias("b"))).alias(f) for f in FIELDS])
-    sets = [*combinations(range(len(FIELDS)), 2), *combinations(range(len(FIELDS)), 3)]
-    none = F.lit(None).cast("struct<a: bigint, b: int>")
-    rows = clean.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("fields"), *[(F.col(FIELDS[s[k]]) if k < len(s) else none).alias(f"v{k}") for k in range(3)])
-        for i, s in enumerate(sets)])).alias("r")).select("r.*")
-    counts = rows.groupBy("fields", "v0", "v1", "v2").agg(F.count(F.lit(1)).alias("n"))
-
-    # Each field of a combination in turn is the dependent one.
-    def names(of: int) -> Column:
-        rule = [(",".join(FIELDS[f] for k, f in enumerate(s) if k != of), FIELDS[s[of]]) if of < len(s) else None for s in sets]
-        literals = [F.struct(F.lit(r[0]).alias("determinant"), F.lit(r[1]).alias("dependent")) if r
-                    else F.lit(None).cast("struct<determinant: string, dependent: string>") for r in rule]
-        return F.array(*literals)[F.col("fields")]
-
-    turns = F.array(*[F.struct(F.lit(k).alias("of"), *[(none if j == k else F.col(f"v{j}")).alias(f"x{j}") for j in range(3)])
-                      for k in range(3)])
-    most = counts.select("fields", "n", F.inline(turns)).where(
-        (F.col("of") < 2) | (F.col("fields") >= len(list(combinations(FIELDS, 2))))).groupBy(
-        "fields", "of", "x0", "x1", "x2").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-    found = most.groupBy("fields", "of").agg(F.sum(F.col("n") - F.col("most")).alias("n_exceptions"), F.sum("n").alias("n"))
-    rule = F.when(F.col("of") == 0, names(0)).when(F.col("of") == 1, names(1)).otherwise(names(2))
-    return found.select(rule.alias("r"), "n_exceptions", (F.col("n_exceptions") / F.col("n")).alias("error")).select(
+    # A 64-bit hash stands for a value, so that long remarks are not copied for each field.
+    hashed = clean_logbook(obs).select("RecID", *[F.xxhash64(f).alias(f) for f in FIELDS])
+    by_field = F.posexplode(F.array(*FIELDS)).alias("field", "value")
+    n_rows = obs.count()
+    shared = hashed.select(by_field).groupBy("field", "value").count().where(
+        F.col("count") > min(FREQUENT, int(n_rows * FREQUENT_SHARE))).collect()  # at most 1 / FREQUENT_SHARE or n_rows / FREQUENT a field
+    frequent = {f: [r["value"] for r in shared if r["field"] == i] for i, f in enumerate(FIELDS)}
+
+    records = base_records(hashed).select(FIELDS)
+    is_frequent = F.lit(False)
+    for i, f in enumerate(FIELDS):
+        is_frequent = is_frequent | ((F.col("field") == i) & F.col("value").isin(frequent[f]))
+    together = records.select(*FIELDS, by_field).where(~is_frequent).repartition(
+        1 + len(FIELDS) * n_rows // ROWS_PER_TASK, "field", "value").drop("value")
+    rare = together.mapInArrow(_exceptions(frequent), "rule bigint, n_exceptions bigint")
+    counts = records.mapInArrow(_counted(frequent), "rule bigint, a bigint, b bigint, value bigint, n bigint").groupBy(
+        "rule", "a", "b", "value").agg(F.sum("n").alias("n"))
+    common = counts.groupBy("rule", "a", "b").agg((F.sum("n") - F.max("n")).alias("n_exceptions")).select("rule", "n_exceptions")
+
+    total = records.agg(F.count(F.lit(1)).alias("n"))
+    names = [F.struct(F.lit(",".join(sorted(x, key=FIELDS.index))).alias("determinant"), F.lit(y).alias("dependent")) for x, y in RULES]
+    return rare.union(common).groupBy("rule").agg(F.sum("n_exceptions").alias("n_exceptions")).crossJoin(F.broadcast(total)).select(
+        F.array(*names)[F.col("rule").cast("int")].alias("r"), "n_exceptions", (F.col("n_exceptions") / F.col("n")).alias("error")).select(
         "r.determinant", "r.dependent", "n_exceptions", "error")
 
 

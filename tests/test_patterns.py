@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import functions as F
 
 from helpers import obs_df
-from logbook_analytics.operators import cohesion, linkage, overlap, remark_index, routes, shifts, wind
+from logbook_analytics.operators import cohesion, dependencies, linkage, overlap, remark_index, routes, shifts, wind
 from logbook_analytics.sources.tables import OBS_COLUMNS, read_observations
 
 
@@ -169,6 +169,25 @@ def test_cores_of_places_in_many_tasks(spark, monkeypatch):
     check_groups_and_cores(obs_df(spark, [("1", None, None, None, None, f"p{a}", f"p{b}") for a, b in rows]))
 
 
+@pytest.mark.parametrize("share", [0, 0.15, 1])
+def test_dependencies_with_frequent_and_rare_values(spark, monkeypatch, share):
+    monkeypatch.setattr(dependencies, "FREQUENT_SHARE", share)
+    pick = random.Random(4)
+    records = [(str(i), pick.choice(["a", "a", "b", None]), str(1800 + i % 7), pick.choice("123"), str(i % 5), pick.choice("pqrst"),
+                pick.choice(["x", "x", "x", "y"]), str(i % 7), pick.choice([None, None, f"seen {i % 9}"])) for i in range(120)]
+    got = {(r.determinant, r.dependent): r for r in dependencies.field_dependencies(obs_df(spark, records + records[:9])).collect()}
+    fields = OBS_COLUMNS[1:]
+    assert len(got) == 224
+    for x in [c for n in (1, 2) for c in combinations(range(8), n)]:
+        for y in set(range(8)) - set(x):
+            groups = {}
+            for r in records:
+                groups.setdefault(tuple(r[1 + f] for f in x), Counter())[r[1 + y]] += 1
+            want = sum(c.total() - max(c.values()) for c in groups.values())
+            found = got[",".join(fields[f] for f in x), fields[y]]
+            assert (found.n_exceptions, found.error) == (want, want / len(records))
+
+
 def test_entries_are_linked_to_their_records(spark, monkeypatch):
     pick = random.Random(6)
     nations, places = [f"n{i}" for i in range(8)], [f"p{i}" for i in range(40)]
