@@ -9,6 +9,8 @@ import os
 
 import pytest
 
+from helpers import obs_df
+from logbook_analytics.operators import feed
 from logbook_analytics.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -63,3 +65,10 @@ def test_report_scans_once(spark, data_dir, scratch):
 def test_bounds_join_is_broadcast(spark, data_dir):
     text = plan_text(jobs.extreme_years(spark, data_dir))
     assert "BroadcastHashJoin" in text
+
+
+def test_rows_are_counted_after_they_are_brought_together(spark):
+    """Counting mostly distinct rows before the shuffle would hold a whole input file in memory."""
+    text = plan_text(feed.dedupe_observations(obs_df(spark, [("1", "a"), ("1", "a"), ("2", None)])))
+    tree = text[:text.index("(1) ")]  # the last step comes first
+    assert "Aggregate" in tree and "Aggregate" not in tree[tree.index("Exchange"):], tree
