@@ -63,6 +63,14 @@ def test_remembered_words_equal_segmenting_every_word_anew():
             assert tool.encode(text, str(key)) == anew
 
 
+def test_usual_words_are_segmented_together(monkeypatch):
+    tool = sentencepiece.Segmenter(sentencepiece.default_model(), 0.3, 0)
+    text = "every word of a usual text, however often it occurs, " * 50
+    monkeypatch.setattr(tool, "segment", None)  # splits a single word
+    ids = np.frombuffer(tool.encode(text, "1"), np.int32)
+    assert tool.decode(ids.tolist()) == text
+
+
 def test_long_and_short_runs_merge_alike(monkeypatch):
     tool = sentencepiece.Segmenter(sentencepiece.default_model(), 0.3, 0, 1)
     letters = random.Random(3)
