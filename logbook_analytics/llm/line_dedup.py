@@ -130,9 +130,12 @@ def repeated_lines(docs: DataFrame, min_near_chars: int = 20, min_near_words: in
 
     # Lines that share a half with another line, at their first place.
     halves = index.select("id", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    partnered = halves.join(shared.select("half"), "half", "left_semi").select("id").distinct()
-    places = bounded_broadcast(firsts.join(partnered, "id", "left_semi").select("id", F.inline(F.array("first"))))
+    # 64 bits of the lines' ids are enough here and keep the many rows short.
+    shared = halves.groupBy("half").agg(F.min("id.a").alias("low"), F.max("id.a").alias("high")).where("low != high")
+    partnered = halves.join(shared.select("half"), "half", "left_semi").select("id").distinct().withColumn("partnered", F.lit(True))
+    # Most lines are neither repeated nor like another one, so what is left is small and all lines are brought together once.
+    firsts = firsts.join(partnered, "id", "left").where("n > 1 OR partnered").checkpoint(eager=True)
+    places = bounded_broadcast(firsts.where("partnered").select("id", F.inline(F.array("first"))))
     here = F.col("l.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("l.digest") == F.col("p.digest")) & (F.col("l.line_no") == F.col("p.line_no"))
     candidates = lines.alias("l").join(places.alias("p"), here).select(
         "id", F.struct("l.doc_id", "l.digest", "l.line_no").alias("first"), "line", _variants(F.col("line")).alias("variants")).checkpoint(eager=True)
@@ -152,7 +155,7 @@ def repeated_lines(docs: DataFrame, min_near_chars: int = 20, min_near_words: in
     near_by_word = frames.join(earliest, "frame").where("earliest < first").select("id")
     near = near_by_character.union(near_by_word).distinct().withColumn("near", F.lit(True))
 
-    known = firsts.join(near, "id", "left").where("n > 1 OR near").checkpoint(eager=True)
+    known = firsts.drop("partnered").join(near, "id", "left").where("n > 1 OR near").checkpoint(eager=True)
     frequent = bounded_broadcast(known.where(F.col("n") > FREQUENT))
     places = index.select("id", "at")
     found = places.join(frequent, "id").union(
