@@ -209,3 +209,18 @@ def test_entries_are_linked_to_their_records(spark, monkeypatch):
     assert all(0.5 <= r.match_probability <= 1 for r in got.values())
     assert linkage.linked_records(table.limit(0), archive).count() == 0
     assert linkage.linked_records(table, archive.limit(0)).count() == 0
+
+
+def test_disk_for_links_does_not_grow_with_comparisons(spark):
+    def stored():
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+    rows = [(str(i), "n", str(1700 + i), "1", "1", f"p{i}", f"q{i}", str(i), "all well") for i in range(190)]
+    archive = obs_df(spark, rows)
+    entries = spark.createDataFrame([(f"{i}:{r[0]}", *r[1:]) for i in range(5) for r in rows],
+                                    ", ".join(f"{c} string" for c in ["entry_id", *OBS_COLUMNS[1:]]))
+    before = stored()
+    got = linkage.linked_records(entries, archive).collect()
+    assert len(got) == len(rows) * 5 and all(r.entry_id.split(":")[1] == r.RecID for r in got)
+    assert stored() - before < 1_000_000  # 180,500 pairs share a remark
