@@ -103,7 +103,10 @@ def _variants(line: Column) -> Column:
     letters = F.split(line, "")
     total = F.aggregate(letters, F.lit(0).cast("bigint"), lambda s, c: s + worth(c))
     n = F.char_length(line)
-    shorter = F.transform(F.array_distinct(letters), lambda c: F.xxhash64(n - 1, total - worth(c)))
+    distinct = F.array_distinct(letters)
+    # What a lambda refers to is worked out for each element, so the line's own values are handed over as elements.
+    whole = F.array_repeat(F.struct((n - 1).alias("n"), total.alias("total")), F.size(distinct))
+    shorter = F.zip_with(distinct, whole, lambda c, w: F.xxhash64(w.n, w.total - worth(c)))
     return F.array_append(shorter, F.xxhash64(n, total))
 
 
@@ -124,8 +127,10 @@ def repeated_lines(docs: DataFrame, min_near_chars: int = 20, min_near_words: in
     n_words, none = F.size("words"), F.array().cast("array<bigint>")
     halves = F.concat(F.when(n_words <= min_near_words, _halves(F.col("line"))).otherwise(none),
                       F.when(n_words >= min_near_words, _word_halves(F.col("words"))).otherwise(none))
-    index = lines.withColumn("words", _words(F.col("line"))).select(_id(F.col("line")).alias("id"), at.alias("at"),
-                         F.when(long, halves).alias("halves")).checkpoint(eager=True)
+    # Stored flat, as nested fields take more room.
+    index = lines.withColumn("words", _words(F.col("line"))).select(
+        _id(F.col("line")).a.alias("a"), _id(F.col("line")).b.alias("b"), "doc_id", "digest", "line_no", F.when(long, halves).alias("halves")).checkpoint(eager=True)
+    index = index.select(F.struct("a", "b").alias("id"), at.alias("at"), "halves")
     firsts = index.groupBy("id").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
 
     # Lines that share a half with another line, at their first place.

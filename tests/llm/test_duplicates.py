@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -211,3 +212,11 @@ def test_lines_of_rows_that_share_a_doc_id(spark):
     # A row without an id comes first; equal rows are one document.
     assert got == sorted([("None", f"x\n{repeated}"), ("1", ""), ("2", own), ("2", f"and {own[:20]}"), ("3", ""), ("3", "")])
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_keys_of_a_long_line_take_time_in_proportion_to_it(spark):
+    letters = "".join(chr(0x4E00 + i) for i in range(20_000))
+    table = spark.createDataFrame([(letters,), ("aab",)], "line string")
+    started = time.monotonic()
+    assert sorted(r.n for r in table.select(F.size(line_dedup._variants(F.col("line"))).alias("n")).collect()) == [3, 20_001]
+    assert time.monotonic() - started < 10
