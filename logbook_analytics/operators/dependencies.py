field_dependencies: count rare dependent values where they lie together

Symptom: field_dependencies shuffled far more than it read: 913 MB written and 1,057 MB read for 3,000,000 observations (28 MB of Parquet).
Evidence: where both determining values were frequent, every dependent value was counted in parts, which sent 28.4 million count rows (348 MB) through one exchange; a further scan only counted the records.
Fix: a rare dependent value is counted in the task that already holds its records, and only the greatest count per pair of determining values leaves it; the number of records follows from the same counts.
Effect: at 1 GB of input CPU 1959 -> 1714 s, shuffle 7.97 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.53 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 1107 -> 772 MB; at 6 GB of input CPU 13561 -> 8720 s, shuffle 57.69 -> 29.13 GB, spill 34.56 -> 8.62 GB, read 3.36 -> 3.15 GB, longest task 51 -> 43 s, peak JVM execution memory of a task 1476 -> 940 MB; with hot keys, at 1 GB of input CPU 2004 -> 1584 s, shuffle 7.74 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.52 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 1107 -> 772 MB.

@@ -8,8 +8,10 @@ Records that share a field's value are brought together once for each field.
 There the rules with this field in their determinant are judged, by sorting
 numbers that stand for combinations of values.  A value that very many
 records share is not brought together.  Two determining values are judged
-where the rarer one's records are; if both are frequent, their records are
-counted in parts and the counts are added up.
+where the rarer one's records are.  If both are frequent, each dependent
+value is counted where its own records are, and only the greatest count
+leaves the task.  Records are counted in parts, and the counts added up, only
+where the dependent value is frequent too: such combinations are few.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ NUMBER = {rule: i for i, rule in enumerate(RULES)}
 # A value is frequent if more records than this, or than this share of them, have it.
 FREQUENT, FREQUENT_SHARE = 2_000_000, 0.02
 ROWS_PER_TASK = 250_000
+JUDGED, COUNTED = ["rule", "a", "b", "n", "most"], ["rule", "a", "b", "value", "n"]
 
 
 def _starts(ordered: np.ndarray) -> np.ndarray:
@@ -53,20 +56,24 @@ def _encoded(table: pa.Table, frequent: dict[str, list[int]]) -> tuple[dict[str,
     return distinct, codes, hot
 
 
-def _combinations(distinct: dict[str, np.ndarray], codes: dict[str, np.ndarray], x: tuple[str, ...], rows: np.ndarray) -> Iterator[tuple]:
-    """For each rule with the determinant ``x``, among ``rows`` (at least one): its number, and for each combination of values
+def _combinations(distinct: dict[str, np.ndarray], codes: dict[str, np.ndarray], x: tuple[str, ...], dependents: list[str],
+                  rows: np.ndarray) -> Iterator[tuple]:
+    """For each rule from ``x`` to one of ``dependents``, among ``rows`` (at least one): its number, and for each combination of values
     a row with its determining values, its dependent value, how many rows have it, and where the next determining values begin."""
     key = codes[x[0]][rows] if len(x) == 1 else codes[x[0]][rows] * len(distinct[x[1]]) + codes[x[1]][rows]
     order = np.argsort(key)
     begin = _starts(key[order])
     group = np.repeat(np.arange(len(begin)), np.diff(begin, append=len(key)))
     rows = rows[order]
-    for y in FIELDS:
-        if y not in x:
-            both = np.sort(group * len(distinct[y]) + codes[y][rows])
-            runs = _starts(both)
-            of, value = np.divmod(both[runs], len(distinct[y]))
-            yield NUMBER[x, y], rows[begin[of]], distinct[y][value], np.diff(runs, append=len(both)), _starts(of)
+    for y in dependents:
+        both = np.sort(group * len(distinct[y]) + codes[y][rows])
+        runs = _starts(both)
+        of, value = np.divmod(both[runs], len(distinct[y]))
+        yield NUMBER[x, y], rows[begin[of]], distinct[y][value], np.diff(runs, append=len(both)), _starts(of)
+
+
+def _batch(names: list[str], *columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[pa.Table]:
@@ -81,38 +88,51 @@ def _gathered(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Ite
         yield pa.Table.from_batches(held)
 
 
-def _exceptions(frequent: dict[str, list[int]]):
-    """A function that gives ``rule, n_exceptions`` among records that lie together by their value of ``field``."""
+def _judged(frequent: dict[str, list[int]]):
+    """A function that gives ``rule, a, b, n, most`` for records that lie together by their value of ``field``.
+
+    ``n`` records are judged, of which ``most`` keep the rule.  Where the determining values are frequent, ``a, b`` name them
+    and ``most`` is for the best dependent value here; else ``a, b`` are NULL and ``most`` is final.
+    """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gathered(batches):
             distinct, codes, hot = _encoded(table, frequent)
-            fields, found = table["field"].to_numpy(), []
+            fields = table["field"].to_numpy()
+            here = {f: fields == i for i, f in enumerate(FIELDS)}
+            final = []
             for x in DETERMINANTS:
+                dependents = [y for y in FIELDS if y not in x]
                 for i, field in enumerate(x):  # the second field's records are used where the first one's value is frequent
-                    here = fields == FIELDS.index(field)
-                    rows = np.flatnonzero(here & hot[x[0]] if i else here)
+                    rows = np.flatnonzero(here[field] & hot[x[0]] if i else here[field])
+                    if len(rows):
+                        final += [(rule, None, None, len(rows), int(np.maximum.reduceat(n, begin).sum()))
+                                  for rule, _, _, n, begin in _combinations(distinct, codes, x, dependents, rows)]
+                both_hot = hot[x[0]] & hot[x[-1]]
+                for y in dependents:
+                    rows = np.flatnonzero(here[y] & both_hot)
                     if len(rows):
-                        found += [(rule, len(rows) - int(np.maximum.reduceat(n, begin).sum()))
-                                  for rule, _, _, n, begin in _combinations(distinct, codes, x, rows)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["rule", "n_exceptions"])
+                        for rule, row, _, n, begin in _combinations(distinct, codes, x, [y], rows):
+                            a, b = (distinct[f][codes[f][row[begin]]] for f in (x[0], x[-1]))
+                            yield _batch(JUDGED, np.full(len(begin), rule), a, b, np.add.reduceat(n, begin), np.maximum.reduceat(n, begin))
+            if final:
+                yield _batch(JUDGED, *zip(*final))
 
     return judge
 
 
 def _counted(frequent: dict[str, list[int]]):
-    """A function that gives ``rule, a, b, value, n``: how many records have the frequent values ``a, b`` and a dependent value."""
+    """A function that gives ``rule, a, b, value, n``: how many records have the determining values ``a, b`` and the dependent ``value``, all frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gathered(batches, FREQUENT):
             distinct, codes, hot = _encoded(table, frequent)
-            for x in DETERMINANTS:
-                rows = np.flatnonzero(hot[x[0]] & hot[x[-1]])
+            for x, y in RULES:
+                rows = np.flatnonzero(hot[x[0]] & hot[x[-1]] & hot[y])
                 if len(rows):
-                    for rule, row, value, n, _ in _combinations(distinct, codes, x, rows):
+                    for rule, row, value, n, _ in _combinations(distinct, codes, x, [y], rows):
                         a, b = (distinct[f][codes[f][row]] for f in (x[0], x[-1]))
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (np.full(len(n), rule), a, b, value, n)],
-                                                         ["rule", "a", "b", "value", "n"])
+                        yield _batch(COUNTED, np.full(len(n), rule), a, b, value, n)
 
     return count
 
@@ -136,15 +156,15 @@ def field_dependencies(obs: DataFrame) -> DataFrame:
         is_frequent = is_frequent | ((F.col("field") == i) & F.col("value").isin(frequent[f]))
     together = records.select(*FIELDS, by_field).where(~is_frequent).repartition(
         1 + len(FIELDS) * n_rows // ROWS_PER_TASK, "field", "value").drop("value")
-    rare = together.mapInArrow(_exceptions(frequent), "rule bigint, n_exceptions bigint")
-    counts = records.mapInArrow(_counted(frequent), "rule bigint, a bigint, b bigint, value bigint, n bigint").groupBy(
-        "rule", "a", "b", "value").agg(F.sum("n").alias("n"))
-    common = counts.groupBy("rule", "a", "b").agg((F.sum("n") - F.max("n")).alias("n_exceptions")).select("rule", "n_exceptions")
+    judged = together.mapInArrow(_judged(frequent), ", ".join(f"{c} bigint" for c in JUDGED))
+    counts = records.mapInArrow(_counted(frequent), ", ".join(f"{c} bigint" for c in COUNTED)).groupBy(
+        "rule", "a", "b", "value").agg(F.sum("n").alias("n")).select("rule", "a", "b", "n", F.col("n").alias("most"))
+    kept = F.when(F.col("a").isNull(), F.sum("most")).otherwise(F.max("most"))
+    rules = judged.union(counts).groupBy("rule", "a", "b").agg(F.sum("n").alias("n"), kept.alias("kept")).groupBy("rule").agg(
+        F.sum("n").alias("n"), (F.sum("n") - F.sum("kept")).alias("n_exceptions"))
 
-    total = records.agg(F.count(F.lit(1)).alias("n"))
     names = [F.struct(F.lit(",".join(sorted(x, key=FIELDS.index))).alias("determinant"), F.lit(y).alias("dependent")) for x, y in RULES]
-    return rare.union(common).groupBy("rule").agg(F.sum("n_exceptions").alias("n_exceptions")).crossJoin(F.broadcast(total)).select(
-        F.array(*names)[F.col("rule").cast("int")].alias("r"), "n_exceptions", (F.col("n_exceptions") / F.col("n")).alias("error")).select(
+    return rules.select(F.array(*names)[F.col("rule").cast("int")].alias("r"), "n_exceptions", (F.col("n_exceptions") / F.col("n")).alias("error")).select(
         "r.determinant", "r.dependent", "n_exceptions", "error")
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -188,6 +189,16 @@ def test_dependencies_with_frequent_and_rare_values(spark, monkeypatch, share):
             assert (found.n_exceptions, found.error) == (want, want / len(records))
 
 
+def test_rare_dependent_values_are_not_counted_in_parts():
+    """With frequent determining values, only frequent dependent values leave the tasks as counts; the others would be a row for each record."""
+    fields = dependencies.FIELDS
+    frequent = {f: [] if f == "Remarks" else [1, 2] for f in fields}
+    rows = pa.RecordBatch.from_pydict({f: [1000 + i if f == "Remarks" else 1 + i % 2 for i in range(500)] for f in fields})
+    counted = [r for batch in dependencies._counted(frequent)(iter([rows])) for r in batch.to_pylist()]
+    assert 0 < len(counted) < 500 and {r["n"] for r in counted} == {250}
+    assert not {r["rule"] for r in counted} & {i for (x, y), i in dependencies.NUMBER.items() if "Remarks" in (*x, y)}
+
+
 def test_entries_are_linked_to_their_records(spark, monkeypatch):
     pick = random.Random(6)
     nations, places = [f"n{i}" for i in range(8)], [f"p{i}" for i in range(40)]
