record_history_as_of: bring observations together once

Symptom: record_history_as_of shuffled far more than it read: 552 MB written and read for 3,000,000 observations and 400,000 feed rows (36 MB of Parquet).
Evidence: the observations went through two exchanges, one for their own versions (311 MB) and one for the Day and Remarks of later versions (132 MB), and feed rows through seven more (108 MB).
Fix: one join of observations and versions gives both; only records with more than 100,000 feed rows, found by a count first, are still ordered by day and joined apart, so that none fills a task.
Effect: at 1 GB of input CPU 1142 -> 934 s, shuffle 5.65 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.55 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5256 -> 4252 s, shuffle 33.67 -> 20.98 GB, spill 11.21 -> 11.22 GB, read 10.38 -> 9.64 GB, longest task 48 -> 49 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 1139 -> 939 s, shuffle 5.57 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.55 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -6,9 +6,11 @@ its fields, as in the corrected table.  Because a later arrival always wins,
 each version follows from the rows of its own instant; no version has to be
 replayed from the ones before.
 
-A record may have very many versions.  The end of a version's time is the
-next arrival, looked up within its day and, for a day's last version, among
-the first arrivals of the record's days, so no record is ordered as a whole.
+The observations are brought together once, in one join with the versions.
+A few records may have very many versions; they are found first and joined
+apart.  The end of such a version's time is the next arrival, looked up within
+its day and, for a day's last version, among the first arrivals of the
+record's days, so no such record is ordered as a whole.
 """
 
 from __future__ import annotations
@@ -22,16 +24,31 @@ from ..sources.tables import CORRECTED_FIELDS, OBS_COLUMNS
 from .feed import WINNER_ORDER, base_records
 
 HISTORY_COLUMNS = ["RecID", "valid_from", "valid_to", *OBS_COLUMNS[1:]]
+# Feed rows of one record that a single task may order and join.
+MAX_TOGETHER = 100_000
 
 
-def feed_versions(feed: DataFrame) -> DataFrame:
-    """``RecID, valid_from, valid_to`` and the corrected fields for each arrival of each record."""
+def often_corrected(feed: DataFrame) -> list[str]:
+    """Record numbers with more than ``MAX_TOGETHER`` feed rows, so at most one for each so many rows."""
+    return [r["RecID"] for r in feed.groupBy("RecID").count().where((F.col("count") > MAX_TOGETHER) & F.col("RecID").isNotNull()).collect()]
+
+
+def feed_versions(feed: DataFrame, by_day: bool = True) -> DataFrame:
+    """``RecID, valid_from, valid_to`` and the corrected fields for each arrival of each record.
+
+    Without ``by_day`` all versions of a record are ordered in one task.
+    """
     rest = [c for c in WINNER_ORDER if c != "arrived_at"]
-    versions = feed.groupBy("RecID", F.col("arrived_at").alias("valid_from")).agg(F.max(F.struct(*rest)).alias("w")).select(
-        "RecID", "valid_from", F.to_date("valid_from").alias("day"), *[f"w.{c}" for c in CORRECTED_FIELDS])
+    dated = feed.dropna(subset=["RecID", "arrived_at"])
+    versions = (dated if by_day else dated.repartition("RecID")).groupBy("RecID", F.col("arrived_at").alias("valid_from")).agg(
+        F.max(F.struct(*rest)).alias("w")).select("RecID", "valid_from", *[f"w.{c}" for c in CORRECTED_FIELDS])
+    following = F.lead("valid_from")
+    if not by_day:
+        return versions.withColumn("valid_to", following.over(Window.partitionBy("RecID").orderBy("valid_from")))
+    versions = versions.withColumn("day", F.to_date("valid_from"))
     days = versions.groupBy("RecID", "day").agg(F.min("valid_from").alias("first")).select(
         "RecID", "day", F.lead("first").over(Window.partitionBy("RecID").orderBy("day")).alias("next_day"))
-    same_day = F.lead("valid_from").over(Window.partitionBy("RecID", "day").orderBy("valid_from"))
+    same_day = following.over(Window.partitionBy("RecID", "day").orderBy("valid_from"))
     return versions.withColumn("later", same_day).join(days, ["RecID", "day"]).select(
         "RecID", "valid_from", F.coalesce("later", "next_day").alias("valid_to"), *CORRECTED_FIELDS)
 
@@ -43,11 +60,15 @@ def record_history(obs: DataFrame, feed: DataFrame) -> DataFrame:
     ``valid_to`` NULL.  Day and Remarks never change; records that only the
     feed has lack them.
     """
-    base = base_records(obs)
-    first = feed.groupBy("RecID").agg(F.min("arrived_at").alias("valid_to"))
-    original = base.join(first, "RecID", "left").withColumn("valid_from", F.lit(None).cast("timestamp"))
-    changed = feed_versions(feed).join(base.select("RecID", "Day", "Remarks"), "RecID", "left")
-    return original.select(HISTORY_COLUMNS).unionByName(changed.select(HISTORY_COLUMNS))
+    often = F.col("RecID").isin(often_corrected(feed))
+    originals = feed.groupBy("RecID").agg(F.min("arrived_at").alias("valid_to"))
+    versions = originals.unionByName(feed_versions(feed.where(~often), by_day=False), allowMissingColumns=True)
+    both = base_records(obs).withColumn("observed", F.lit(True)).alias("o").join(versions.alias("v"), "RecID", "full_outer")
+    original = F.col("valid_from").isNull()
+    history = both.where("observed OR valid_from IS NOT NULL").select("RecID", "valid_from", "valid_to", *[
+        F.when(original, F.col(f"o.{c}")).otherwise(F.col(f"v.{c}")).alias(c) if c in CORRECTED_FIELDS else c for c in OBS_COLUMNS[1:]])
+    unchanged = base_records(obs.where(often)).select("RecID", "Day", "Remarks")
+    return history.unionByName(feed_versions(feed.where(often)).join(unchanged, "RecID", "left").select(HISTORY_COLUMNS))
 
 
 def write_history(history: DataFrame, path: str) -> None:

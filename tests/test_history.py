@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import os
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from logbook_analytics.operators.feed import apply_feed_corrections
 from logbook_analytics.sources.tables import DELIVERIES, OBS_COLUMNS, read_feed, read_observations, read_table
 from logbook_analytics.streaming import corrections_by_batch
 from helpers import feed_df, obs_df
+from test_plans import plan_text
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -41,6 +44,32 @@ def test_versions_of_one_record(spark):
     assert history.record_history(obs_df(spark, []), feed.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most", [0, 1, 3])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_records_with_many_versions(spark, data_root, monkeypatch, folder, most):
+    monkeypatch.setattr(history, "MAX_TOGETHER", most)
+    data_dir = os.path.join(data_root, folder)
+    _, want = duckdb_result(data_dir, history.RECORD_HISTORY_SQL)
+    got = history.record_history(read_observations(spark, data_dir), read_feed(spark, data_dir))
+    assert same_rows(spark_result(got)[1], want) is None
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_history_of_rows_without_number_or_time(spark, monkeypatch, most):
+    monkeypatch.setattr(history, "MAX_TOGETHER", most)
+    at = datetime.datetime(2026, 1, 2)
+    feed = feed_df(spark, [(number, when, "a", "X", *[None] * 5) for number, when in [("1", at), ("1", None), (None, at), ("2", None), ("3", at)]])
+    got = history.record_history(obs_df(spark, [("1", "N"), (None, "M"), (None, "M"), ("2", None)]), feed).collect()
+    assert Counter((r.RecID, r.valid_from, r.valid_to, r.Nationality) for r in got) == Counter([
+        ("1", None, at, "N"), ("1", at, None, "X"), (None, None, None, "M"), ("2", None, None, None), ("3", at, None, "X")])
+
+
+def test_history_brings_observations_together_once(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    text = plan_text(history.record_history(read_observations(spark, data_dir), read_feed(spark, data_dir)))
+    assert len(re.findall(r"Location: .*logbook_obs", text)) == 1, text
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_corrections_by_batch_with_restart(spark, data_root, scratch, folder):
     data_dir = os.path.join(data_root, folder)
