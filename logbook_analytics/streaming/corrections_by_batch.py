@@ -4,11 +4,15 @@ Both streams are joined on what identifies a delivery.  Whichever side comes
 first waits in the stream's state, however long, so that every row counts;
 on a cluster the state belongs in the RocksDB state store.  Matches are stored
 per micro-batch, and the counts follow from them.
+
+Most observations have no correction, yet all have to be brought together
+with the feed by record number.  So they travel as a hash of their known
+fields and a flag for each missing one, not with their texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cleaning_sql import FEED_COLUMNS_SQL, known_sql
@@ -47,6 +51,15 @@ def start_matching(spark: SparkSession, feed_path: str, deliveries_path: str, st
     return run_available(matched.writeStream.foreachBatch(store), f"{state_dir.rstrip('/')}/progress")
 
 
+def _compared(*columns: str) -> list[Column]:
+    """``columns`` and all that a comparison needs: ``known_fields``, a 64-bit hash, and ``missing``, for each field whether it is.
+
+    The hash passes over missing values, so rows are only equal if they also lack the same fields.
+    """
+    fields = [known(c) for c in CORRECTED_FIELDS]
+    return [*[F.col(c) for c in columns], F.xxhash64(*fields).alias("known_fields"), F.array(*[f.isNull() for f in fields]).alias("missing")]
+
+
 def corrections_by_batch(spark: SparkSession, obs: DataFrame, state_dir: str) -> DataFrame:
     """``batch_no, n_corrections, n_changed, n_filled`` over everything matched so far.
 
@@ -56,12 +69,12 @@ def corrections_by_batch(spark: SparkSession, obs: DataFrame, state_dir: str) ->
     ``n_filled`` have a value where it has none.
     """
     rows = read_sink(spark, _matches(state_dir), f"{FEED_SCHEMA}, batch_no bigint").groupBy(FEED_COLUMNS).agg(
-        F.min("batch_no").alias("batch_no")).alias("f")
-    both = rows.join(base_records(obs.select("RecID", *CORRECTED_FIELDS)).alias("o"), "RecID")
-    new, old = ([known(F.col(f"{side}.{c}")) for c in CORRECTED_FIELDS] for side in "fo")
-    changed, filled = F.lit(False), F.lit(False)
-    for a, b in zip(new, old):
-        changed, filled = changed | ~a.eqNullSafe(b), filled | (a.isNotNull() & b.isNull())
+        F.min("batch_no").alias("batch_no")).select(_compared("RecID", "batch_no")).alias("f")
+    both = rows.join(base_records(obs.select(_compared("RecID"))).alias("o"), "RecID")
+    changed = (F.col("f.known_fields") != F.col("o.known_fields")) | (F.col("f.missing") != F.col("o.missing"))
+    filled = F.lit(False)
+    for i in range(len(CORRECTED_FIELDS)):
+        filled = filled | (F.col("o.missing")[i] & ~F.col("f.missing")[i])
     return both.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("n_corrections"), F.count_if(changed).alias("n_changed"), F.count_if(filled).alias("n_filled"))
 

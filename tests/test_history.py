@@ -85,3 +85,34 @@ def test_corrections_by_batch_with_restart(spark, data_root, scratch, folder):
     columns, want = duckdb_result(data_dir, corrections_by_batch.CORRECTIONS_BY_BATCH_SQL)
     got_columns, got = spark_result(corrections_by_batch.corrections_by_batch(spark, read_observations(spark, data_dir), state))
     assert got_columns == columns and same_rows(got, want) is None and len(got) > 3
+
+
+def matched(spark, scratch, feed, deliveries):
+    """A state folder in which all of ``feed`` and ``deliveries`` is matched."""
+    feed.write.parquet(f"{scratch}/feed")
+    deliveries.write.parquet(f"{scratch}/deliveries")
+    corrections_by_batch.start_matching(spark, f"{scratch}/feed", f"{scratch}/deliveries", f"{scratch}/state")
+    return f"{scratch}/state"
+
+
+def test_corrections_of_missing_and_spaced_values(spark, scratch):
+    at = datetime.datetime(2026, 1, 2)
+    # Per record: nationality, year, month, places from and to, temperature, as observed and as corrected.
+    cases = {"moved to the other place": ("A", "1795", "1", "x", None, "5", "A", "1795", "1", None, "x", "5"),
+             "missing either way": ("NA", "1795", "1", "x", "y", "5", None, "1795", "1", "x", "y", "5"),
+             "emptied": ("A", "", "1", "x", "y", "5", "A", None, "1", "x", "y", "5"),
+             "spaced": ("A", " 17 95", "1", "x", "y", "5", "A", "1795", "1", "x", "y", "5 "),
+             "filled with an empty text": ("A", None, "1", "x", "y", "5", "A", "", "1", "x", "y", "5"),
+             "nothing known": (None,) * 12}
+    obs = obs_df(spark, 2 * [(number, *c[:3], None, *c[3:6]) for number, c in cases.items()])
+    feed = feed_df(spark, 2 * [(number, at, "a", *c[6:]) for number, c in cases.items()] + [("not observed", at, "a", *["1"] * 6)])
+    deliveries = feed.selectExpr("monotonically_increasing_id() AS delivery_no", "7L AS batch_no", "RecID", "arrived_at", "source")
+    got = corrections_by_batch.corrections_by_batch(spark, obs, matched(spark, scratch, feed, deliveries)).collect()
+    assert [tuple(r) for r in got] == [(7, 6, 3, 2)]
+
+
+def test_observed_texts_are_not_brought_together_with_corrections(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    state = matched(spark, scratch, read_feed(spark, data_dir), read_table(spark, data_dir, DELIVERIES))
+    text = plan_text(corrections_by_batch.corrections_by_batch(spark, read_observations(spark, data_dir), state))
+    assert "first(missing" in text and "first(VoyageFrom" not in text, text
